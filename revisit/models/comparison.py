@@ -86,6 +86,6 @@ class Rivals:
 
     def _scores(self, cleaned: DataFrame, *keep: str) -> DataFrame:
         """Two rows per row: ``score`` is the regression's margin or the forest's probability."""
-        both = self.forest.with_probability(cleaned, FOREST).withColumn(LOGISTIC, self.logistic.margin())
+        both = self.logistic.with_margin(self.forest.with_probability(cleaned, FOREST), LOGISTIC)
         stacked = f"stack(2, '{LOGISTIC}', {LOGISTIC}, '{FOREST}', {FOREST}) AS (model_kind, score)"
         return both.selectExpr(*keep, stacked)

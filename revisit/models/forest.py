@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revisit.columns import LABEL, PROBABILITY
+from revisit.functions.fence import with_fenced_column
 from revisit.models.scaling import Bounds, scaled_vector
 from revisit.models.training import TrainingSet
 from revisit.operators.sampling import SEED
@@ -30,7 +31,7 @@ class Forest:
     def with_probability(self, cleaned: DataFrame, into: str = PROBABILITY) -> DataFrame:
         """Add the forest's probability of a visit."""
         votes = self.trees.transform(cleaned.withColumn("features", scaled_vector(self.bounds)))
-        return votes.withColumn(into, vector_to_array("votes")[1]).drop("features", "votes")
+        return with_fenced_column(votes, into, vector_to_array("votes")[1]).drop("features", "votes")
 
     def importance_records(self) -> list[dict]:
         """The inputs by their share of the impurity that the forest's splits remove, greatest first."""

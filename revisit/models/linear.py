@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revisit.functions import sql
+from revisit.functions.fence import with_fenced_column
 from revisit.models.scaling import CONSTANT_SCALED, Bounds, Range
 
 MARGIN = "margin"
@@ -76,11 +77,11 @@ class LinearModel:
             for index, (coef, r) in enumerate(zip(self.coefs, self.bounds))
         ]
 
-    def margin(self) -> Column:
-        """The log-odds of a visit, for cleaned rows."""
+    def with_margin(self, cleaned: DataFrame, into: str = MARGIN) -> DataFrame:
+        """Add the log-odds of a visit."""
         base, slopes = self.unscaled(self.bounds)
         terms = [f"{sql.number(s)} * {r.shifted_sql()}" for s, r in zip(slopes, self.bounds) if s]
-        return F.expr(" + ".join([sql.number(base), *terms]))
+        return with_fenced_column(cleaned, into, F.expr(" + ".join([sql.number(base), *terms])))
 
     def unscaled(self, origin: Bounds) -> tuple[float, list[float]]:
         """The margin with every input at the low end of ``origin``, and its slope per raw unit."""

@@ -10,6 +10,7 @@ from enum import IntEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revisit.functions.fence import with_fenced_column
 from revisit.functions.hashing import row_hash, unit_interval
 from revisit.operators.lookup import Lookup
 from revisit.sources import scratch
@@ -75,10 +76,6 @@ def with_shuffle_position(rows: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def _with_draw(rows: DataFrame, seed: int, purpose: _Purpose) -> DataFrame:
-    """Add ``_draw``, uniform in [0, 1).
-
-    Exploding a single value hides from the optimizer how it was made. A filter that visibly
-    depends on every column has it derive one constraint per subset of the cleaned columns.
-    """
+    """Add ``_draw``, uniform in [0, 1)."""
     draw = unit_interval(row_hash(rows.schema.fields, seed, purpose))
-    return rows.withColumn("_draw", F.explode(F.array(draw)))
+    return with_fenced_column(rows, "_draw", draw)

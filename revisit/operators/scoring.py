@@ -33,7 +33,7 @@ def scorable_rows(features: DataFrame) -> DataFrame:
 
 def with_probability(cleaned: DataFrame, model: LinearModel) -> DataFrame:
     """Add the model's ``margin`` and ``positive_probability``."""
-    return cleaned.withColumn(MARGIN, model.margin()).withColumn(PROBABILITY, sigmoid(MARGIN))
+    return model.with_margin(cleaned).withColumn(PROBABILITY, sigmoid(MARGIN))
 
 
 def with_prediction(scores: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def latest_per_user_day(rows: DataFrame, *values: str) -> DataFrame:
 
 def score_once_per_user(features: DataFrame, audience: Lookup, model: LinearModel) -> DataFrame:
     """One ranked score per eligible user and day, from the row that was loaded last."""
-    margins = scorable_rows(features).select(USER, DAY, "loaded_at", model.margin().alias(MARGIN))
+    margins = model.with_margin(scorable_rows(features)).select(USER, DAY, "loaded_at", MARGIN)
     latest = latest_per_user_day(audience.attach(margins), MARGIN)
     scores = latest.select(USER, DAY, sigmoid(MARGIN).alias(PROBABILITY), F.lit(1).alias(COPIES))
     return with_prediction(with_deciles(scores).drop(COPIES))

@@ -20,7 +20,7 @@ def top_contributions(
     """Per eligible user and day, the inputs that add most to, or take most from, the margin."""
     used = [(coef, r) for coef, r in zip(model.coefs, model.bounds) if coef] or [(0, model.bounds[0])]
     names = [r.name for _, r in used]
-    rows = scorable_rows(features).withColumn(MARGIN, model.margin())
+    rows = model.with_margin(scorable_rows(features))
     latest = latest_per_user_day(audience.attach(rows), MARGIN, *names)
     parts = sql.array(f"{sql.number(coef)} * {r.scaled_sql()}" for coef, r in used)
     explained = _with_strongest(

@@ -43,7 +43,7 @@ def areas_by_model(
 def areas_by_day_and_segment(labelled: DataFrame, model: LinearModel) -> DataFrame:
     """Both areas within each day and within each segment."""
     slices = f"stack(2, 'ds', {DAY}, 'segment', {SEGMENT}) AS (slice_kind, slice_value)"
-    rows = labelled.withColumn(MARGIN, model.margin()).selectExpr(slices, LABEL, MARGIN)
+    rows = model.with_margin(labelled).selectExpr(slices, LABEL, MARGIN)
     return exact_areas(rows, ["slice_kind", "slice_value"])
 
 
@@ -143,7 +143,7 @@ def swap_matrix(features: DataFrame, audience: Lookup, old: LinearModel, new: Li
     Both probabilities stay on one row and each model's cuts are applied to it, so rows, which
     have no key, never need to be matched.
     """
-    margins = scorable_rows(features).select(USER, DAY, old.margin().alias("old"), new.margin().alias("new"))
+    margins = new.with_margin(old.with_margin(scorable_rows(features), "old"), "new").select(USER, DAY, "old", "new")
     both = margins.withColumns({model: sigmoid(model) for model in ("old", "new")})
     both = scratch.stage(audience.attach(both).drop(USER))
     stacked = both.selectExpr("*", f"stack(2, 'old', old, 'new', new) AS (model, {PROBABILITY})")

@@ -31,7 +31,7 @@ class Feed:
         spark, path = self.warehouse.spark, self.warehouse.location("user_features")
         source = SharedPath(spark, path)
         if source.data_names():
-            schemas.checked(self.warehouse.open("user_features"), schemas.FEATURES, path)
+            self.warehouse.features()
         reader = spark.readStream.schema(schemas.ddl(schemas.FEATURES)).format(file_format(path))
         # By default Spark skips a file that is dated a week before the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
