@@ -80,3 +80,12 @@ RATIOS = {
 
 # The 41 values a model takes.
 INPUTS = (*MEASURES, "page_view_ctr_7d", "deal_view_ctr_7d")
+
+# Spellings with a leading digit, found in older tables and models, and the names used here.
+OLD_SPELLINGS = {
+    "9block_segment": "nine_block_segment",
+    "30d_visits_app": "visits_app_30d",
+    "30d_visits_web": "visits_web_30d",
+    "30d_visits_touch": "visits_touch_30d",
+    "365d_customer_savings": "customer_savings_365d",
+}

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from revisit.columns import DAY, MEASURES, UNKNOWN, USER
 from revisit.functions.days import is_valid_day
-from revisit.sources.outputs import Outputs
 from revisit.jobs.steps import step
 from revisit.operators.cohorts import rows_per_day
+from revisit.sources.outputs import Outputs
 from revisit.sources.warehouse import Warehouse
 
 LOADED = "loaded"
@@ -22,7 +22,7 @@ def load_features(warehouse: Warehouse, outputs: Outputs, delivery: str = "full"
     the delivery's name. Loading a delivery again replaces its rows in both tables.
     """
     if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
-        raise ValueError(f"a delivery is named with letters, digits, '_', '.' and '-': {delivery!r}")
+        raise ValueError(f"{delivery!r} holds more than letters, digits, '_', '.' and '-'")
     with step("read the delivery"):
         features = warehouse.features()
         days = list(rows_per_day(features))
@@ -34,7 +34,7 @@ def load_features(warehouse: Warehouse, outputs: Outputs, delivery: str = "full"
     with step("write the feature table"):
         outputs.features.overwrite(judged.where(is_loaded), days)
     with step("write the quarantine"):
-        outputs.quarantine.overwrite(judged.where(~is_loaded), [delivery])
+        outputs.quarantine.overwrite(judged.where(~is_loaded).hint("rebalance"), [delivery])
     return days
 
 

@@ -1,6 +1,8 @@
 """Repair the days whose feature rows came in after they were scored."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revisit.columns import COPIES, DAY, DECILE
@@ -22,16 +24,19 @@ _REPORT = {
 }
 
 
-def repair_late_days(scorer: Scorer, table: PartitionedTable) -> DataFrame:
+def repair_late_days(
+    scorer: Scorer, table: PartitionedTable, first_day: date = date.min
+) -> DataFrame:
     """Rank and publish again each day to which late rows add scores; leave all others untouched.
 
-    Returns one row per day of the table: its size before (``n_first``) and after (``n_final``),
-    whether it was ``rewritten``, and how many of its earlier rows changed decile (``n_moved``).
-    A day is judged by its size, so a second repair finds nothing to do.
+    Returns one row per day from ``first_day``: its size before (``n_first``) and after
+    (``n_final``), whether it was ``rewritten``, and how many of its earlier rows changed decile
+    (``n_moved``). A day is judged by its size, so a second repair finds nothing to do.
     """
     with step("find the days that gained rows"):
-        before = _by_day(table.read().groupBy(DAY).count())
-        due = _by_day(_sizes_of_days_with_late_rows(scorer))
+        in_range = F.col(DAY) >= first_day.isoformat()
+        before = _by_day(table.read().where(in_range).groupBy(DAY).count())
+        due = _by_day(_sizes_of_days_with_late_rows(scorer, in_range))
         grown = {day: size for day, size in due.items() if size > before.get(day, 0)}
     moved = _republish(scorer, table, sorted(grown)) if grown else {}
     report = [
@@ -47,10 +52,10 @@ def repair_late_days(scorer: Scorer, table: PartitionedTable) -> DataFrame:
     return local_frame(table.spark, report, _REPORT)
 
 
-def _sizes_of_days_with_late_rows(scorer: Scorer) -> DataFrame:
+def _sizes_of_days_with_late_rows(scorer: Scorer, in_range: Column) -> DataFrame:
     """Reads four narrow columns; no model is applied until a day is known to need it."""
     return (
-        scorer.audience.attach(scorable_rows(scorer.features))
+        scorer.audience.attach(scorable_rows(scorer.features.where(in_range)))
         .groupBy(DAY)
         .agg(F.sum(COPIES).alias("size"), F.bool_or(is_late()).alias("has_late_rows"))
         .where("has_late_rows")

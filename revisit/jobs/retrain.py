@@ -4,18 +4,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
-
-from revisit.sources.outputs import Outputs
+from revisit.columns import INPUTS, LABEL
+from revisit.jobs.model_release import publish_model
 from revisit.jobs.steps import log, step
-from revisit.models.linear import LinearModel
-from revisit.models.logistic import Fit, Penalty, fit_logistic
+from revisit.models.logistic import MAX_ITERATIONS, Fit, Penalty, fit_logistic
 from revisit.models.training import TrainingSet
 from revisit.models.validation import Evaluation, cross_validate, evaluate
 from revisit.operators import sampling
 from revisit.operators.cohorts import training_rows, was_mailed
 from revisit.sources import schemas, scratch
 from revisit.sources.local import local_frame
+from revisit.sources.outputs import Outputs
 from revisit.sources.warehouse import Warehouse
 
 PENALTY_GRID = tuple(
@@ -54,6 +53,7 @@ def retrain(
     sample_rate: float = sampling.SAMPLE_RATE,
     penalty: Penalty = Penalty(),
     min_sends: int | None = None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> Retrained:
     """Fit on 70% of a sample of the training window, test on the rest, and publish.
 
@@ -66,11 +66,13 @@ def retrain(
             if min_sends is not None:
                 features = features.where(was_mailed(min_sends))
             drawn = sampling.sample(training_rows(features, run_date), sample_rate)
-            # The window is scanned once; the thin partitions that sampling leaves are merged.
-            staged = scratch.stage(sampling.with_subset(drawn.hint("rebalance")))
+            if sample_rate < 1:
+                # Sampling leaves thin partitions, which every iteration of the fit would visit.
+                drawn = drawn.hint("rebalance")
+            staged = scratch.stage(sampling.with_subset(drawn).select("subset", LABEL, *INPUTS))
             train, holdout = sampling.subsets(staged)
         with step("fit the model"):
-            fit = fit_logistic(TrainingSet.of(train), run_date, penalty)
+            fit = fit_logistic(TrainingSet.of(train), run_date, penalty, max_iterations)
         with step("evaluate the holdout"):
             result = Retrained(fit, evaluate(fit.model, holdout))
     publish_model(outputs, fit.model)
@@ -87,7 +89,7 @@ def tune(
     run_date: date,
     penalties: Sequence[Penalty] = PENALTY_GRID,
 ) -> Tuned:
-    """Choose a penalty by cross-validation, the first on a tie, then refit on all rows and publish."""
+    """Choose a penalty by cross-validation, the first on a tie; refit on all rows and publish."""
     with step("read the training window"):
         labelled = training_rows(warehouse.features(), run_date)
     with step("cross-validate"), scratch.scope(warehouse.spark):
@@ -96,19 +98,3 @@ def tune(
         fit = fit_logistic(TrainingSet.of(labelled), run_date, max(penalties, key=mean_roc.get))
     publish_model(outputs, fit.model)
     return Tuned(mean_roc, fit)
-
-
-def publish_model(outputs: Outputs, model: LinearModel) -> None:
-    """Make ``model`` live, archiving its predecessor, and write its coefficients."""
-    with step("save the model"):
-        outputs.models.publish(model)
-    with step("publish the coefficients"):
-        saved = local_frame(outputs.spark, [model.to_record()], schemas.SAVED_MODELS)
-        publish_coefficients(outputs, saved)
-
-
-def publish_coefficients(outputs: Outputs, saved_models: DataFrame) -> None:
-    """Replace these models' partitions of the coefficient table, and no others."""
-    dates = [row.retrain_date.isoformat() for row in saved_models.select("retrain_date").collect()]
-    rows = saved_models.selectExpr("retrain_date", "inline(arrays_zip(feats, coefs)) AS (feats, coef)")
-    outputs.coefficients.overwrite(rows.selectExpr("*", "abs(coef) AS abs_coef"), dates)

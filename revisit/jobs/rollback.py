@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from revisit import schedule
 from revisit.columns import DAY
 from revisit.jobs.backfill import BATCH_ROWS, batches, publish_history
-from revisit.sources.outputs import Outputs
 from revisit.jobs.steps import log, step
 from revisit.operators import eligibility
 from revisit.operators.cohorts import rows_per_day
 from revisit.sources import scratch
+from revisit.sources.outputs import Outputs
 from revisit.sources.warehouse import Warehouse
 
 
@@ -35,7 +35,8 @@ def roll_back(
     table = outputs.score_history
     with step("find the days to score"):
         in_its_time = F.col(DAY) >= schedule.scoring_day(retrain_date)
-        spoilt = rows_per_day(table.read().where(in_its_time & (F.col("retrain_date") == retrain_date)))
+        scored_by_it = F.col("retrain_date") == retrain_date
+        spoilt = rows_per_day(table.read().where(in_its_time & scored_by_it))
         sound = table.finished() - spoilt.keys()
         pending = rows_per_day(features.where(in_its_time & ~F.col(DAY).isin(sound)))
         pending = dict(sorted((spoilt | pending).items()))

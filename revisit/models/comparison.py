@@ -25,7 +25,7 @@ LOGISTIC = "logistic"
 FOREST = "forest"
 
 # The part of a user's 30-day gross profit that one week of activity is taken to bring.
-_WEEK_SHARE = 7 / 30
+_WEEK = 7 / 30
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class Rivals:
     def profits(
         self, labelled: DataFrame, audience: Lookup, policy: MailingPolicy = MailingPolicy()
     ) -> DataFrame:
-        """Per ``model_kind`` and ``cutoff``, what mailing each day's upper deciles would have earned.
+        """Per ``model_kind`` and ``cutoff``, what mailing each day's upper deciles would earn.
 
         A recipient who came back within the week brings a week's share of their recent gross
         profit; one who did not brings nothing, and each costs the same. ``is_chosen`` marks the
@@ -73,7 +73,7 @@ class Rivals:
             .agg(
                 F.expr(f"sum({COPIES}) AS n_mailed"),
                 F.expr(f"sum({COPIES} * {LABEL}) AS n_returned"),
-                (F.expr(f"sum({COPIES} * {LABEL} * total_gp_30d)") * _WEEK_SHARE).alias("gross_profit"),
+                (F.expr(f"sum({COPIES} * {LABEL} * total_gp_30d)") * _WEEK).alias("gross_profit"),
             )
         )
         merit = F.when(F.col("cutoff") == policy.cutoff, F.struct("net_profit", is_logistic))

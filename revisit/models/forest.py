@@ -31,10 +31,11 @@ class Forest:
     def with_probability(self, cleaned: DataFrame, into: str = PROBABILITY) -> DataFrame:
         """Add the forest's probability of a visit."""
         votes = self.trees.transform(cleaned.withColumn("features", scaled_vector(self.bounds)))
-        return with_fenced_column(votes, into, vector_to_array("votes")[1]).drop("features", "votes")
+        scored = with_fenced_column(votes, into, vector_to_array("votes")[1])
+        return scored.drop("features", "votes")
 
     def importance_records(self) -> list[dict]:
-        """The inputs by their share of the impurity that the forest's splits remove, greatest first."""
+        """The inputs by their share of the impurity that the splits remove, greatest first."""
         shares = zip(self.bounds, self.trees.featureImportances.toArray().tolist())
         ranked = sorted(shares, key=lambda pair: -pair[1])
         running = accumulate(share for _, share in ranked)
@@ -57,7 +58,8 @@ def fit_forest(
     tasks = max(cores, math.ceil(training.n_rows / _ROWS_PER_TASK))
     # Bootstrap counts follow the order of the rows. Sorting fixes that order, so a partition
     # that is lost with its executor is rebuilt with the counts that the trees began with.
-    vectors = training.vectors().repartition(tasks).sortWithinPartitions(F.xxhash64("features", LABEL))
+    vectors = training.vectors().repartition(tasks)
+    vectors = vectors.sortWithinPartitions(F.xxhash64("features", LABEL))
     estimator = RandomForestClassifier(
         labelCol=LABEL,
         numTrees=trees,

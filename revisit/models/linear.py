@@ -38,7 +38,8 @@ class LinearModel:
         if not self.coefs or len(self.coefs) != len(self.bounds):
             raise ModelError(f"{len(self.coefs)} weights for {len(self.bounds)} inputs")
         limits = [limit for r in self.bounds for limit in (r.low, r.high)]
-        if not all(x is not None and math.isfinite(x) for x in (self.intercept, *self.coefs, *limits)):
+        numbers = (self.intercept, *self.coefs, *limits)
+        if not all(number is not None and math.isfinite(number) for number in numbers):
             raise ModelError("weights and bounds must be finite")
         if any(r.low > r.high for r in self.bounds):
             raise ModelError("a lower bound exceeds its upper bound")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -14,9 +15,11 @@ from revisit.columns import INPUTS, LABEL
 from revisit.functions import sql
 from revisit.models.scaling import Bounds, Range, scaled_vector
 
-# A fit is a long chain of short jobs, so a few at a time keep the executors busy. Each running
-# fit holds its own cached copy of the training vectors.
-PARALLEL_FITS = 6
+# A fit is a long chain of short jobs, so on few rows it takes several to keep the executors busy.
+_MAX_PARALLEL = 6
+
+# Each running fit caches its own copy of the rows, at about 350 bytes a row.
+_CACHED_ROWS_PER_CORE = 1_000_000
 
 
 class MissingLabelError(ValueError):
@@ -39,27 +42,43 @@ class TrainingSet:
         )
         summary = rows.selectExpr("count(*)", f"count_if({LABEL} = 1)", lows, highs).first()
         n_rows, n_positive, lows, highs = summary
-        return cls(rows, n_rows, n_positive, tuple(map(Range, inputs, lows, highs)) if n_rows else ())
+        bounds = tuple(map(Range, inputs, lows, highs)) if n_rows else ()
+        return cls(rows, n_rows, n_positive, bounds)
 
     @property
     def has_both_labels(self) -> bool:
         return 0 < self.n_positive < self.n_rows
 
-    def vectors(self) -> DataFrame:
-        """``label`` and the scaled ``features``, as Spark's estimators take them.
+    @property
+    def parallel_fits(self) -> int:
+        """How many fits on these rows may run at once without crowding the executors' memory."""
+        room = self.rows.sparkSession.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE
+        return max(1, min(_MAX_PARALLEL, room // max(1, self.n_rows)))
 
-        An estimator given one label alone returns an infinite intercept instead of failing, so
-        that case raises ``MissingLabelError`` here.
-        """
+    def require_both_labels(self) -> None:
+        """Given one label alone, an estimator returns an infinite intercept instead of failing."""
         if not self.has_both_labels:
-            raise MissingLabelError(f"{self.n_positive} of {self.n_rows} training rows are positive")
+            raise MissingLabelError(f"{self.n_positive} of {self.n_rows} rows are positive")
+
+    def vectors(self) -> DataFrame:
+        """``label`` and the scaled ``features``, as Spark's estimators take them."""
+        self.require_both_labels()
         return self.rows.select(F.col(LABEL), scaled_vector(self.bounds).alias("features"))
 
 
 def in_parallel[Item, Result](
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = _MAX_PARALLEL,
 ) -> list[Result]:
-    """Run Spark work for several items side by side; results come in the items' order."""
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    """Run Spark work for several items side by side; results come in the items' order.
+
+    Each thread keeps the caller's job group and scratch scope.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in running]

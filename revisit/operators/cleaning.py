@@ -26,7 +26,8 @@ def model_columns(features: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def fill_gaps(rows: DataFrame) -> DataFrame:
     """Missing text becomes 'U' and a missing or non-finite number 0. Other types are untouched."""
-    return rows.selectExpr(*(f"{_filled(field)} AS {sql.name(field.name)}" for field in rows.schema))
+    filled = (f"{_filled(field)} AS {sql.name(field.name)}" for field in rows.schema)
+    return rows.selectExpr(*filled)
 
 
 def _filled(field: StructField) -> str:
@@ -51,7 +52,7 @@ def add_ratios(rows: DataFrame) -> DataFrame:
 def replace_infinite(
     rows: DataFrame, columns: Sequence[str] = AMOUNTS, replacement: float = 0.0
 ) -> DataFrame:
-    """Replace both infinities in ``columns`` and count them in ``n_replaced``. NaN and null stay."""
+    """Replace both infinities in ``columns``, counted in ``n_replaced``. NaN and null stay."""
     infinite = {column: F.abs(column).eqNullSafe(float("inf")) for column in columns}
     replaced = {
         column: F.when(found, replacement).otherwise(F.col(column))

@@ -104,7 +104,7 @@ def audience(dimensions: Dimensions) -> Lookup:
 
 
 def standings(dimensions: Dimensions) -> DataFrame:
-    """Per known ``user_uuid``, the best ``standing`` among its records, and ``copies`` if eligible."""
+    """Per known ``user_uuid``, the best ``standing`` of its records, and ``copies`` if eligible."""
     passed = {
         Standing.NO_CURRENT_RECORD: is_current_account(),
         Standing.NOT_ACTIVE: is_active(),

@@ -36,20 +36,28 @@ class Lookup:
         """Some of the table's rows or columns. The measured size remains an upper bound."""
         return replace(self, table=narrow(self.table))
 
-    def attach(self, rows: DataFrame, how: str = "inner", *, skewed: bool = True) -> DataFrame:
+    def attach(
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        *,
+        skewed: bool = True,
+        keys_from: DataFrame | None = None,
+    ) -> DataFrame:
         """Inner or left join of ``rows`` with the table.
 
-        A small table is broadcast. A large one is shuffled, with the hot keys of ``rows`` salted
-        unless the caller knows that there are none (``skewed=False``), which saves a pass.
+        A small table is broadcast. A large one is shuffled, with the hot keys of ``rows`` salted.
+        Finding them takes a pass over the keys. ``keys_from`` offers a cheaper source of the same
+        keys, and ``skewed=False`` saves the pass where the caller knows that none is hot.
         """
         if self.size_bytes <= settings.limit(rows.sparkSession, settings.BROADCAST_BYTES):
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         if not skewed:
             return rows.join(self.table.hint("merge"), list(self.keys), how)
-        return self._salted_join(rows, how)
+        hot_keys = self._hot_keys(rows if keys_from is None else keys_from)
+        return self._salted_join(rows, how, hot_keys)
 
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        hot_keys = self._hot_keys(rows)
+    def _salted_join(self, rows: DataFrame, how: str, hot_keys: DataFrame) -> DataFrame:
         # The input partition is the salt: unlike a hash it spreads identical rows, and unlike a
         # random number it comes out the same when a lost task is run again.
         salted = self._with_salt_count(rows, hot_keys).withColumn(

@@ -10,19 +10,12 @@ from revisit.functions import sql
 from revisit.functions.numeric import cuts_below
 from revisit.operators.lookup import Lookup
 from revisit.operators.repeats import repeat_rows
-from revisit.operators.slices import Grid, slice_by_value
+from revisit.operators.slices import slice_by_value
 from revisit.sources import scratch
 
-PROBABILITY_GRID = Grid(0.0, 1.0, 512)
-
 
 def values_at(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    weight: str,
-    positions: Sequence[str],
-    grid: Grid = PROBABILITY_GRID,
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str, positions: Sequence[str]
 ) -> DataFrame:
     """Per group, the array ``cuts`` of the values found at ``positions`` in ascending order.
 
@@ -41,7 +34,7 @@ def values_at(
 
     weighted = rows.selectExpr(*keys, f"{value} AS value", f"{weight} AS weight")
     return (
-        slice_by_value(weighted, keys, ["weight"], grid, holding_a_position)
+        slice_by_value(weighted, keys, ["weight"], holding_a_position)
         .by_value()
         .selectExpr("*", "explode(positions) AS position")
         .where(here)
@@ -80,12 +73,12 @@ def with_deciles(scores: DataFrame, keys: Sequence[str] = (DAY,)) -> DataFrame:
 
 
 def ranked_by_day(scores: DataFrame, *keep: str) -> DataFrame:
-    """``with_deciles`` for a reader who needs only the columns ``keep``, so that no others are staged."""
+    """``with_deciles`` for a reader who needs only the columns ``keep``; no others are staged."""
     return with_deciles(scores.select(*keep, DAY, PROBABILITY, COPIES))
 
 
 def approximate_cuts(scores: DataFrame, rank_error: float = 0.0001) -> DataFrame:
-    """Per day, ``n_rows`` and ten ``cuts`` for the quantiles 0.1 to 1.0, from one sketching pass."""
+    """Per day, ``n_rows`` and ten ``cuts`` for the quantiles 0.1 to 1.0, sketched in one pass."""
     quantiles = [k / 10 for k in range(1, 11)]
     # Half the allowed error is asked for, which leaves room for the sketch's rounding of ranks.
     cuts = F.percentile_approx(PROBABILITY, quantiles, round(2 / rank_error))

@@ -19,8 +19,9 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {_CHUNK})) AS _done")
         .repartition(rows.sparkSession.sparkContext.defaultParallelism)
     )
+    in_chunk = f"int(least({COPIES} - _done, {_CHUNK}))"
     return (
         few.unionByName(many)
-        .selectExpr("*", f"explode(array_repeat(0, int(least({COPIES} - _done, {_CHUNK})))) AS _one")
+        .selectExpr("*", f"explode(array_repeat(0, {in_chunk})) AS _one")
         .drop(COPIES, "_done", "_one")
     )

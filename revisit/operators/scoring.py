@@ -27,8 +27,8 @@ CARRIED = (SEGMENT, "total_purchases_30d", "total_gp_30d", OUTCOME)
 
 
 def scorable_rows(features: DataFrame) -> DataFrame:
-    """The cleaned rows, with ``loaded_at``, of recently mailed users on valid days."""
-    return clean(on_valid_days(features.where(was_mailed())), carry=["loaded_at"])
+    """The cleaned rows of recently mailed users on valid days, with their sends and arrival."""
+    return clean(on_valid_days(features.where(was_mailed())), carry=["sends_30d", "loaded_at"])
 
 
 def with_probability(cleaned: DataFrame, model: LinearModel) -> DataFrame:
@@ -44,9 +44,10 @@ def with_prediction(scores: DataFrame) -> DataFrame:
 def score(
     features: DataFrame, audience: Lookup, model: LinearModel, carry: Sequence[str] = CARRIED
 ) -> DataFrame:
-    """``user_uuid``, ``ds``, ``carry``, probability and ``copies`` of the audience's scorable rows."""
-    scored = with_probability(scorable_rows(features), model)
-    return audience.attach(scored.select(USER, DAY, *carry, PROBABILITY))
+    """The user, day, ``carry``, probability and ``copies`` of the audience's scorable rows."""
+    rows = scorable_rows(features)
+    scored = with_probability(rows, model).select(USER, DAY, *carry, PROBABILITY)
+    return audience.attach(scored, keys_from=rows)
 
 
 def score_as_of(features: DataFrame, audience: Lookup, models: Sequence[LinearModel]) -> DataFrame:
@@ -56,10 +57,9 @@ def score_as_of(features: DataFrame, audience: Lookup, models: Sequence[LinearMo
     """
     was_live = [f"int({DAY} >= '{schedule.scoring_day(model.retrain_date)}')" for model in models]
     newest = F.expr(" + ".join(["-1", *was_live]))
-    scored = with_margins(scorable_rows(features).where(newest >= 0), models, only=newest)
-    return audience.attach(
-        scored.select(USER, DAY, "retrain_date", sigmoid(MARGIN).alias(PROBABILITY))
-    )
+    rows = scorable_rows(features.where(newest >= 0))
+    scored = with_margins(rows, models, only=newest).withColumn(PROBABILITY, sigmoid(MARGIN))
+    return audience.attach(scored.select(USER, DAY, "retrain_date", PROBABILITY), keys_from=rows)
 
 
 def latest_per_user_day(rows: DataFrame, *values: str) -> DataFrame:
@@ -71,11 +71,21 @@ def latest_per_user_day(rows: DataFrame, *values: str) -> DataFrame:
     return rows.groupBy(USER, DAY).agg(latest).select(USER, DAY, "latest.*")
 
 
-def score_once_per_user(features: DataFrame, audience: Lookup, model: LinearModel) -> DataFrame:
+def latest_margins(
+    features: DataFrame, audience: Lookup, model: LinearModel, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Per eligible user and day, the ``margin`` and ``carry`` of the row that was loaded last."""
+    rows = scorable_rows(features.where(F.col(USER).isNotNull()))
+    margins = model.with_margin(rows).select(USER, DAY, "loaded_at", MARGIN, *carry)
+    return latest_per_user_day(audience.attach(margins, keys_from=rows), MARGIN, *carry)
+
+
+def score_once_per_user(
+    features: DataFrame, audience: Lookup, model: LinearModel, carry: Sequence[str] = ()
+) -> DataFrame:
     """One ranked score per eligible user and day, from the row that was loaded last."""
-    margins = model.with_margin(scorable_rows(features)).select(USER, DAY, "loaded_at", MARGIN)
-    latest = latest_per_user_day(audience.attach(margins), MARGIN)
-    scores = latest.select(USER, DAY, sigmoid(MARGIN).alias(PROBABILITY), F.lit(1).alias(COPIES))
+    latest = latest_margins(features, audience, model, carry).drop("loaded_at")
+    scores = latest.withColumns({PROBABILITY: sigmoid(MARGIN), COPIES: F.lit(1)}).drop(MARGIN)
     return with_prediction(with_deciles(scores).drop(COPIES))
 
 

@@ -18,27 +18,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revisit import settings
-from revisit.functions import sql
 from revisit.operators.lookup import Lookup
+from revisit.sources import scratch
+
+# At most 4,097 slices for all numbers: 0.001 wide around 0 and wider towards the tails, which
+# suits probabilities, margins and heavy-tailed amounts alike.
+_FIRST_SLICE = "floor(signum(value) * (1 - 1 / sqrt(1 + abs(value))) * 2048)"
 
 # A group of n rows may have slices of up to max(limit, sqrt(limit * n / _SLICES_AT_LIMIT)) rows,
 # so the size of a slice and the number of slices both grow only with the root of n.
 _SLICES_AT_LIMIT = 50
 
+# Values are seldom spread evenly, so a slice is cut this much finer than an even spread needs.
+OVERCUT = 8
+
 _MAX_PIECES = 4096
 _IDS_PER_SLICE = 1 << 14
 _IDS_PER_PASS = 1 << 48
 
 
-@dataclass(frozen=True)
-class Grid:
-    """The first, equally wide slices. A range that misses the values costs time, not accuracy."""
-
-    low: float
-    high: float
-    slices: int
-
-
 @dataclass(frozen=True)
 class Sliced:
     """Rows with their ``slice``, and what is known about each slice.
@@ -53,7 +51,7 @@ class Sliced:
     weights: tuple[str, ...]
 
     def by_value(self) -> DataFrame:
-        """One row per group and distinct ``value``, with ``w``, ``w_below`` and ``w_all`` for it."""
+        """One row per group and distinct ``value``, with its ``w``, ``w_below`` and ``w_all``."""
         keys, weights = self.slices.keys, self.weights
         is_mixed = F.col("low") < F.col("high")
         mixed = self.slices.narrowed(lambda slices: slices.where(is_mixed).select(*keys))
@@ -81,31 +79,31 @@ def slice_by_value(
     rows: DataFrame,
     keys: Sequence[str],
     weights: Sequence[str],
-    grid: Grid,
     choose: Callable[[DataFrame], DataFrame] = lambda slices: slices,
 ) -> Sliced:
-    """Slice every group of ``keys`` along the column ``value``, which must not be null.
+    """Slice every group of ``keys`` along the column ``value``, which must not be null or NaN.
 
     ``choose`` is given the slices of each pass. It may add columns, drop slices that are of no
     interest, or set ``pieces``, the number of parts into which a slice is to be cut (1 for none).
-    ``rows`` is read once per pass, which is usually once.
+    One pass over ``rows`` usually does; further passes read a narrow stored copy.
     """
-    slice_keys = [*keys, "slice"]
-    first = _cell(sql.number(grid.low), sql.number(grid.high), str(grid.slices))
-    rows = rows.selectExpr(*keys, "value", *weights, f"{first} AS slice")
-    for cut in count(1):
-        slices = Lookup.of(choose(_histogram(rows, keys, weights)), slice_keys)
+    rows = rows.selectExpr(*keys, "value", *weights, f"{_FIRST_SLICE} AS slice")
+    for passes in count(1):
+        slices = Lookup.of(choose(_histogram(rows, keys, weights)), [*keys, "slice"])
         crowded = slices.table.where("pieces > 1 AND low < high")
         if crowded.isEmpty():
             return Sliced(rows, slices, tuple(weights))
-        rows = _cut_again(rows, keys, crowded, first_id=cut * _IDS_PER_PASS)
+        if passes == 1:
+            rows = scratch.stage(rows)
+        rows = _cut_again(rows, keys, crowded, first_id=passes * _IDS_PER_PASS)
 
 
 def _histogram(rows: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
     group = f"PARTITION BY {', '.join(keys)}"
+    checked = "coalesce(nanvl(value, NULL), raise_error('cannot rank a missing value'))"
     slices = rows.groupBy(*keys, "slice").agg(
         F.expr("count(*) AS size"),
-        F.expr("min(coalesce(value, raise_error('cannot rank a null value'))) AS low"),
+        F.expr(f"min({checked}) AS low"),
         F.expr("max(value) AS high"),
         F.expr("first(value) AS pivot"),
         *(F.expr(f"sum({w}) AS {w}") for w in weights),
@@ -118,15 +116,17 @@ def _histogram(rows: DataFrame, keys: Sequence[str], weights: Sequence[str]) ->
 
 
 def _pieces(limit: int) -> Column:
-    """Four times the parts that an even spread would need, as values are seldom spread evenly."""
     room = f"greatest({limit}D, sqrt({limit}D * size_all / {_SLICES_AT_LIMIT}))"
-    return F.expr(f"if(size > {room}, ceil(4 * size / {room}), 1)")
+    return F.expr(f"if(size > {room}, ceil({OVERCUT} * size / {room}), 1)")
 
 
 def _cut_again(
     rows: DataFrame, keys: Sequence[str], crowded: DataFrame, first_id: int
 ) -> DataFrame:
-    """Give the rows of crowded slices new slice ids. Ids only name slices; ``low`` orders them."""
+    """Cut crowded slices into equally wide pieces, and give each pivot a slice of its own.
+
+    Ids only name slices; ``low`` orders them.
+    """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("low")).cast("long")
     cuts = crowded.select(
         *keys,
@@ -137,14 +137,8 @@ def _cut_again(
         F.least("pieces", F.lit(_MAX_PIECES)).alias("pieces"),
         (number * _IDS_PER_SLICE + first_id).alias("base"),
     )
-    side = "int(value >= pivot) + int(value > pivot)"
-    new_id = F.expr(f"coalesce(base + 3 * {_cell('low', 'high', 'pieces')} + {side}, slice)")
+    piece = "floor(coalesce(try_divide(value - low, high - low), 0D) * pieces)"
+    side_of_pivot = "int(value >= pivot) + int(value > pivot)"
+    new_id = F.expr(f"coalesce(base + 3 * {piece} + {side_of_pivot}, slice)")
     with_cuts = Lookup.of(cuts, [*keys, "slice"]).attach(rows, "left")
     return with_cuts.withColumn("slice", new_id).select(rows.columns)
-
-
-def _cell(low: str, high: str, cells: str) -> str:
-    """Which of ``cells`` equal parts of a range holds ``value``. Halving avoids overflow."""
-    clamped = f"least(greatest(value, {low}), {high})"
-    share = f"try_divide({clamped} * 0.5D - {low} * 0.5D, {high} * 0.5D - {low} * 0.5D)"
-    return f"floor(coalesce({share}, 0D) * {cells})"

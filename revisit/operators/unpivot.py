@@ -14,7 +14,7 @@ from revisit.functions import sql
 
 
 def cells(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    """One row per row and column: ``keep``, the column's ``index``, and its ``value`` as a double."""
+    """One row per row and column: ``keep``, the column's ``index`` and its double ``value``."""
     return rows.selectExpr(*keep, f"posexplode({sql.doubles(columns)}) AS (index, value)")
 
 

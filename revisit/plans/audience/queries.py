@@ -32,7 +32,7 @@ def eligibility_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts and persons with several open records, which multiply scores or contradict each other."""
+    """Accounts and persons with several open records, which multiply scores or disagree."""
     return audience.conflicting_open_records(Warehouse(spark, data_dir).dimensions())
 
 
@@ -42,7 +42,9 @@ def eligibility_as_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return eligibility_by_day(warehouse.features(), warehouse.dimensions())
 
 
-def unscored_eligible_users(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def unscored_eligible_users(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Mailable users whom the daily run leaves without a score, and when they last had one."""
     warehouse = Warehouse(spark, data_dir)
     eligible = eligibility.audience(warehouse.dimensions())

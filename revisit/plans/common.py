@@ -23,9 +23,10 @@ def trial_outputs(spark: SparkSession) -> Outputs:
 
 
 def outputs_with_live_model(warehouse: Warehouse) -> Outputs:
-    """Trial outputs in which the newest saved model is live."""
+    """Trial outputs in which the newest saved model, if there is one, is live."""
     outputs = trial_outputs(warehouse.spark)
-    outputs.models.publish(warehouse.live_model())
+    for model in warehouse.saved_models()[-1:]:
+        outputs.models.publish(model)
     return outputs
 
 

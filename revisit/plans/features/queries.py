@@ -15,7 +15,7 @@ from revisit.sources.warehouse import Warehouse
 
 
 def feature_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the features as day-partitioned ORC, set unusable rows aside, and count what was stored."""
+    """Store the features as ORC by day, set unusable rows aside, and count what was stored."""
     outputs = trial_outputs(spark)
     load_features(Warehouse(spark, data_dir), outputs)
     return load_summary(outputs)
@@ -39,7 +39,8 @@ def training_cohort(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 
 def training_sample(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The 1% of the training rows that a retrain draws, numbered in a random order."""
-    return sampling.with_shuffle_position(sampling.sample(training_cohort(spark, data_dir, run_date)))
+    drawn = sampling.sample(training_cohort(spark, data_dir, run_date))
+    return sampling.with_shuffle_position(drawn)
 
 
 def train_holdout_split(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -48,9 +49,10 @@ def train_holdout_split(spark: SparkSession, data_dir: str, run_date: date = RUN
 
 
 def minmax_scale(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Every row's inputs, scaled by their ranges in the training rows; nothing if there are none."""
+    """Every row's inputs, scaled by their ranges in the training rows; nothing without those."""
     features = Warehouse(spark, data_dir).features()
     training = TrainingSet.of(cohorts.training_rows(features, run_date))
     if not training.n_rows:
-        return local_frame(spark, [], {USER: "string", DAY: "string"} | dict.fromkeys(INPUTS, "double"))
+        columns = {USER: "string", DAY: "string"} | dict.fromkeys(INPUTS, "double")
+        return local_frame(spark, [], columns)
     return scale(cleaning.clean(features), training.bounds, USER, DAY)

@@ -1,4 +1,4 @@
-"""Queries that fit and compare models. Each returns no rows if it lacks either label to learn from."""
+"""Queries that fit and compare models. A fit gives no rows if its own lack either label."""
 
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -116,12 +116,15 @@ def engaged_only_fit(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return local_frame(spark, _fit_records(rows, INPUTS, run_date), _FIT)
 
 
-def segment_indicator_fit(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def segment_indicator_fit(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The fit with one more input, 'segment=<name>', for each segment holding 1% of the rows."""
     rows, segments = logistic.with_segment_indicators(training_cohort(spark, data_dir, run_date))
     names = [*INPUTS, *(f"segment={segment}" for segment in segments.values())]
     records = _fit_records(rows, [*INPUTS, *segments], run_date)
-    return local_frame(spark, (record | {"feats": name} for record, name in zip(records, names)), _FIT)
+    named = (record | {"feats": name} for record, name in zip(records, names))
+    return local_frame(spark, named, _FIT)
 
 
 def regularization_path(
@@ -143,14 +146,18 @@ def regularization_path(
     return local_frame(spark, records, _PATH)
 
 
-def rolling_retrain_backtest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def rolling_retrain_backtest(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Replay three past retrains and test each on the day that it would have scored."""
     past_runs = [run_date - timedelta(days=age) for age in BACKTEST_AGES]
     replays = backtest(Warehouse(spark, data_dir).features(), past_runs, today=run_date)
     return local_frame(spark, map(asdict, replays), _BACKTEST)
 
 
-def random_forest_holdout(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def random_forest_holdout(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Every training and holdout row, scored by a forest that has seen the training rows only."""
     rows = train_holdout_split(spark, data_dir, run_date)
     train, _ = sampling.subsets(rows)
@@ -172,14 +179,17 @@ def forest_vs_logistic(spark: SparkSession, data_dir: str, run_date: date = RUN_
     return local_frame(spark, [], _COMPARISON)
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The inputs ranked by their importance in the forest: its counterpart to the coefficient table."""
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The inputs ranked by importance: the forest's counterpart to the coefficient table."""
     train, _ = sampling.subsets(train_holdout_split(spark, data_dir, run_date))
     training = TrainingSet.of(train)
     records = []
     with unless_one_label():
         records = fit_forest(training).importance_records()
-    return local_frame(spark, (record | {"n_train": training.n_rows} for record in records), _IMPORTANCE)
+    counted = (record | {"n_train": training.n_rows} for record in records)
+    return local_frame(spark, counted, _IMPORTANCE)
 
 
 def gross_profit_model_choice(
@@ -203,9 +213,13 @@ def gross_profit_model_choice(
 
 
 def _fit_records(
-    rows: DataFrame, inputs: Sequence[str], run_date: date, max_iterations: int = logistic.MAX_ITERATIONS
+    rows: DataFrame,
+    inputs: Sequence[str],
+    run_date: date,
+    max_iterations: int = logistic.MAX_ITERATIONS,
 ) -> list[dict]:
     with unless_one_label():
         training = TrainingSet.of(rows, inputs)
-        return logistic.fit_logistic(training, run_date, max_iterations=max_iterations).input_records()
+        fit = logistic.fit_logistic(training, run_date, max_iterations=max_iterations)
+        return fit.input_records()
     return []

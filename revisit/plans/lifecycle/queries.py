@@ -3,15 +3,22 @@
 from dataclasses import asdict
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisit.columns import DAY, DECILE, PROBABILITY
+from revisit.columns import DAY, DECILE, PROBABILITY, USER
+from revisit.functions.numeric import sigmoid
+from revisit.jobs import model_release
 from revisit.jobs.backfill import rebuild_history
 from revisit.jobs.daily_scoring import score_day
-from revisit.jobs.retrain import publish_coefficients, retrain, tune
+from revisit.jobs.retrain import retrain, tune
 from revisit.jobs.rollback import roll_back
+from revisit.models import spark_ml
+from revisit.models.linear import MARGIN
+from revisit.models.training import TrainingSet
 from revisit.operators.cleaning import clean
+from revisit.operators.cohorts import on_valid_days, training_rows
 from revisit.plans.common import RUN_DATE, outputs_with_live_model, trial_outputs, unless_one_label
 from revisit.reports.explanation import ranked_coefficients
 from revisit.reports.performance import stored_model_check
@@ -41,14 +48,22 @@ _TUNED = {
     "is_best": "boolean",
 }
 
+_ROUNDTRIP = {
+    USER: "string",
+    DAY: "string",
+    PROBABILITY: "double",
+    "imported_probability": "double",
+}
+
 
 def retrain_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Retrain on a 1% sample, replace the live model, and return its weights and holdout areas."""
     warehouse = Warehouse(spark, data_dir)
     records = []
     with unless_one_label():
-        result = retrain(warehouse, outputs_with_live_model(warehouse), run_date)
-        records = [record | result.metrics() for record in result.fit.model.input_records()]
+        outputs = outputs_with_live_model(warehouse)
+        metrics = retrain(warehouse, outputs, run_date).metrics()
+        records = [record | metrics for record in outputs.models.live().input_records()]
     return local_frame(spark, records, _RETRAINED)
 
 
@@ -61,8 +76,10 @@ def retrain_then_score(spark: SparkSession, data_dir: str, run_date: date = RUN_
     return outputs.scores.read([score_day(warehouse, outputs, run_date).ds])
 
 
-def cross_validated_tuning(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Try six penalties on three folds, save the best one's model, and return each one's ROC area."""
+def cross_validated_tuning(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Try six penalties on three folds, save the best one's model, and return their ROC areas."""
     records = []
     with unless_one_label():
         tuned = tune(Warehouse(spark, data_dir), trial_outputs(spark), run_date)
@@ -81,20 +98,33 @@ def cross_validated_tuning(spark: SparkSession, data_dir: str, run_date: date =
 
 def model_archive_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the saved models one after another, then score all rows with every stored copy."""
-    warehouse, store = Warehouse(spark, data_dir), trial_outputs(spark).models
-    for model in warehouse.saved_models():
-        store.publish(model)
-    return stored_model_check(clean(warehouse.features()), store)
+    warehouse, outputs = Warehouse(spark, data_dir), trial_outputs(spark)
+    model_release.import_saved_models(warehouse, outputs)
+    return stored_model_check(clean(warehouse.features()), outputs.models)
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Fit, save and load the model in Spark ML's own format, then import it as the live model.
+
+    Every row of a valid day is scored both ways, which shows that a model can move in unchanged.
+    """
+    features, outputs = Warehouse(spark, data_dir).features(), trial_outputs(spark)
+    path = outputs.location("spark_ml_model")
+    with unless_one_label():
+        spark_ml.fit_stages(TrainingSet.of(training_rows(features, run_date))).save(path)
+        model_release.import_spark_ml_model(outputs, path, run_date)
+        rows = outputs.models.live().with_margin(clean(on_valid_days(features)))
+        rows = spark_ml.with_probability(rows, PipelineModel.load(path))
+        return rows.select(USER, DAY, PROBABILITY, sigmoid(MARGIN).alias("imported_probability"))
+    return local_frame(spark, [], _ROUNDTRIP)
 
 
 def model_rollback_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the score history, withdraw the newest model, and summarise the table that results."""
+    """Rebuild the score history, withdraw the newest model, and summarise the resulting table."""
     warehouse, outputs = Warehouse(spark, data_dir), trial_outputs(spark)
-    models = warehouse.saved_models()
-    for model in models:
-        outputs.models.publish(model)
-    rebuild_history(warehouse, outputs, models)
-    rewritten = roll_back(warehouse, outputs, models[-1].retrain_date) if models else []
+    dates = model_release.import_saved_models(warehouse, outputs)
+    rebuild_history(warehouse, outputs, warehouse.saved_models())
+    rewritten = roll_back(warehouse, outputs, dates[-1]) if dates else []
     return (
         outputs.score_history.read()
         .groupBy(DAY, DECILE, "retrain_date")
@@ -107,7 +137,7 @@ def model_rollback_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every saved model's coefficients, ranked by size and compared with the retrain before."""
+    """Publish every saved model's coefficients, ranked and compared with the retrain before."""
     outputs = trial_outputs(spark)
-    publish_coefficients(outputs, Warehouse(spark, data_dir).read("saved_models"))
+    model_release.publish_coefficients(outputs, Warehouse(spark, data_dir).read("saved_models"))
     return ranked_coefficients(outputs.coefficients.read())

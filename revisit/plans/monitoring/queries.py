@@ -17,7 +17,7 @@ def feature_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the table breaks its rule of one row per user and day, with plain or differing repeats."""
+    """Where the table breaks its rule of one row per user and day, and in how many versions."""
     return data_quality.repeated_keys(Warehouse(spark, data_dir).features())
 
 
@@ -32,7 +32,7 @@ def segment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_bounds_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values outside the ranges that the live model was trained on; scoring does not clip them."""
+    """The values outside the live model's training ranges, which scoring does not clip."""
     warehouse = Warehouse(spark, data_dir)
     cleaned = clean(on_valid_days(warehouse.features()))
     return inputs.out_of_bounds(cleaned, warehouse.live_model().bounds)
@@ -43,7 +43,9 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.percentiles(clean(Warehouse(spark, data_dir).features()))
 
 
-def feature_correlations(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def feature_correlations(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Which inputs move together or with the label in the training rows."""
     return inputs.correlations(training_rows(Warehouse(spark, data_dir).features(), run_date))
 

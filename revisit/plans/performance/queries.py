@@ -37,7 +37,9 @@ def approx_auc(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
     return performance.areas_by_model(labelled, warehouse.saved_models(), approximate_areas)
 
 
-def auc_by_day_and_segment(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def auc_by_day_and_segment(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """On which days and in which segments the live model ranks well or badly."""
     warehouse = Warehouse(spark, data_dir)
     labelled = labelled_rows(warehouse.features(), run_date)

@@ -7,4 +7,6 @@ WHERE model_age = 1
     AND has_user
     AND sends_30d > 0
     AND user_uuid IN (SELECT consumer_id FROM eligible_users)
-QUALIFY row_number() OVER (PARTITION BY user_uuid, ds ORDER BY loaded_at DESC, margin DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY user_uuid, ds ORDER BY loaded_at DESC, margin DESC, sends_30d DESC
+) = 1

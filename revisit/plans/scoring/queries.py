@@ -22,7 +22,7 @@ from revisit.sources.warehouse import Warehouse
 
 
 def daily_scoring_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Score the due day's mailable users with the live model, and return the published partition."""
+    """Score the due day's mailable users with the live model; return the published partition."""
     warehouse = Warehouse(spark, data_dir)
     outputs = outputs_with_live_model(warehouse)
     return outputs.scores.read([score_day(warehouse, outputs, run_date).ds])
@@ -37,7 +37,7 @@ def score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def historical_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every day with the model that was live when it was due, and return the score history."""
+    """Score every day with the model that was live when it was due; return the score history."""
     warehouse, outputs = Warehouse(spark, data_dir), trial_outputs(spark)
     rebuild_history(warehouse, outputs, warehouse.saved_models())
     return outputs.score_history.read()
@@ -65,7 +65,7 @@ def current_score_upsert(spark: SparkSession, data_dir: str, parts: int = 2) ->
 
 
 def score_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One score per eligible user and day, so that repeats neither double mail nor shift deciles."""
+    """One score per eligible user and day, so repeats neither double mail nor shift deciles."""
     warehouse = Warehouse(spark, data_dir)
     audience = eligibility.audience(warehouse.dimensions())
     scores = scoring.score_once_per_user(warehouse.features(), audience, warehouse.live_model())

@@ -19,5 +19,6 @@ def statement(name: str) -> str:
 
 def _needed(name: str) -> list[str]:
     """``name``, preceded by all that it depends on."""
-    used = [other for line in _USES.findall(STATEMENTS[name].read_text()) for other in line.split(", ")]
+    lines = _USES.findall(STATEMENTS[name].read_text())
+    used = [other for line in lines for other in line.split(", ")]
     return list(dict.fromkeys([*(part for other in used for part in _needed(other)), name]))

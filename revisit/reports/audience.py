@@ -46,7 +46,7 @@ def waterfall(features: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def unscored_users(features: DataFrame, audience: Lookup, day: str) -> DataFrame:
-    """Eligible users who get no score for ``day``, the reason, and their last scored day before it."""
+    """Eligible users who get no score for ``day``, the reason, and when they last had one."""
     history = (
         on_valid_days(features.where(F.col(DAY) <= day))
         .groupBy(_cleaned_user())

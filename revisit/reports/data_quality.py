@@ -48,7 +48,11 @@ def repeated_keys(features: DataFrame) -> DataFrame:
     return (
         features.dropna(subset=[USER, DAY])
         .groupBy(USER, DAY, *fingerprint)
-        .agg(F.count("*").alias("n"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("loaded_at").alias("first"),
+            F.max("loaded_at").alias("last"),
+        )
         .groupBy(USER, DAY)
         .agg(
             F.sum("n").alias("n_rows"),

@@ -38,7 +38,7 @@ def mean(column: str) -> Column:
 
 
 def segment_value(ranked: DataFrame) -> DataFrame:
-    """Size, purchases and gross profit per day, segment and decile, and its share of the segment."""
+    """Size, purchases and gross profit per day, segment and decile, and its segment share."""
     return (
         ranked.groupBy(DAY, SEGMENT, DECILE)
         .agg(
@@ -52,18 +52,18 @@ def segment_value(ranked: DataFrame) -> DataFrame:
 
 
 def profit_by_cutoff(ranked: DataFrame) -> DataFrame:
-    """Per day and cutoff, the audience and recent profit left if only deciles from there up are mailed."""
+    """Per day and cutoff, the audience and recent profit in the deciles from there up."""
     by_decile = ranked.groupBy(DAY, DECILE).agg(
         F.sum(COPIES).alias("n_kept"),
         total("total_purchases_30d").alias("purchases_kept"),
         total("total_gp_30d").alias("profit_kept"),
     )
     from_zero = Window.partitionBy(DAY).orderBy("cutoff")
-    everyone, all_profit = (F.first(column).over(from_zero) for column in ("n_kept", "profit_kept"))
+    everyone, profit = (F.first(column).over(from_zero) for column in ("n_kept", "profit_kept"))
     return from_each_cutoff(by_decile, [DAY]).withColumns(
         {
             "audience_share": F.col("n_kept") / everyone,
-            "profit_share": F.when(F.abs(all_profit) > _NO_PROFIT, F.col("profit_kept") / all_profit),
+            "profit_share": F.col("profit_kept") / F.when(F.abs(profit) > _NO_PROFIT, profit),
         }
     )
 
@@ -85,7 +85,7 @@ def gains(ranked: DataFrame) -> DataFrame:
 
 
 def migration(ranked: DataFrame) -> DataFrame:
-    """Users per move from one day's decile to the next day's; -1 stands for being without a score."""
+    """Users per move from one day's decile to the next day's; -1 stands for having no score."""
     by_day = Window.partitionBy(USER).orderBy("day")
     day, decile, absent = F.col("day"), F.col(DECILE), F.lit(NOT_SCORED).cast("long")
     neighbours = _user_days(ranked).withColumns(
@@ -143,6 +143,7 @@ def weekly_reach(ranked: DataFrame) -> DataFrame:
     # Ids are hashed because the sketch would ignore an empty one.
     sketch = F.hll_sketch_agg(F.xxhash64(USER), _SKETCH_BITS).alias("users")
     reached = F.col(DECILE) >= F.col("cutoff")
+    reached_users = F.hll_union_agg(F.when(reached, F.col("users")))
     return (
         ranked.groupBy(DAY, DECILE)
         .agg(n_rows(), sketch)
@@ -151,7 +152,7 @@ def weekly_reach(ranked: DataFrame) -> DataFrame:
         .groupBy((day_date() + F.col("days_later")).cast("string").alias(DAY), "cutoff")
         .agg(
             F.sum(F.when(reached, F.col("n_rows")).otherwise(0)).alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg(F.when(reached, F.col("users")))).alias("approx_users"),
+            F.hll_sketch_estimate(reached_users).alias("approx_users"),
             F.expr("min(days_later) = 0 AS was_scored"),
         )
         .where("was_scored")

@@ -12,25 +12,23 @@ from revisit.operators.cleaning import clean
 from revisit.operators.cohorts import in_training_window, on_valid_days, training_rows
 from revisit.operators.lookup import Lookup
 from revisit.operators.ranking import apply_cuts, tenths, values_at
-from revisit.operators.slices import Grid
 from revisit.operators.unpivot import cells, column_name
 from revisit.sources import scratch
 
 # An empty bin counts as this share, which keeps the logarithm finite.
 MIN_SHARE = 0.0001
 
-_INPUT_GRID = Grid(0.0, 1024.0, 1024)
-
 
 def input_stability(features: DataFrame, run_date: date) -> DataFrame:
     """Per valid day and input, the population stability index over the training rows' deciles."""
     training = cells(training_rows(features, run_date), INPUTS)
     baseline = scratch.stage(training.groupBy("index", "value").agg(F.count("*").alias(COPIES)))
-    cuts = values_at(baseline, ["index"], "value", COPIES, tenths(9), _INPUT_GRID)
+    cuts = values_at(baseline, ["index"], "value", COPIES, tenths(9))
     days = clean(on_valid_days(features)).withColumn("day", day_date())
     daily = cells(days, INPUTS, "day").withColumn(COPIES, F.lit(1))
 
-    share, expected = (F.greatest(column, F.lit(MIN_SHARE)) for column in ("day_share", "baseline_share"))
+    share = F.greatest("day_share", F.lit(MIN_SHARE))
+    expected = F.greatest("baseline_share", F.lit(MIN_SHARE))
     return (
         _banded_days(daily, baseline, Lookup.of(cuts, ["index"]), "value")
         .groupBy("day", "index")
@@ -46,16 +44,18 @@ def input_stability(features: DataFrame, run_date: date) -> DataFrame:
 
 def score_bands(scores: DataFrame, run_date: date) -> DataFrame:
     """Each day's scores in ten bands that are frozen on the training window's scores."""
-    scores = scratch.stage(scores.select(DAY, PROBABILITY, COPIES)).withColumn("everyone", F.lit(True))
+    scores = scratch.stage(scores.select(DAY, PROBABILITY, COPIES, F.lit(True).alias("everyone")))
     baseline = in_training_window(scores, run_date)
-    cuts = Lookup.of(values_at(baseline, ["everyone"], PROBABILITY, COPIES, tenths(10)), ["everyone"])
-    return _banded_days(scores.withColumnRenamed(DAY, "day"), baseline, cuts, PROBABILITY).selectExpr(
-        f"day AS {DAY}", "band", "cuts[band] AS upper_split", "n_rows", "day_share", "baseline_share"
+    cuts = values_at(baseline, ["everyone"], PROBABILITY, COPIES, tenths(10))
+    daily = scores.withColumnRenamed(DAY, "day")
+    bands = _banded_days(daily, baseline, Lookup.of(cuts, ["everyone"]), PROBABILITY)
+    return bands.withColumn("upper_split", F.expr("cuts[band]")).select(
+        F.col("day").alias(DAY), "band", "upper_split", "n_rows", "day_share", "baseline_share"
     )
 
 
 def _banded_days(daily: DataFrame, baseline: DataFrame, cuts: Lookup, value: str) -> DataFrame:
-    """Ten rows per ``day`` and key of ``cuts``: each band's rows and its share here and in the baseline."""
+    """Ten rows per ``day`` and key of ``cuts``: a band's rows, its share and the baseline's."""
     keys = cuts.keys
 
     def band_sizes(rows: DataFrame, *more_keys: str) -> DataFrame:
@@ -73,5 +73,6 @@ def _banded_days(daily: DataFrame, baseline: DataFrame, cuts: Lookup, value: str
     return (
         expected.attach(band_sizes(daily, "day"), skewed=False)
         .selectExpr("*", "posexplode(sizes) AS (band, n_rows)")
-        .selectExpr("*", "n_rows / size AS day_share", "expected[band] / expected_size AS baseline_share")
+        .withColumn("day_share", F.expr("n_rows / size"))
+        .withColumn("baseline_share", F.expr("expected[band] / expected_size"))
     )

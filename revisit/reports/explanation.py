@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from revisit.columns import DAY, INPUTS, USER
 from revisit.functions import sql
-from revisit.models.linear import MARGIN, LinearModel
+from revisit.models.linear import LinearModel
 from revisit.operators.lookup import Lookup
-from revisit.operators.scoring import latest_per_user_day, scorable_rows
+from revisit.operators.scoring import latest_margins
 
 REASONS = 3
 
@@ -18,18 +18,19 @@ def top_contributions(
     features: DataFrame, audience: Lookup, model: LinearModel, reasons: int = REASONS
 ) -> DataFrame:
     """Per eligible user and day, the inputs that add most to, or take most from, the margin."""
-    used = [(coef, r) for coef, r in zip(model.coefs, model.bounds) if coef] or [(0, model.bounds[0])]
+    weighted = list(zip(model.coefs, model.bounds))
+    used = [(coef, r) for coef, r in weighted if coef] or weighted[:1]
     names = [r.name for _, r in used]
-    rows = model.with_margin(scorable_rows(features))
-    latest = latest_per_user_day(audience.attach(rows), MARGIN, *names)
     parts = sql.array(f"{sql.number(coef)} * {r.scaled_sql()}" for coef, r in used)
-    explained = _with_strongest(
-        latest.selectExpr(USER, DAY, f"{sql.doubles(names)} AS inputs", f"{parts} AS parts"),
-        len(used),
-        reasons,
+    rows = latest_margins(features, audience, model, carry=names).selectExpr(
+        USER,
+        DAY,
+        f"{sql.doubles(names)} AS inputs",
+        f"{parts} AS parts",
+        f"transform({parts}, part -> abs(part)) AS sizes",
     )
     return (
-        explained.selectExpr("*", "posexplode(strongest) AS (place, at)")
+        _greatest_sizes(rows, min(reasons, len(used)))
         .select(
             USER,
             DAY,
@@ -42,24 +43,22 @@ def top_contributions(
     )
 
 
-def _with_strongest(rows: DataFrame, size: int, count: int) -> DataFrame:
-    """Add ``strongest``: where the ``count`` greatest magnitudes stand in ``parts``, from 1.
+def _greatest_sizes(rows: DataFrame, count: int) -> DataFrame:
+    """A row for each of the ``count`` greatest ``sizes``: its ``place`` and where it is ``at``.
 
-    Sorting bare numbers and finding them again is several times faster than sorting pairs of
-    number and index. A tie is looked for behind the place at which its equal was found.
+    The first greatest is taken and struck out in turn, which settles ties by input order and is
+    much cheaper than sorting every row's inputs.
     """
-    magnitudes = sql.array(f"-abs(parts[{index}])" for index in range(size))
-    rows = rows.selectExpr("*", f"{magnitudes} AS sizes").selectExpr("*", "sort_array(sizes) AS top")
-    places = [f"at_{rank}" for rank in range(min(count, size))]
-    for rank, place in enumerate(places):
-        skipped = f"if(top[{rank}] = top[{rank - 1}], at_{rank - 1}, 0)" if rank else "0"
-        found = f"array_position(slice(sizes, {skipped} + 1, {size}), top[{rank}])"
-        rows = rows.selectExpr("*", f"int({skipped} + {found}) AS {place}")
-    return rows.selectExpr("*", f"{sql.array(places)} AS strongest")
+    found = [f"at_{place}" for place in range(count)]
+    for at in found:
+        before, after = f"slice(sizes, 1, {at} - 1)", f"slice(sizes, {at} + 1, size(sizes))"
+        rows = rows.withColumn(at, F.expr("int(array_position(sizes, array_max(sizes)))"))
+        rows = rows.withColumn("sizes", F.expr(f"concat({before}, array(-1D), {after})"))
+    return rows.selectExpr("*", f"posexplode({sql.array(found)}) AS (place, at)")
 
 
 def ranked_coefficients(coefficients: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
-    """The coefficient table, ranked by size within each retrain and compared with the one before."""
+    """The coefficients, ranked by size within each retrain and compared with the one before."""
     input_order = F.array_position(F.lit(list(inputs)), F.col("feats"))
     by_size = Window.partitionBy("retrain_date").orderBy(F.desc("abs_coef"), input_order)
     coef = F.col("coef")

@@ -1,4 +1,4 @@
-"""How the model's inputs are distributed. ``cleaned`` is a result of ``operators.cleaning.clean``."""
+"""How the model's inputs are distributed. ``cleaned`` comes from ``operators.cleaning.clean``."""
 
 import math
 from collections.abc import Sequence
@@ -19,9 +19,20 @@ from revisit.sources.local import local_frame
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
-FUNNEL_STEPS = ("page_views_7d", "deal_views_7d", "bb_clicks_7d", "cart_chkout_7d", "search_page_views")
+FUNNEL_STEPS = (
+    "page_views_7d",
+    "deal_views_7d",
+    "bb_clicks_7d",
+    "cart_chkout_7d",
+    "search_page_views",
+)
 
-_CORRELATIONS = {"column_a": "string", "column_b": "string", "n_rows": "bigint", "correlation": "double"}
+_CORRELATIONS = {
+    "column_a": "string",
+    "column_b": "string",
+    "n_rows": "bigint",
+    "correlation": "double",
+}
 
 
 def funnel_by_segment(cleaned: DataFrame) -> DataFrame:
@@ -37,7 +48,7 @@ def out_of_bounds(cleaned: DataFrame, bounds: Bounds) -> DataFrame:
     high = f"{sql.array(sql.number(r.high) for r in bounds)}[index]"
 
     def scaled(value: str) -> str:
-        return f"coalesce(try_divide({value} - {low}, {high} - {low}), {sql.number(CONSTANT_SCALED)})"
+        return f"coalesce(try_divide({value} - {low}, {high} - {low}), {CONSTANT_SCALED}D)"
 
     return (
         cells(cleaned.withColumn("day", day_date()), names, "day")

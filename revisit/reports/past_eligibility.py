@@ -27,7 +27,7 @@ _Spelling = Callable[[Column, Column], Column]
 
 
 def eligibility_by_day(features: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Per user and valid day with features: subscribed, rested and eligible then, and eligible now."""
+    """Per user and valid day with features: subscribed, rested and eligible then; eligible now."""
     months = sorted({day[:7] for day in rows_per_day(features)})
     seen = (
         on_valid_days(features.where(F.col(USER).isNotNull()))
@@ -87,7 +87,7 @@ def _user_months(dimensions: Dimensions, months: Sequence[str]) -> DataFrame:
 
 
 def _covered_days(periods: DataFrame, months: Sequence[str], spell: _Spelling) -> DataFrame:
-    """A period's days in each of ``months``. Its ends are compared as written, being often no dates."""
+    """A period's days in each of ``months``. Its ends, often no dates, are compared as written."""
     first, last, month = F.col("first"), F.col("last"), F.col("month")
 
     def overlaps(candidate: Column) -> Column:
@@ -102,9 +102,10 @@ def _covered_days(periods: DataFrame, months: Sequence[str], spell: _Spelling) -
         lambda days, day: days + F.when(covers(day), _bit(day)).otherwise(0),
     )
     days = F.when(covers(F.lit(1)) & covers(F.lit(_LAST_DAY)), _WHOLE_MONTH).otherwise(day_by_day)
+    every_month = F.lit(list(months)).cast("array<string>")
     return (
         periods.where("user_key IS NOT NULL")
-        .withColumn("month", F.explode(F.filter(F.lit(list(months)).cast("array<string>"), overlaps)))
+        .withColumn("month", F.explode(F.filter(every_month, overlaps)))
         .select(F.col("user_key").alias(PERSON), "month", "rest", days.alias("days"))
     )
 

@@ -1,4 +1,4 @@
-"""How well saved models predict. ``labelled`` is a result of ``operators.cohorts.labelled_rows``."""
+"""How well saved models predict. ``labelled`` comes from ``operators.cohorts.labelled_rows``."""
 
 from collections.abc import Callable, Sequence
 
@@ -55,11 +55,12 @@ def threshold_curve(labelled: DataFrame, model: LinearModel) -> DataFrame:
     """
     nearest = f"int(rint({PROBABILITY} * 1000))"
     exceeded = f"{nearest} - int({PROBABILITY} <= {nearest} / 1000D) AS threshold_permille"
-    rows = with_probability(labelled, model).selectExpr(exceeded, f"{LABEL} AS pos", f"1 - {LABEL} AS neg")
-    every_threshold = labelled.sparkSession.range(1, 1000, numPartitions=1).selectExpr("int(id)", "0", "0")
+    rows = with_probability(labelled, model)
+    rows = rows.selectExpr(exceeded, f"{LABEL} AS pos", f"1 - {LABEL} AS neg")
+    thresholds = labelled.sparkSession.range(1, 1000, numPartitions=1)
     downward = "OVER (ORDER BY threshold_permille DESC)"
     return (
-        rows.union(every_threshold)
+        rows.union(thresholds.selectExpr("int(id)", "0", "0"))
         .groupBy("threshold_permille")
         .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
         .selectExpr("*", f"sum(pos) {downward} AS hits", f"sum(neg) {downward} AS misses")
@@ -137,19 +138,23 @@ def stored_model_check(cleaned: DataFrame, store: ModelStore) -> DataFrame:
     )
 
 
-def swap_matrix(features: DataFrame, audience: Lookup, old: LinearModel, new: LinearModel) -> DataFrame:
+def swap_matrix(
+    features: DataFrame, audience: Lookup, old: LinearModel, new: LinearModel
+) -> DataFrame:
     """How the scored rows' deciles and predictions change if ``new`` replaces ``old``.
 
     Both probabilities stay on one row and each model's cuts are applied to it, so rows, which
     have no key, never need to be matched.
     """
-    margins = new.with_margin(old.with_margin(scorable_rows(features), "old"), "new").select(USER, DAY, "old", "new")
-    both = margins.withColumns({model: sigmoid(model) for model in ("old", "new")})
-    both = scratch.stage(audience.attach(both).drop(USER))
+    rows = scorable_rows(features)
+    margins = new.with_margin(old.with_margin(rows, "old"), "new")
+    both = margins.select(USER, DAY, sigmoid("old").alias("old"), sigmoid("new").alias("new"))
+    both = scratch.stage(audience.attach(both, keys_from=rows).drop(USER))
     stacked = both.selectExpr("*", f"stack(2, 'old', old, 'new', new) AS (model, {PROBABILITY})")
     cuts = decile_cuts(stacked, [DAY, "model"])
     for model in ("old", "new"):
-        both = apply_cuts(both.withColumn("model", F.lit(model)), cuts, model, f"{model}_decile").drop("cuts")
+        both = both.withColumn("model", F.lit(model))
+        both = apply_cuts(both, cuts, value=model, into=f"{model}_decile").drop("cuts")
     return both.groupBy("old_decile", "new_decile").agg(
         n_rows(),
         total(f"int((old > {THRESHOLD}D) != (new > {THRESHOLD}D))").alias("n_prediction_changed"),

@@ -15,7 +15,7 @@ _DEFAULTS = {
     # A join key with more rows than this is spread over several tasks.
     HOT_KEY_ROWS: 1_000_000,
     # A range of values with up to this many rows is always sorted in one piece.
-    SLICE_ROWS: 50_000,
+    SLICE_ROWS: 250_000,
 }
 
 

@@ -35,7 +35,7 @@ class ModelStore:
         return {name: model for name in self._root.names() if (model := self._load(name))}
 
     def history(self) -> list[LinearModel]:
-        """The live model and its predecessors, oldest first. Withdrawn models are not among them."""
+        """The live model and its predecessors, oldest first, without the withdrawn ones."""
         models = [self.live()]
         while predecessor := self._load(_archive_name(models[-1].retrain_date)):
             models.append(predecessor)

@@ -13,7 +13,7 @@ from revisit.sources.versions import SnapshotTable
 
 @dataclass(frozen=True)
 class Outputs:
-    """Each output lies in ``folder`` under its own name unless ``locations`` places it elsewhere."""
+    """Each output lies in ``folder`` under its name unless ``locations`` places it elsewhere."""
 
     spark: SparkSession
     folder: str

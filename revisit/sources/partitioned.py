@@ -19,17 +19,17 @@ _METADATA_THREADS = 8
 
 def partition_writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     """A writer that replaces only the partitions occurring in ``rows``, once all are computed."""
-    return (
-        _sized_for_files(rows, *partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-    )
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.partitionBy(*partitions)
 
 
-def _sized_for_files(rows: DataFrame, *partitions: str) -> DataFrame:
-    """Adaptive execution gathers a small partition into one file and splits a large one."""
-    return rows.hint("rebalance", *partitions)
+def gathered(rows: DataFrame, partition: str, values: Collection[str]) -> DataFrame:
+    """Keep every task from writing a small file into every partition.
+
+    Adaptive execution gathers a small partition into one task and splits a large one. The rows of
+    a single partition are written from where they are, without a shuffle.
+    """
+    return rows.hint("rebalance", partition) if len(values) > 1 else rows
 
 
 @dataclass(frozen=True)
@@ -60,8 +60,9 @@ class FolderTable:
 
         A partition that gets no rows is emptied. Spark alone would keep its old rows.
         """
-        earlier = {value: self._folder(value).data_names() for value in self._stored() & set(values)}
-        rows = conformed(rows, self.schema)
+        replaced = self._stored() & set(values)
+        earlier = {value: self._folder(value).data_names() for value in replaced}
+        rows = gathered(conformed(rows, self.schema), self.partition, values)
         partition_writer(rows, self.partition).save(self.path, self.format)
         for value, files in earlier.items():
             if files and (self._folder(value) / files[0]).exists():
@@ -121,7 +122,7 @@ class CatalogTable:
             "hive.exec.dynamic.partition.mode": "nonstrict",
         }
         with settings.overridden(rows.sparkSession, only_these_partitions):
-            in_table_order = _sized_for_files(rows.select(stored.columns), self.partition)
+            in_table_order = gathered(rows.select(stored.columns), self.partition, values)
             in_table_order.write.insertInto(self.name, overwrite=True)
         for value in emptied:
             self.spark.sql(

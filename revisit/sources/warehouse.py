@@ -5,21 +5,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revisit.columns import DAY
+from revisit.columns import DAY, OLD_SPELLINGS
 from revisit.models.linear import LinearModel, ModelError
 from revisit.sources import schemas
 from revisit.sources.files import SharedPath
 from revisit.sources.locations import catalog_name, file_format
 
-# Spellings with a leading digit, found in older feature tables, and the names used here.
-_OLD_SPELLINGS = {
-    "9block_segment": "nine_block_segment",
-    "30d_visits_app": "visits_app_30d",
-    "30d_visits_web": "visits_web_30d",
-    "30d_visits_touch": "visits_touch_30d",
-    "365d_customer_savings": "customer_savings_365d",
-}
-
 TABLES = {
     "user_features": schemas.FEATURES,
     "dim_user": schemas.USERS,
@@ -55,8 +46,8 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         rows = _open(self.spark, self.location(table))
-        if not _OLD_SPELLINGS.keys().isdisjoint(rows.columns):
-            rows = rows.withColumnsRenamed(_OLD_SPELLINGS)
+        if not OLD_SPELLINGS.keys().isdisjoint(rows.columns):
+            rows = rows.withColumnsRenamed(OLD_SPELLINGS)
         return schemas.checked(rows, TABLES[table], table)
 
     def features(self) -> DataFrame:
@@ -71,7 +62,8 @@ class Warehouse:
 
     def saved_models(self) -> list[LinearModel]:
         """The models of earlier retrains, oldest first. There is one short row per retrain."""
-        models = (LinearModel.from_record(row.asDict()) for row in self.read("saved_models").collect())
+        rows = self.read("saved_models").collect()
+        models = (LinearModel.from_record(row.asDict()) for row in rows)
         return sorted(models, key=lambda model: model.retrain_date)
 
     def live_model(self) -> LinearModel:

@@ -16,14 +16,15 @@ _STATE_PARTITIONS = 4
 
 
 def hourly_arrivals(features: DataFrame) -> DataFrame:
-    """Per day and hour of arrival: all rows, and those that are mailed, blank or too late to be scored."""
+    """Per day and hour of arrival: all rows, and those that are mailed, blank or late."""
     valid = F.col("valid")
+    day = F.when(valid, F.col(DAY)).otherwise("invalid")
     is_blank = F.expr(" AND ".join(f"{measure} IS NULL" for measure in MEASURES))
     # Built from its parts, as ``date_trunc`` would take a detour through the session's time zone.
     hour = F.expr("CAST(date(loaded_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(loaded_at))")
     return (
         features.withColumn("valid", is_valid_day())
-        .groupBy(F.when(valid, F.col(DAY)).otherwise("invalid").alias(DAY), hour.alias("arrival_hour"))
+        .groupBy(day.alias(DAY), hour.alias("arrival_hour"))
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(was_mailed()).alias("n_mailed"),
@@ -40,5 +41,6 @@ def count_arrivals(feed: Feed) -> StreamingQuery:
     def write(counts: DataFrame, _: int) -> None:
         table.replace(counts)
 
-    with settings.overridden(feed.warehouse.spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+    small_state = {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}
+    with settings.overridden(feed.warehouse.spark, small_state):
         return feed.start("count_arrivals", hourly_arrivals(feed.rows()), write, mode="complete")

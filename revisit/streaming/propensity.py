@@ -28,13 +28,14 @@ def follow_users(feed: Feed) -> StreamingQuery:
         cleaned = clean(on_valid_days(batch.where(F.col(USER).isNotNull())), carry=["loaded_at"])
         arrived = schemas.conformed(with_probability(cleaned, model), schemas.RECENT_DAYS)
         days = latest_per_user_day(table.read().union(arrived), PROBABILITY)
-        table.replace(days.withColumn("age", F.row_number().over(_newest_first())).where("age <= 2"))
+        aged = days.withColumn("age", F.row_number().over(_newest_first()))
+        table.replace(aged.where("age <= 2"))
 
     return feed.start("follow_users", feed.rows(), write)
 
 
 def cooling_off(recent_days: DataFrame) -> DataFrame:
-    """Per user, the newest and the previous probability, and whether it has just fallen to unlikely."""
+    """Per user, the two newest probabilities, and whether a visit has just become unlikely."""
     window = _newest_first()
     was_likely = F.col("previous_probability") > THRESHOLD
     return (

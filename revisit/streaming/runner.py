@@ -27,7 +27,7 @@ class Feed:
     files_per_batch: int | None = None
 
     def rows(self) -> DataFrame:
-        """The stream, in the declared schema. Files that are already there are checked against it."""
+        """The stream, in the declared schema, against which the files present are checked."""
         spark, path = self.warehouse.spark, self.warehouse.location("user_features")
         source = SharedPath(spark, path)
         if source.data_names():

@@ -10,14 +10,14 @@ from revisit.operators.cohorts import rows_per_day
 from revisit.operators.ranking import apply_cuts, decile_cuts
 from revisit.operators.scoring import published_rows, score
 from revisit.sources import schemas, scratch
-from revisit.sources.partitioned import FolderTable, partition_writer
+from revisit.sources.partitioned import FolderTable, gathered, partition_writer
 from revisit.streaming.runner import Feed
 
 BATCH = "batch"
 
 
 def append_scores(feed: Feed) -> StreamingQuery:
-    """Add each batch to the table ``stream_scores`` as its own partition, which a replay replaces."""
+    """Add each batch to the table ``stream_scores`` as a partition, which a replay replaces."""
     model, audience = feed.outputs.models.live(), eligibility.audience(feed.warehouse.dimensions())
 
     def write(batch: DataFrame, number: int) -> None:
@@ -40,7 +40,8 @@ def publish_deciles(feed: Feed) -> StreamingQuery:
     def write(batch: DataFrame, number: int) -> None:
         arrived = scratch.stage(score(batch, audience, model))
         if days := list(rows_per_day(arrived)):
-            partition_writer(arrived.withColumn(BATCH, F.lit(number)), DAY, BATCH).parquet(path)
+            filed = gathered(arrived, DAY, days).withColumn(BATCH, F.lit(number))
+            partition_writer(filed, DAY, BATCH).parquet(path)
             whole_days = unranked.read(days)
             ranked = apply_cuts(whole_days, decile_cuts(whole_days))
             feed.outputs.scores.overwrite(published_rows(ranked), days)

@@ -1,5 +1,7 @@
 """Compare results with what DuckDB computes from the same files."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -40,12 +42,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert found.equals(wanted), name
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
-    """Exact columns decide the order first; doubles are coarsened so that their last bits cannot."""
+    """Exact columns decide the order first; doubles are coarsened, so their last bits cannot."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     keys = {
