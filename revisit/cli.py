@@ -94,7 +94,8 @@ def _merge_scores(_: Warehouse, outputs: Outputs, options: Namespace) -> dict:
 
 def _backfill(warehouse: Warehouse, outputs: Outputs, options: Namespace) -> dict:
     """Score the days that the score table lacks, with the live model."""
-    return {"days": backfill.backfill(warehouse, outputs, options.first_day, options.last_day)}
+    span = options.first_day, options.last_day
+    return {"days": backfill.backfill(warehouse, outputs, *span, redo=options.redo)}
 
 
 def _rebuild_history(warehouse: Warehouse, outputs: Outputs, options: Namespace) -> dict:
@@ -184,10 +185,11 @@ def _parser() -> ArgumentParser:
     job = add_job("merge-scores", _merge_scores)
     _add_day(job, "--day", action="append", default=[], help="the due day by default")
 
-    for job in add_job("backfill", _backfill), add_job("rebuild-history", _rebuild_history):
-        _add_day(job, "--first-day", default=date.min)
-        _add_day(job, "--last-day", default=date.max)
+    job = add_job("backfill", _backfill)
+    _add_span(job)
+    job.add_argument("--redo", action="store_true", help="also replace the finished days")
 
+    _add_span(add_job("rebuild-history", _rebuild_history))
     _add_day(add_job("repair-late-rows", _repair_late_rows), "--first-day", default=date.min)
     _add_day(add_job("roll-back", _roll_back), "retrain_date", help="of the model to withdraw")
 
@@ -212,6 +214,11 @@ def _add_day(parser: ArgumentParser, name: str, **details) -> None:
     parser.add_argument(name, metavar="YYYY-MM-DD", type=date.fromisoformat, **details)
 
 
+def _add_span(parser: ArgumentParser) -> None:
+    _add_day(parser, "--first-day", default=date.min)
+    _add_day(parser, "--last-day", default=date.max)
+
+
 def _location(text: str) -> tuple[str, str]:
     name, _, where = text.partition("=")
     if not name or not where:

@@ -30,14 +30,16 @@ def backfill(
     first_day: date = date.min,
     last_day: date = date.max,
     batch_rows: int = BATCH_ROWS,
+    redo: bool = False,
 ) -> list[str]:
     """Score, with the live model, the days that the score table lacks or holds half-written.
 
-    Returns those days. Finished days are neither read nor rewritten.
+    Returns those days. Finished days are neither read nor rewritten, unless ``redo`` asks for it.
     """
     with scratch.scope(warehouse.spark):
         scorer = Scorer.load(warehouse, outputs)
-        pending = _pending_days(scorer.features, outputs.scores, first_day, last_day)
+        done = set() if redo else outputs.scores.finished()
+        pending = _pending_days(scorer.features, done, first_day, last_day)
         for days in batches(pending, batch_rows):
             scorer.publish(days, outputs.scores)
     return list(pending)
@@ -55,7 +57,7 @@ def rebuild_history(
     with scratch.scope(warehouse.spark):
         with step("read the warehouse tables"):
             features, audience = warehouse.features(), eligibility.audience(warehouse.dimensions())
-        pending = _pending_days(features, outputs.score_history, first_day, last_day)
+        pending = _pending_days(features, outputs.score_history.finished(), first_day, last_day)
         for days in batches(pending, batch_rows):
             publish_history(features, audience, models, days, outputs.score_history)
     return list(pending)
@@ -90,9 +92,9 @@ def batches(rows_by_day: Mapping[str, int], batch_rows: int) -> Iterator[list[st
 
 
 def _pending_days(
-    features: DataFrame, table: PartitionedTable, first_day: date, last_day: date
+    features: DataFrame, done: set[str], first_day: date, last_day: date
 ) -> dict[str, int]:
     with step("find the days to score"):
         day = F.col(DAY)
         in_range = day.between(first_day.isoformat(), last_day.isoformat())
-        return rows_per_day(features.where(in_range & ~day.isin(table.finished())))
+        return rows_per_day(features.where(in_range & ~day.isin(done)))

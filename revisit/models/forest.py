@@ -1,16 +1,16 @@
 """The random forest, kept as a yardstick for the logistic regression."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from revisit.columns import LABEL, PROBABILITY
 from revisit.functions.fence import with_fenced_column
+from revisit.functions.hashing import row_hash
 from revisit.models.scaling import Bounds, scaled_vector
 from revisit.models.training import TrainingSet
 from revisit.operators.sampling import SEED
@@ -18,9 +18,12 @@ from revisit.operators.sampling import SEED
 TREES = 100
 DEPTH = 9
 
-# Every row carries one bootstrap count per tree while the forest grows, which makes it about
-# 600 bytes in memory.
-_ROWS_PER_TASK = 500_000
+# While the forest grows, a row carries a bootstrap count and a node id per tree: about 2 kB.
+_ROWS_PER_TASK = 250_000
+
+# Rows that are alike in these take the same branches, so next to each other they hit the
+# processor's cache.
+_ACTIVITY = ("page_views", "unique_deal_views", "page_views_7d")
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,8 @@ class Forest:
 
     def with_probability(self, cleaned: DataFrame, into: str = PROBABILITY) -> DataFrame:
         """Add the forest's probability of a visit."""
-        votes = self.trees.transform(cleaned.withColumn("features", scaled_vector(self.bounds)))
+        rows = _dealt_out(cleaned, cleaned.count())
+        votes = self.trees.transform(rows.withColumn("features", scaled_vector(self.bounds)))
         scored = with_fenced_column(votes, into, vector_to_array("votes")[1])
         return scored.drop("features", "votes")
 
@@ -54,18 +58,26 @@ def fit_forest(
     training: TrainingSet, trees: int = TREES, depth: int = DEPTH, seed: int = SEED
 ) -> Forest:
     """Raises ``MissingLabelError`` unless the rows hold both labels."""
-    cores = training.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(training.n_rows / _ROWS_PER_TASK))
+    training.require_both_labels()
+    rows = training.rows.selectExpr(LABEL, *(r.name for r in training.bounds))
     # Bootstrap counts follow the order of the rows. Sorting fixes that order, so a partition
     # that is lost with its executor is rebuilt with the counts that the trees began with.
-    vectors = training.vectors().repartition(tasks)
-    vectors = vectors.sortWithinPartitions(F.xxhash64("features", LABEL))
+    order = (*_ACTIVITY, row_hash(rows.schema.fields, seed))
+    ordered = _dealt_out(rows, training.n_rows).sortWithinPartitions(*order)
     estimator = RandomForestClassifier(
         labelCol=LABEL,
         numTrees=trees,
         maxDepth=depth,
         seed=seed,
+        cacheNodeIds=True,
+        checkpointInterval=-1,
         probabilityCol="votes",
     )
-    fitted = estimator.fit(vectors).setRawPredictionCol("").setPredictionCol("")
-    return Forest(fitted, training.bounds)
+    fitted = estimator.fit(replace(training, rows=ordered).vectors())
+    return Forest(fitted.setRawPredictionCol("").setPredictionCol(""), training.bounds)
+
+
+def _dealt_out(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Even tasks for every core. Walking the trees costs far more than this shuffle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(n_rows / _ROWS_PER_TASK)))

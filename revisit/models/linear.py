@@ -88,7 +88,7 @@ class LinearModel:
         """The margin with every input at the low end of ``origin``, and its slope per raw unit."""
         base, slopes = self.intercept, []
         for coef, own, start in zip(self.coefs, self.bounds, origin):
-            slope = 0.0 if own.is_constant else coef / (own.high - own.low)
+            slope = 0.0 if own.is_constant else coef / own.width
             base += coef * CONSTANT_SCALED if own.is_constant else slope * (start.low - own.low)
             slopes.append(slope)
         return base, slopes

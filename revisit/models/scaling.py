@@ -20,6 +20,10 @@ class Range:
     low: float
     high: float
 
+    @property
+    def width(self) -> float:
+        return self.high - self.low
+
     @property
     def is_constant(self) -> bool:
         return self.low == self.high
@@ -28,7 +32,7 @@ class Range:
         """Maps the range to [0, 1]. Values outside it are not clipped."""
         if self.is_constant:
             return sql.number(CONSTANT_SCALED)
-        return f"({self.shifted_sql()} / {sql.number(self.high - self.low)})"
+        return f"({self.shifted_sql()} / {sql.number(self.width)})"
 
     def shifted_sql(self) -> str:
         """The input's distance from its least value."""
@@ -45,5 +49,13 @@ def scale(cleaned: DataFrame, bounds: Bounds, *keep: str) -> DataFrame:
 
 
 def scaled_vector(bounds: Bounds) -> Column:
-    """The scaled inputs as one ML vector, built in a single step."""
-    return array_to_vector(F.expr(sql.array(r.scaled_sql() for r in bounds)))
+    """The scaled inputs as one ML vector, built in a single step.
+
+    It multiplies because the checks around 41 divisions make the generated method too long for
+    the JVM to compile.
+    """
+    elements = (
+        r.scaled_sql() if r.is_constant else f"{r.shifted_sql()} * {sql.number(1 / r.width)}"
+        for r in bounds
+    )
+    return array_to_vector(F.expr(sql.array(elements)))

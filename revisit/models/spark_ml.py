@@ -8,7 +8,7 @@ from pyspark.ml.feature import MinMaxScaler, MinMaxScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from revisit.columns import INPUTS, OLD_SPELLINGS, PROBABILITY
+from revisit.columns import INPUTS, LABEL, OLD_SPELLINGS, PROBABILITY
 from revisit.functions.fence import with_fenced_column
 from revisit.models.linear import LinearModel, ModelError
 from revisit.models.logistic import Penalty, estimator
@@ -26,7 +26,7 @@ def fit_stages(training: TrainingSet, penalty: Penalty = Penalty()) -> PipelineM
         MinMaxScaler(inputCol="inputs", outputCol="features"),
         estimator(penalty),
     ]
-    return Pipeline(stages=stages).fit(training.rows)
+    return Pipeline(stages=stages).fit(training.rows.selectExpr(LABEL, *INPUTS))
 
 
 def with_probability(

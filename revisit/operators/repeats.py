@@ -4,24 +4,28 @@ from pyspark.sql import DataFrame
 
 from revisit.columns import COPIES
 
+COPY_NUMBER = "copy_number"
+
 _CHUNK = 4096
 
 
 def repeat_rows(rows: DataFrame) -> DataFrame:
-    """Each row ``copies`` times, without that column.
+    """Each row ``copies`` times, without that column."""
+    return numbered_copies(rows).drop(COPY_NUMBER)
+
+
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """Each row ``copies`` times, with ``copy_number``, from 0, in place of that column.
 
     A row with very many copies is first cut into chunks that are dealt out among the tasks, so
     that no task has to build or write them all. Other rows are not shuffled.
     """
-    few = rows.where(f"{COPIES} <= {_CHUNK}").selectExpr("*", "0L AS _done")
+    few = rows.where(f"{COPIES} <= {_CHUNK}").selectExpr("*", "0L AS _first")
     many = (
         rows.where(f"{COPIES} > {_CHUNK}")
-        .selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {_CHUNK})) AS _done")
+        .selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {_CHUNK})) AS _first")
         .repartition(rows.sparkSession.sparkContext.defaultParallelism)
     )
-    in_chunk = f"int(least({COPIES} - _done, {_CHUNK}))"
-    return (
-        few.unionByName(many)
-        .selectExpr("*", f"explode(array_repeat(0, {in_chunk})) AS _one")
-        .drop(COPIES, "_done", "_one")
-    )
+    chunk = f"sequence(_first, least(_first + {_CHUNK}, {COPIES}) - 1, 1)"
+    numbered = few.unionByName(many).selectExpr("*", f"explode({chunk}) AS {COPY_NUMBER}")
+    return numbered.drop(COPIES, "_first")

@@ -10,9 +10,11 @@ from enum import IntEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revisit.columns import COPIES
 from revisit.functions.fence import with_fenced_column
 from revisit.functions.hashing import row_hash, unit_interval
 from revisit.operators.lookup import Lookup
+from revisit.operators.repeats import numbered_copies
 from revisit.sources import scratch
 
 SEED = 2019
@@ -22,7 +24,7 @@ TRAIN_SHARE = 0.7
 TRAIN = "train"
 HOLDOUT = "holdout"
 
-_SHUFFLE_PILES = 65_536
+_SHUFFLE_PILES = 4096
 
 
 class _Purpose(IntEnum):
@@ -64,9 +66,11 @@ def with_shuffle_position(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Put ``shuffle_position`` first, numbering the rows from 1 in a random order.
 
     Rows are dealt into piles that are numbered separately; only the sizes of the piles, a fixed
-    number of rows, are added up in one place.
+    number of rows, are added up in one place. Equal rows are told apart first, or they would all
+    fall on one pile.
     """
-    drawn = _with_draw(rows, seed, _Purpose.SHUFFLE)
+    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias(COPIES))
+    drawn = _with_draw(numbered_copies(distinct), seed, _Purpose.SHUFFLE)
     dealt = scratch.stage(drawn.selectExpr("*", f"int(_draw * {_SHUFFLE_PILES}) AS _pile"))
     earlier = dealt.groupBy("_pile").count()
     earlier = earlier.selectExpr("_pile", "sum(count) OVER (ORDER BY _pile) - count AS _earlier")

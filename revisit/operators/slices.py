@@ -22,8 +22,9 @@ from revisit.operators.lookup import Lookup
 from revisit.sources import scratch
 
 # At most 4,097 slices for all numbers: 0.001 wide around 0 and wider towards the tails, which
-# suits probabilities, margins and heavy-tailed amounts alike.
-_FIRST_SLICE = "floor(signum(value) * (1 - 1 / sqrt(1 + abs(value))) * 2048)"
+# suits probabilities, margins and heavy-tailed amounts alike. Were it nullable, a join on it
+# would compute the value over again in a filter for nulls.
+_FIRST_SLICE = "coalesce(floor(signum(value) * (1 - 1 / sqrt(1 + abs(value))) * 2048), 0)"
 
 # A group of n rows may have slices of up to max(limit, sqrt(limit * n / _SLICES_AT_LIMIT)) rows,
 # so the size of a slice and the number of slices both grow only with the root of n.

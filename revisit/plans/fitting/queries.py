@@ -168,7 +168,11 @@ def random_forest_holdout(
 
 
 def forest_vs_logistic(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Both kinds of model, fitted on the same 70% and measured on the same holdout."""
+    """Both kinds of model, fitted on the same 70% and measured on the same holdout.
+
+    A user's neighbouring days fall on both sides of the split, which flatters the forest, as it
+    can recognise users. ``gross_profit_model_choice`` compares the two on later days.
+    """
     train, holdout = sampling.subsets(train_holdout_split(spark, data_dir, run_date))
     training = TrainingSet.of(train)
     with unless_one_label():

@@ -43,8 +43,8 @@ def areas_by_model(
 def areas_by_day_and_segment(labelled: DataFrame, model: LinearModel) -> DataFrame:
     """Both areas within each day and within each segment."""
     slices = f"stack(2, 'ds', {DAY}, 'segment', {SEGMENT}) AS (slice_kind, slice_value)"
-    rows = model.with_margin(labelled).selectExpr(slices, LABEL, MARGIN)
-    return exact_areas(rows, ["slice_kind", "slice_value"])
+    margins = scratch.stage(model.with_margin(labelled).select(DAY, SEGMENT, LABEL, MARGIN))
+    return exact_areas(margins.selectExpr(slices, LABEL, MARGIN), ["slice_kind", "slice_value"])
 
 
 def threshold_curve(labelled: DataFrame, model: LinearModel) -> DataFrame:

@@ -5,10 +5,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revisit.columns import DAY, OLD_SPELLINGS
+from revisit import settings
+from revisit.columns import OLD_SPELLINGS
 from revisit.models.linear import LinearModel, ModelError
 from revisit.sources import schemas
-from revisit.sources.files import SharedPath
 from revisit.sources.locations import catalog_name, file_format
 
 TABLES = {
@@ -77,14 +77,7 @@ class Warehouse:
 def _open(spark: SparkSession, location: str) -> DataFrame:
     if name := catalog_name(location):
         return spark.table(name)
-    reader = spark.read.format(file_format(location))
-    rows = reader.load(location)
-    found = dict(rows.dtypes)
-    if found.get(DAY) == "date" and _has_day_folders(SharedPath(spark, location)):
-        # The type was guessed from folder names. Declaring it keeps filters on the bare column.
-        return reader.schema(schemas.ddl(found | {DAY: "string"})).load(location)
-    return rows
-
-
-def _has_day_folders(table: SharedPath) -> bool:
-    return any(name.startswith(f"{DAY}=") for name in table.names())
+    # Otherwise Spark takes ``ds`` for a date wherever it comes from the names of folders.
+    as_text = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+    with settings.overridden(spark, as_text):
+        return spark.read.load(location, file_format(location))

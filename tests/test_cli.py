@@ -27,6 +27,7 @@ def test_a_night_of_jobs(call, folders, outputs):
     assert report["n_rows"] == expected.num_rows
     assert_same_rows(outputs.scores.read(), expected)
     assert call("repair-late-rows", "--first-day", DUE_DAY)[1]["days"] == []
+    assert call("backfill", "--first-day", DUE_DAY, "--redo")[1]["days"] == [DUE_DAY]
     assert call("merge-scores")[1]["days"] == [DUE_DAY]
     assert outputs.current_scores.read().count() == len(expected["user_uuid"].unique())
 

@@ -57,9 +57,10 @@ def test_rows_that_differ_only_in_where_a_null_is_are_drawn_separately(spark):
 
 
 def test_shuffle_numbers_every_row_once_in_a_random_order(rows, any_limits):
-    with_repeats = rows.union(rows.where("id < 100"))
-    shuffled = sampling.with_shuffle_position(with_repeats).toArrow().to_pandas()
-    assert sorted(shuffled.shuffle_position) == list(range(1, ROWS + 101))
+    one_row_again = rows.where(f"id < {ROWS // 2}").selectExpr("0", "'hot'", "0")
+    shuffled = sampling.with_shuffle_position(rows.union(one_row_again)).toArrow().to_pandas()
+    assert sorted(shuffled.shuffle_position) == list(range(1, ROWS * 3 // 2 + 1))
+    assert_share((shuffled.query("shuffle_position <= 3000").id == 0).sum(), 3000, 1 / 3)
     assert abs(shuffled.shuffle_position.corr(shuffled.id)) < 4 / math.sqrt(ROWS)
 
 
