@@ -24,8 +24,8 @@ from revisit.operators.sampling import SAMPLE_RATE
 from revisit.plans.registry import QUERIES
 from revisit.sources import scratch
 from revisit.sources.locations import file_format
-from revisit.sources.outputs import Outputs
-from revisit.sources.warehouse import Warehouse
+from revisit.sources.outputs import OUTPUTS, Outputs
+from revisit.sources.warehouse import TABLES, Warehouse
 from revisit.streaming.arrivals import count_arrivals
 from revisit.streaming.propensity import follow_users
 from revisit.streaming.runner import Feed
@@ -50,7 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     started = time.monotonic()
     report = {"job": options.job, "status": "completed"}
     try:
-        report |= options.run(warehouse, outputs, options)
+        with step(f"run {options.job}"):
+            report |= options.run(warehouse, outputs, options)
     except StepFailed as failure:
         log.exception("%s failed", options.job)
         report |= {"status": "failed", "step": failure.step, "error": str(failure.__cause__)}
@@ -140,11 +141,13 @@ def _stream(warehouse: Warehouse, outputs: Outputs, options: Namespace) -> dict:
 
 def _query(warehouse: Warehouse, outputs: Outputs, options: Namespace) -> dict:
     """Run a named query on the warehouse folder and write its result to a new folder."""
+    if moved := sorted(TABLES.keys() & warehouse.locations):
+        raise ValueError(f"named queries read from --warehouse only, so {moved} cannot move")
     query = QUERIES[options.name]
     takes_date = "run_date" in inspect.signature(query).parameters
     dated = {"run_date": options.run_date} if takes_date else {}
-    path = options.to or f"{outputs.location('reports')}/{options.name}/{options.run_date}"
-    with step(f"run {options.name}"), scratch.scope(warehouse.spark):
+    path = options.to or f"{outputs.path('reports')}/{options.name}/{options.run_date}"
+    with scratch.scope(warehouse.spark):
         query(warehouse.spark, warehouse.folder, **dated).write.save(path, file_format(path))
     return {"path": path}
 
@@ -221,6 +224,7 @@ def _add_span(parser: ArgumentParser) -> None:
 
 def _location(text: str) -> tuple[str, str]:
     name, _, where = text.partition("=")
-    if not name or not where:
-        raise ArgumentTypeError(f"expected NAME=WHERE, not {text!r}")
+    known = (*TABLES, *OUTPUTS)
+    if name not in known or not where:
+        raise ArgumentTypeError(f"expected NAME=WHERE with NAME among {', '.join(known)}")
     return name, where

@@ -16,10 +16,11 @@ def sigmoid(margin: str) -> Column:
     return F.expr(f"1D / (1D + exp(-{sql.name(margin)}))")
 
 
-def softplus(margin: str) -> Column:
-    """``ln(1 + e^margin)`` in a form that stays finite for huge margins."""
+def log_loss(margin: str, label: str) -> Column:
+    """``ln(1 + e^margin) - label * margin`` in a form that stays finite for huge margins."""
     value = sql.name(margin)
-    return F.expr(f"greatest({value}, 0D) + log1p(exp(-abs({value})))")
+    softplus = f"greatest({value}, 0D) + log1p(exp(-abs({value})))"
+    return F.expr(f"{softplus} - {sql.name(label)} * {value}")
 
 
 def cuts_below(value: str, cuts: str, count: int) -> Column:

@@ -18,10 +18,15 @@ class StepFailed(RuntimeError):
 
 @contextmanager
 def step(name: str) -> Iterator[None]:
-    """Spark is lazy, so a step should hold the action that does its work."""
+    """Spark is lazy, so a step should hold the action that does its work.
+
+    Where steps are nested, a failure names the innermost.
+    """
     started = time.monotonic()
     try:
         yield
+    except StepFailed:
+        raise
     except Exception as error:
         log.error("failed to %s: %s", name, error)
         raise StepFailed(name, error) from error

@@ -40,3 +40,15 @@ def mail_cadence_plan(
     audience = eligibility.audience(warehouse.dimensions())
     scores = scoring.score_once_per_user(recent, audience, warehouse.live_model(), ["sends_30d"])
     return cadence.plan(scores, policy)
+
+
+def rested_user_scores(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    policy: cadence.CadencePolicy = cadence.CadencePolicy(),
+) -> DataFrame:
+    """Where rested subscribers would rank on the due day, and whose rest could therefore end."""
+    warehouse = Warehouse(spark, data_dir)
+    due = on_days(warehouse.features(), [schedule.scoring_day(run_date)])
+    return cadence.rested_scores(due, warehouse.dimensions(), warehouse.live_model(), policy)

@@ -109,7 +109,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     Every row of a valid day is scored both ways, which shows that a model can move in unchanged.
     """
     features, outputs = Warehouse(spark, data_dir).features(), trial_outputs(spark)
-    path = outputs.location("spark_ml_model")
+    path = f"{outputs.folder}/spark_ml_model"
     with unless_one_label():
         spark_ml.fit_stages(TrainingSet.of(training_rows(features, run_date))).save(path)
         model_release.import_spark_ml_model(outputs, path, run_date)

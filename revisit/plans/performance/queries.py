@@ -9,7 +9,7 @@ from revisit.operators.areas import approximate_areas
 from revisit.operators.cohorts import labelled_rows
 from revisit.plans.common import RUN_DATE
 from revisit.reports import performance
-from revisit.reports.explanation import top_contributions
+from revisit.reports.explanation import ablation, top_contributions
 from revisit.sources.local import local_frame
 from revisit.sources.warehouse import Warehouse
 
@@ -77,6 +77,12 @@ def model_swap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.swap_matrix(warehouse.features(), audience, *models[-2:])
 
 
+def input_ablation(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How much worse the live model would predict without each input, to see which feeds matter."""
+    warehouse = Warehouse(spark, data_dir)
+    return ablation(labelled_rows(warehouse.features(), run_date), warehouse.live_model())
+
+
 def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's daily score, explained by the three inputs that weigh most in it."""
     warehouse = Warehouse(spark, data_dir)

@@ -5,9 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revisit.columns import DAY, DECILE, OUTCOME, USER
-from revisit.operators.cohorts import has_plausible_outcome
+from revisit.columns import DAY, DECILE, OUTCOME, PROBABILITY, USER
+from revisit.models.linear import LinearModel
+from revisit.operators.cleaning import clean
+from revisit.operators.cohorts import has_plausible_outcome, on_valid_days, was_mailed
+from revisit.operators.eligibility import Standing, standings
+from revisit.operators.lookup import Lookup
+from revisit.operators.ranking import apply_cuts, decile_cuts
+from revisit.operators.scoring import with_probability
 from revisit.reports.deciles import mean, n_rows
+from revisit.sources import scratch
+from revisit.sources.warehouse import Dimensions
 
 # The feature columns that ``fatigue`` needs next to each score.
 FATIGUE_COLUMNS = ("sends_30d", "unsubs_180d", OUTCOME, "next_7d_opens")
@@ -15,10 +23,14 @@ FATIGUE_COLUMNS = ("sends_30d", "unsubs_180d", OUTCOME, "next_7d_opens")
 
 @dataclass(frozen=True)
 class CadencePolicy:
-    """The weekly mails wanted for deciles 0 to 9, and how far one plan may move a user."""
+    """The choices that turn a decile into a number of mails."""
 
+    # The weekly mails wanted for deciles 0 to 9.
     weekly_sends: tuple[int, ...] = (1, 1, 2, 2, 3, 3, 4, 5, 6, 7)
+    # By how many weekly mails one plan may move a user.
     max_step: int = 2
+    # The decile from which a rested user is worth mailing again.
+    resume_decile: int = 7
 
     def __post_init__(self) -> None:
         if len(self.weekly_sends) != 10:
@@ -61,6 +73,27 @@ def plan(user_days: DataFrame, policy: CadencePolicy = CadencePolicy()) -> DataF
     return users.withColumn("target_sends", wanted).withColumn("planned_sends", current + change)
 
 
+def rested_scores(
+    features: DataFrame,
+    dimensions: Dimensions,
+    model: LinearModel,
+    policy: CadencePolicy = CadencePolicy(),
+) -> DataFrame:
+    """Per rested subscriber and day, the decile that their best row would reach among the mailed.
+
+    They are held against the day's published cut points, and so move nobody else's decile.
+    """
+    subscribed = standings(dimensions).where(F.col("standing") >= Standing.RESTED.value)
+    rows = clean(on_valid_days(features), carry=["sends_30d"])
+    scores = with_probability(rows, model).select(USER, DAY, "sends_30d", PROBABILITY)
+    scores = scratch.stage(Lookup.of(subscribed, [USER]).attach(scores, keys_from=rows))
+    is_rested = F.col("standing") == Standing.RESTED.value
+    rested = scores.where(is_rested).groupBy(USER, DAY).agg(F.max(PROBABILITY).alias(PROBABILITY))
+    should_resume = (F.col(DECILE) >= policy.resume_decile).alias("should_resume")
+    cuts = decile_cuts(scores.where(~is_rested & was_mailed()))
+    return apply_cuts(rested, cuts).select(USER, DAY, PROBABILITY, DECILE, should_resume)
+
+
 def _weekly_sends(sends_30d: str) -> Column:
     """Mails per week, rounded up; 7 stands for daily or more often."""
     return F.expr(f"int((least({sends_30d}, 30) * 7 + 29) div 30)")

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revisit.columns import DAY, INPUTS, USER
+from revisit.columns import DAY, INPUTS, LABEL, USER
 from revisit.functions import sql
-from revisit.models.linear import LinearModel
+from revisit.functions.numeric import log_loss
+from revisit.models.linear import MARGIN, LinearModel
 from revisit.operators.lookup import Lookup
 from revisit.operators.scoring import latest_margins
+from revisit.operators.unpivot import cells, column_name
 
 REASONS = 3
 
@@ -57,6 +59,33 @@ def _greatest_sizes(rows: DataFrame, count: int) -> DataFrame:
     return rows.selectExpr("*", f"posexplode({sql.array(found)}) AS (place, at)")
 
 
+def ablation(labelled: DataFrame, model: LinearModel) -> DataFrame:
+    """Per input, the rise in log loss and the predictions that turn if it is frozen at its mean.
+
+    Weights alone mislead, since a few robots can stretch an input's range and so inflate its
+    weight. The margin is linear, so all inputs are tried in one pass and nothing is refitted.
+    """
+    names = [r.name for r in model.bounds]
+    averages = labelled.selectExpr(*(f"coalesce(avg({sql.name(name)}), 0D)" for name in names))
+    _, slopes = model.unscaled(model.bounds)
+    mean = f"{sql.array(map(sql.number, averages.first()))}[index]"
+    slope = f"{sql.array(map(sql.number, slopes))}[index]"
+    rows = model.with_margin(labelled).withColumn("loss", log_loss(MARGIN, LABEL))
+    return (
+        cells(rows, names, LABEL, MARGIN, "loss")
+        .withColumn("frozen", F.expr(f"{MARGIN} + {slope} * ({mean} - value)"))
+        .groupBy("index")
+        .agg(
+            column_name(names).alias("feats"),
+            F.expr(f"{mean} AS mean_value"),
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"count_if((frozen > 0) != ({MARGIN} > 0)) AS n_prediction_changed"),
+            F.avg(log_loss("frozen", LABEL) - F.col("loss")).alias("loss_increase"),
+        )
+        .drop("index")
+    )
+
+
 def ranked_coefficients(coefficients: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
     """The coefficients, ranked by size within each retrain and compared with the one before."""
     input_order = F.array_position(F.lit(list(inputs)), F.col("feats"))

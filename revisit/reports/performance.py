@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revisit.columns import DAY, LABEL, PROBABILITY, SEGMENT, USER
 from revisit.functions.days import day_date
-from revisit.functions.numeric import sigmoid, softplus
+from revisit.functions.numeric import log_loss, sigmoid
 from revisit.models.linear import MARGIN, LinearModel, with_margins
 from revisit.operators.areas import exact_areas
 from revisit.operators.lookup import Lookup
@@ -91,7 +91,7 @@ def daily_confusion(labelled: DataFrame, models: Sequence[LinearModel]) -> DataF
             F.count_if(flagged & ~came).alias("false_positives"),
             F.count_if(~flagged & ~came).alias("true_negatives"),
             F.count_if(~flagged & came).alias("false_negatives"),
-            F.avg(softplus(MARGIN) - label * F.col(MARGIN)).alias("log_loss"),
+            F.avg(log_loss(MARGIN, LABEL)).alias("log_loss"),
             F.avg((probability - label) * (probability - label)).alias("brier_score"),
         )
         .drop("day")

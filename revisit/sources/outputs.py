@@ -6,10 +6,29 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from revisit.sources import schemas
+from revisit.sources.locations import catalog_name
 from revisit.sources.model_store import ModelStore
 from revisit.sources.partitioned import PartitionedTable, partitioned_table
 from revisit.sources.versions import SnapshotTable
 
+# The names by which outputs can be placed.
+OUTPUTS = (
+    "models",
+    "coefficients",
+    "metrics",
+    "scores",
+    "score_history",
+    "current_scores",
+    "features",
+    "quarantine",
+    "stream_scores",
+    "unranked_scores",
+    "recent_days",
+    "arrivals",
+    "progress",
+    "reports",
+)
+
 
 @dataclass(frozen=True)
 class Outputs:
@@ -22,9 +41,16 @@ class Outputs:
     def location(self, name: str, suffix: str = "") -> str:
         return self.locations.get(name, f"{self.folder.rstrip('/')}/{name}{suffix}")
 
+    def path(self, name: str) -> str:
+        """The location of an output that only a folder can hold."""
+        location = self.location(name)
+        if catalog_name(location):
+            raise ValueError(f"{name} must be a folder, not {location}")
+        return location
+
     @property
     def models(self) -> ModelStore:
-        return ModelStore(self.spark, self.location("models"))
+        return ModelStore(self.spark, self.path("models"))
 
     @property
     def coefficients(self) -> PartitionedTable:
@@ -44,7 +70,7 @@ class Outputs:
 
     @property
     def current_scores(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.location("current_scores"), schemas.CURRENT_SCORES)
+        return SnapshotTable(self.spark, self.path("current_scores"), schemas.CURRENT_SCORES)
 
     @property
     def features(self) -> PartitionedTable:
@@ -60,11 +86,11 @@ class Outputs:
 
     @property
     def recent_days(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.location("recent_days"), schemas.RECENT_DAYS)
+        return SnapshotTable(self.spark, self.path("recent_days"), schemas.RECENT_DAYS)
 
     @property
     def arrivals(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.location("arrivals"), schemas.ARRIVALS)
+        return SnapshotTable(self.spark, self.path("arrivals"), schemas.ARRIVALS)
 
     def _table(
         self, name: str, schema: schemas.Schema, partition: str, suffix: str = ""

@@ -60,7 +60,7 @@ class Feed:
         return (
             stream.writeStream.foreachBatch(in_own_scratch)
             .outputMode(mode)
-            .option("checkpointLocation", f"{self.outputs.location('progress')}/{job}")
+            .option("checkpointLocation", f"{self.outputs.path('progress')}/{job}")
             .trigger(**trigger)
             .start()
         )

@@ -34,7 +34,7 @@ def publish_deciles(feed: Feed) -> StreamingQuery:
     there, never from the score table itself, so a replayed batch cannot add its rows twice.
     """
     model, audience = feed.outputs.models.live(), eligibility.audience(feed.warehouse.dimensions())
-    path = feed.outputs.location("unranked_scores")
+    path = feed.outputs.path("unranked_scores")
     unranked = FolderTable(feed.outputs.spark, path, schemas.UNRANKED_SCORES)
 
     def write(batch: DataFrame, number: int) -> None:

@@ -52,6 +52,8 @@ class Problem:
             moved = ahead - rate * np.einsum("ij,i", design, errors) / len(design)
             shrunk = np.sign(moved) * np.maximum(np.abs(moved) - rate * self.l1 * penalised, 0)
             before, weights = weights, shrunk / (1 + rate * self.l2 * penalised)
+            if np.abs(weights - ahead).max() < 1e-9:
+                break
             ahead = weights + step / (step + 3) * (weights - before)
         coefs = weights[1:] / spread
         return weights[0] - centre @ coefs, coefs

@@ -11,9 +11,9 @@ from revisit.sources.warehouse import Warehouse
 from tests import tables
 from tests.runs import TIGHT_LIMITS, Run
 
-# On tables this small, the JVM's optimising compiler costs more time than it saves.
+# The tests compile a great many small plans.
 _JVM_OPTIONS = (
-    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:ReservedCodeCacheSize=512m "
     "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
 )
 
@@ -51,7 +51,7 @@ def folders(tmp_path_factory) -> dict[str, str]:
     """The folder of each test warehouse by its name."""
     built = {
         make.__name__: tables.write_warehouse(tmp_path_factory.mktemp(make.__name__), make())
-        for make in (tables.awkward, tables.empty, tables.one_label)
+        for make in (tables.awkward, tables.learnable, tables.empty, tables.one_label)
     }
     data = Path(os.environ["TEST_DATA_DIR"])
     return built | {"sample": str(data / "sf0.001"), "larger": str(data / "sf0.01")}

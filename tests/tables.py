@@ -126,6 +126,14 @@ def awkward() -> Tables:
     }
 
 
+def learnable() -> Tables:
+    """The awkward tables with so many training rows that a part of them fits like the whole."""
+    draw, tables = random.Random(8), awkward()
+    days = [date(2024, 2, day) for day in range(1, 25)] * 500
+    tables["user_features"] += [_awkward_row(draw, HOT_USER, day) for day in days]
+    return tables
+
+
 def _awkward_features(draw: random.Random, users: list[str]) -> list[dict]:
     offsets = (-60, 0, 1, 2, 5, 15, *range(20, 33))
     days = [date(2024, 1, 30) + timedelta(days=offset) for offset in offsets]

@@ -50,3 +50,27 @@ def test_a_query_is_written_to_a_new_folder_only(spark, call, folders):
     assert_same_rows(written, stated(folders["awkward"], "training_cohort"))
     status, report = call("query", "training_cohort")
     assert status == 1 and "already exists" in report["error"]
+
+
+def test_a_location_that_would_be_ignored_is_refused(call):
+    with pytest.raises(SystemExit):
+        call("score", "--location", "score=elsewhere")
+    status, report = call("query", "clean_features", "--location", "user_features=elsewhere")
+    assert status == 1 and "--warehouse only" in report["error"]
+    status, report = call("score", "--location", "models=table:models")
+    assert status == 1 and "must be a folder" in report["error"]
+
+
+def test_a_bad_model_is_rolled_back(call, outputs):
+    call("import-models")
+    assert call("rebuild-history", "--first-day", DUE_DAY)[1]["days"] == [DUE_DAY]
+    assert DUE_DAY in call("roll-back", "2024-02-26")[1]["days"]
+    assert str(outputs.models.live().retrain_date) == "2024-02-12"
+
+
+def test_loaded_features_can_be_streamed(call, outputs):
+    assert DUE_DAY in call("load-features")[1]["days"]
+    loaded = f"user_features={outputs.location('features', '.orc')}"
+    assert call("stream", "arrivals", "--location", loaded)[0] == 0
+    counted = outputs.arrivals.read().groupBy("ds").sum("n_rows")
+    assert dict(counted.collect()) == dict(outputs.features.read().groupBy("ds").count().collect())

@@ -84,7 +84,7 @@ def test_replays_without_both_labels_give_their_counts_only(run):
     assert run.rows[["objective", "area_under_roc", "area_under_pr"]].isna().all(axis=None)
 
 
-@runs("cross_validated_tuning", on=("sample",))
+@runs("cross_validated_tuning", on=("learnable",))
 def test_tuning_picks_the_penalty_with_the_best_unseen_area(run):
     rows, tried = run.stated("training_cohort"), run.rows
     grid = [(strength, share) for strength in (0.001, 0.01, 0.1) for share in (0.3, 0.7)]
@@ -95,7 +95,7 @@ def test_tuning_picks_the_penalty_with_the_best_unseen_area(run):
         assert mean_roc == pytest.approx(seen, abs=0.005 + 2 / math.sqrt(len(rows)))
 
 
-@runs("retrain_job", on=("larger",))
+@runs("retrain_job", on=("larger", "learnable"))
 def test_retrain_learns_from_a_hundredth_of_the_window(run):
     size, first = len(run.stated("training_cohort")), run.rows.iloc[0]
     drawn = first.n_train + first.n_holdout
@@ -105,7 +105,7 @@ def test_retrain_learns_from_a_hundredth_of_the_window(run):
     assert first.area_under_roc > 0.5
 
 
-@runs("retrain_then_score", on=("larger",))
+@runs("retrain_then_score", on=("learnable",))
 def test_scoring_after_a_retrain_uses_the_new_model(run):
     carried = [name for name in run.table.column_names if "prob" not in name and "pred" not in name]
     by_old_model = stated(run.folder, "daily_scoring_job")

@@ -74,7 +74,7 @@ def test_the_split_neither_loses_nor_adds_rows(run):
     assert_same_rows(run.table.drop_columns("subset"), stated(run.folder, "training_cohort"))
 
 
-@runs("training_sample", on=("larger",))
+@runs("training_sample", on=("larger", "learnable"))
 def test_the_sample_holds_unchanged_training_rows(run):
     cohort, drawn = run.stated("training_cohort"), run.rows
     assert sorted(drawn.pop("shuffle_position")) == list(range(1, len(drawn) + 1))
