@@ -81,7 +81,7 @@ def rested_scores(
 ) -> DataFrame:
     """Per rested subscriber and day, the decile that their best row would reach among the mailed.
 
-    They are held against the day's published cut points, and so move nobody else's decile.
+    The cut points come from the mailed users alone, so nobody else's decile moves.
     """
     subscribed = standings(dimensions).where(F.col("standing") >= Standing.RESTED.value)
     rows = clean(on_valid_days(features), carry=["sends_30d"])
