@@ -87,7 +87,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, kernel: Kernel = Kernel
         examples = _examples(documents.select(texts.doc_id(), texts.text_bytes()), marks)
         prior, fourier = _standardized(examples, kernel)
         equations = _normal_equations(examples, fourier, prior)
-        inverse = np.linalg.inv(equations[:, :-1] + kernel.penalty * np.eye(len(equations)))
+        inverse = _ridge_inverse(equations[:, :-1], kernel.penalty)
         weights = inverse @ equations[:, -1]
         steps = _left_out_scores(examples, fourier, prior, weights, inverse)
     return QualityModel(fourier, prior, weights, *isotonic(steps or [(prior, prior, 1)]))
@@ -176,6 +176,12 @@ def _normal_equations(examples: DataFrame, fourier: FourierMap, prior: float) ->
     return matrices.treeAggregate(np.zeros(shape), add, add, depth=3)
 
 
+def _ridge_inverse(gram: np.ndarray, penalty: float) -> np.ndarray:
+    """By eigenvectors: OpenBLAS's threaded LU can deadlock once PySpark has forked its JVM."""
+    values, vectors = np.linalg.eigh(gram)
+    return vectors / (values + penalty) @ vectors.T
+
+
 def _left_out_scores(
     examples: DataFrame, fourier: FourierMap, prior: float, weights: np.ndarray, inverse: np.ndarray
 ) -> list[tuple[float, float, int]]:
