@@ -7,14 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # What a row weighs besides its text, so that a block of empty texts is bounded too.
-_ROW_BYTES = 32
+ROW_BYTES = 32
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows into blocks, each ending with the row whose ``text`` takes it to the limit."""
     held, room = [], max_bytes
     for batch in batches:
-        bounds = offsets(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
+        bounds = offsets(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)
         start = 0
         while start < len(batch):
             stop = min(len(batch), int(np.searchsorted(bounds, bounds[start] + room)))

@@ -1,40 +1,56 @@
 """Byte-level BPE in Spark's higher-order functions.
 
-A task gathers its texts into blocks and lists the distinct words of each. ``aggregate`` folds the
-ranked merges over the bytes of every such word, looking ranks up in a literal map, and each text
-is put together from the ids of its words. Nothing is shuffled, so a word that fills a third of the
-corpus costs one fold per block. Decoding concatenates the binary pieces of the ids.
+A task numbers the distinct words of its texts and passes each on once, ahead of the first text
+that uses it. ``aggregate`` folds the ranked merges over the bytes of those words, looking ranks up
+in a literal map, and each text is then put together from the ids of its words. Nothing is shuffled,
+so a word that fills a third of the corpus costs one fold per task. Decoding concatenates the binary
+pieces of the ids.
 """
 
 import json
 from base64 import b64encode
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from revisit.llm import texts
-from revisit.llm.arrays import bytes_of, list_array, offsets, text_blocks
-from revisit.llm.chunks import SPLIT_PATTERN, Chunked
+from revisit.llm.arrays import bytes_of, list_array, text_blocks
+from revisit.llm.chunks import SPLIT_PATTERN, Chunked, Memo, spliced
 from revisit.llm.ranks import Ranks
 
-BLOCK_BYTES = 12 * 1024 * 1024
+TASK_BYTES = 256 * 1024 * 1024
 
+_BLOCK_BYTES = 4 * 1024 * 1024
 # The fold is quadratic in a word's length. Longer words are first cut at their token borders.
 _LONGEST_WORD = 200
-_BLOCK = "words array<array<smallint>>, texts array<struct<doc_id: long, words: array<int>>>"
+_ID_MASK = 2**32 - 1
+_NO_MERGE = 2**62
+
+# A row is either a word with its number, or a text as the numbers of its words.
+_WORD_OR_TEXT = pa.schema(
+    {
+        "number": pa.int32(),
+        "word": pa.list_(pa.int16()),
+        "doc_id": pa.int64(),
+        "numbers": pa.list_(pa.int32()),
+    }
+)
 
 
 def encode(
-    documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, task_bytes: int = TASK_BYTES
 ) -> DataFrame:
     """The token ``ids`` of each of ``documents`` (doc_id, text), beside its ``doc_id``.
 
     Each match of ``pattern`` is encoded by itself, and there are no special tokens. For a
-    vocabulary that BPE training made, the ids are those of the tiktoken library.
+    vocabulary that BPE training made, the ids are those of the tiktoken library. Small partitions
+    are joined into tasks of about ``task_bytes``, as the share of new words falls with the size.
 
     A null or empty text has no ids, and texts and words of any length are encoded whole. Repeated
     rows and rows without an id each get their row. No rows give no rows.
@@ -42,20 +58,17 @@ def encode(
     vocabulary = documents.sparkSession.sparkContext.broadcast(dict(ranks.ids))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, block_bytes):
-            yield _block_of_words(block, pattern, Ranks(vocabulary.value))
-
-    def spliced(ids: Column) -> Column:
-        return F.transform(
-            "texts",
-            lambda text: F.struct(
-                text["doc_id"].alias("doc_id"),
-                F.flatten(F.transform(text["words"], lambda word: ids[word])).alias("ids"),
-            ),
-        )
-
-    blocks = documents.select(texts.doc_id(), texts.text_bytes()).mapInArrow(split, _BLOCK)
-    return blocks.select(F.inline(_let(merged_words(F.col("words"), ranks), spliced)))
+        splitter = _Splitter(pattern, lambda word: Ranks(vocabulary.value).cut(word))
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            yield from splitter.rows(block)
+
+    rows = documents.select(texts.doc_id(), texts.text_bytes())
+    return (
+        rows.coalesce(texts.tasks_for(rows, task_bytes))
+        .mapInArrow(split, from_arrow_schema(_WORD_OR_TEXT))
+        .withColumn("word", merged(F.col("word"), ranks))
+        .mapInArrow(_assemble, "doc_id long, ids array<int>")
+    )
 
 
 def decoded(ids: Column, ranks: Ranks) -> Column:
@@ -71,45 +84,59 @@ def decoded(ids: Column, ranks: Ranks) -> Column:
     return F.array_join(F.transform(ids, piece), "").cast("binary")
 
 
-def merged_words(words: Column, ranks: Ranks) -> Column:
-    """The token ids of each word in an array, a word being an array of byte values."""
-    byte_ids = _literal([ranks.ids[bytes([byte])] for byte in range(256)], "array<int>")
-    n_ids = len(ranks.pieces())
+def merged(word: Column, ranks: Ranks) -> Column:
+    """The token ids of a word that is given as an array of byte values; null for null.
+
+    The fold keeps one number per piece: its id in the low half, and in the high half the rank of
+    merging it with the next piece. The least of them is therefore the next merge.
+    """
+    byte_ids = _literal([ranks.ids[bytes([byte])] for byte in range(256)], "array<long>")
+    edge = F.lit(len(ranks.pieces())).cast("long")
     # Spark scans a map for its key, so the rank map is stored as many maps of a few entries each.
-    n_buckets = n_ids + 257
-    buckets = [{} for _ in range(n_buckets)]
+    # There are more of them than ids, which lets the left id alone be the key.
+    last_bucket = 2 ** len(ranks.pieces()).bit_length() - 1
+    buckets = [{} for _ in range(last_bucket + 1)]
     for left, right, rank in ranks.merges():
-        pair = left * n_ids + right
-        buckets[pair % n_buckets][pair] = rank
+        buckets[(left << 7 ^ right) & last_bucket][left] = rank << 32 | left
+
+    def fold(rank_map: Column) -> Column:
+        def piece(left: Column, right: Column) -> Column:
+            bucket = F.shiftleft(left, 7).bitwiseXOR(right).bitwiseAND(last_bucket)
+            return F.coalesce(rank_map[bucket][left], left.bitwiseOR(_NO_MERGE))
+
+        def merge(pieces: Column, least: Column, at: Column) -> Column:
+            """Join the pieces ``at`` and after, which also changes the rank of the one before."""
+            joined = F.shiftright(least, 32)
+            before, after = (pieces[at + step].bitwiseAND(_ID_MASK) for step in (-2, 1))
+            changed = F.array(piece(before, joined), piece(joined, after))
+            rest = F.slice(pieces, at + 2, F.size(pieces))
+            return F.concat(F.slice(pieces, 1, at - 2), changed, rest)
 
-    def fold(word: Column, rank_map: Column) -> Column:
-        def with_next_merge(ids: Column) -> Column:
-            """The ids, and the lowest rank of two neighbours with their place in its low half."""
+        def step(pieces: Column, _: Column) -> Column:
+            def merge_least(least: Column) -> Column:
+                first = F.array_position(pieces, least).cast("int")
+                shorter = _let(first, lambda at: merge(pieces, least, at))
+                return F.when(least < _NO_MERGE, shorter).otherwise(pieces)
 
-            def offer(left: Column, place: Column) -> Column:
-                pair = left.cast("long") * n_ids + F.get(ids, place + 1)
-                return F.shiftleft(rank_map[(pair % n_buckets).cast("int")][pair], 32) + place
+            return _let(F.array_min(pieces), merge_least)
 
-            return F.struct(ids.alias("ids"), F.array_min(F.transform(ids, offer)).alias("next"))
+        def start(ids: Column) -> Column:
+            return F.transform(ids, lambda left, at: piece(left, F.get(ids, at + 1)))
 
-        def merge(state: Column, _: Column) -> Column:
-            rank = F.shiftright(state["next"], 32).cast("int")
-            place = state["next"].bitwiseAND(0xFFFFFFFF).cast("int")
-            ids = state["ids"]
-            after = F.slice(ids, place + 3, F.size(ids))
-            merged = F.concat(F.slice(ids, 1, place), F.array(rank), after)
-            return F.when(state["next"].isNull(), state).otherwise(_let(merged, with_next_merge))
+        def finish(pieces: Column) -> Column:
+            inner = F.slice(pieces, 2, F.size(pieces) - 2)
+            return F.transform(inner, lambda one: one.bitwiseAND(_ID_MASK).cast("int"))
 
-        start = _let(F.transform(word, lambda byte: byte_ids[byte]), with_next_merge)
-        return F.aggregate(word, start, merge, lambda state: state["ids"])
+        # An id that merges with nothing stands at both ends, so that every merge has neighbours.
+        ids = F.concat(F.array(edge), F.transform(word, lambda byte: byte_ids[byte]), F.array(edge))
+        return F.aggregate(word, _let(ids, start), step, finish)
 
-    rank_map = _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
-    return _let(rank_map, lambda held: F.transform(words, lambda word: fold(word, held)))
+    return _let(_literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>"), fold)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often the body names it."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda held, _: held, body)
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -117,23 +144,62 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _block_of_words(block: pa.RecordBatch, pattern: str, ranks: Ranks) -> pa.RecordBatch:
-    """One row with the block's distinct words, and each text as positions among them."""
-    chunked = (Chunked.at_spaces if pattern == SPLIT_PATTERN else Chunked.uncut)(block["text"])
-    matcher = regex.compile(pattern)
-    words, bounds = [], [0]
-    for chunk in chunked.distinct.to_pylist():
-        for match in matcher.finditer(chunk.decode(errors="surrogateescape")):
-            word = match[0].encode(errors="surrogateescape")
-            words += ranks.cut(word) if len(word) > _LONGEST_WORD else (word,)
-        bounds.append(len(words))
-    distinct = pa.array(words, pa.large_binary()).dictionary_encode()
-    data, word_bounds = bytes_of(distinct.dictionary)
-    positions = chunked.spliced(list_array(distinct.indices, np.array(bounds)))
-    columns = {
-        "words": list_array(data.astype(np.int16), word_bounds),
-        "texts": pa.StructArray.from_arrays([block["doc_id"], positions], ["doc_id", "words"]),
-    }
-    return pa.record_batch(
-        {name: list_array(values, offsets([len(values)])) for name, values in columns.items()}
-    )
+class _Splitter:
+    """Numbers the words of one task's texts, starting again from 0 when its memory is full."""
+
+    def __init__(self, pattern: str, cut: Callable[[bytes], list[bytes]]) -> None:
+        self._matcher, self._cut = regex.compile(pattern), cut
+        self._chunked = Chunked.at_spaces if pattern == SPLIT_PATTERN else Chunked.uncut
+        self._chunks, self._words = Memo(), Memo()
+        self._unsent: list[pa.RecordBatch] = []
+
+    def rows(self, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The block's new words, and then its texts."""
+        if self._chunks.is_full:
+            self._chunks, self._words = Memo(), Memo()
+        chunked = self._chunked(block["text"])
+        numbers = spliced(chunked.texts, self._chunks.lists(chunked.distinct, self._split))
+        if self._unsent:
+            yield self._unsent.pop()
+        yield _rows(doc_id=block["doc_id"], numbers=numbers)
+
+    def _split(self, chunks: pa.Array) -> pa.ListArray:
+        words, bounds = [], [0]
+        for chunk in chunks.to_numpy(zero_copy_only=False):
+            for match in self._matcher.finditer(chunk.decode("utf-8", "surrogateescape")):
+                word = match[0].encode("utf-8", "surrogateescape")
+                words += self._cut(word) if len(word) > _LONGEST_WORD else (word,)
+            bounds.append(len(words))
+        distinct = pa.array(words, pa.large_binary()).dictionary_encode()
+        numbers = self._words.lists(distinct.dictionary, self._number)
+        return spliced(list_array(distinct.indices, np.array(bounds)), numbers)
+
+    def _number(self, words: pa.Array) -> pa.ListArray:
+        numbers = pa.array(len(self._words) + np.arange(len(words), dtype=np.int32))
+        data, bounds = bytes_of(words)
+        self._unsent.append(_rows(number=numbers, word=list_array(data.astype(np.int16), bounds)))
+        return list_array(numbers, np.arange(len(words) + 1))
+
+
+def _rows(**columns: pa.Array) -> pa.RecordBatch:
+    """Rows of ``_WORD_OR_TEXT`` in which all other columns are null."""
+    count = len(next(iter(columns.values())))
+    filled = [columns.get(field.name, pa.nulls(count, field.type)) for field in _WORD_OR_TEXT]
+    return pa.record_batch(filled, schema=_WORD_OR_TEXT)
+
+
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put texts together from the ids of the words that came before them in the same task."""
+    no_words = pa.array([], pa.list_(pa.int32()))
+    known = [no_words]
+    for batch in batches:
+        is_word = batch["word"].is_valid().to_numpy(zero_copy_only=False)
+        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(is_word)) + 1), len(batch)]):
+            run = batch.slice(start, stop - start)
+            if is_word[start]:
+                known = known if run["number"][0].as_py() else []
+                known.append(run["word"].cast(no_words.type))
+            else:
+                known = [pa.concat_arrays(known)]
+                ids = spliced(run["numbers"], known[0])
+                yield pa.record_batch({"doc_id": run["doc_id"], "ids": ids})

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from revisit.llm.arrays import binary_array, bytes_of, list_array
 
@@ -19,6 +21,8 @@ _WIDE_SPACE_ENDS = [
     if character.isspace()
 ]
 
+_MEMO_BYTES = 48 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Chunked:
@@ -49,7 +53,37 @@ class Chunked:
         chunks = texts.cast(pa.large_binary()).dictionary_encode()
         return cls(chunks.dictionary, list_array(chunks.indices, np.arange(len(texts) + 1)))
 
-    def spliced(self, lists: pa.ListArray) -> pa.ListArray:
-        """For each text, its chunks' lists end to end, given one list per distinct chunk."""
-        taken = lists.take(self.texts.values)
-        return pa.ListArray.from_arrays(taken.offsets.take(self.texts.offsets), taken.values)
+
+class Memo:
+    """Remembers a list of numbers for each string of bytes, in a few bytes more than they take."""
+
+    def __init__(self) -> None:
+        self._keys = pa.array([], pa.large_binary())
+        self._lists = pa.array([], pa.list_(pa.int32()))
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+    @property
+    def is_full(self) -> bool:
+        """Whether it is time to start a new one."""
+        return self._keys.nbytes + self._lists.nbytes > _MEMO_BYTES
+
+    def lists(self, keys: pa.Array, compute: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The list of each of some distinct ``keys``. The unknown ones go to ``compute`` first."""
+        wanted_as = pc.index_in(self._keys, keys).fill_null(-1).to_numpy()
+        places = np.full(len(keys), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = keys.filter(places < 0)
+        if len(new):
+            places[places < 0] = len(self) + np.arange(len(new))
+            self._lists = pa.concat_arrays([self._lists, compute(new)])
+            self._keys = pa.concat_arrays([self._keys, new])
+            pa.default_memory_pool().release_unused()
+        return self._lists.take(places)
+
+
+def spliced(positions: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:
+    """For each row of ``positions``, the ``lists`` at those positions, end to end."""
+    taken, bounds = lists.take(positions.flatten()), positions.offsets.to_numpy()
+    return pa.ListArray.from_arrays(taken.offsets.take(bounds - bounds[0]), taken.values)

@@ -1,8 +1,12 @@
 """How every operator reads a document."""
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revisit.llm.arrays import ROW_BYTES
+
 # A word is a run of anything but ASCII white space, which is also how ``bytes.split`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -25,3 +29,9 @@ def in_fold(fold: int, folds: int) -> Column:
     """Whether a document's id puts it into a fold. Documents without an id are in none."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % folds).eqNullSafe(fold)
+
+
+def tasks_for(rows: DataFrame, task_bytes: int) -> int:
+    """How many tasks give each about ``task_bytes`` of ``text``, and every core at least one."""
+    size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / task_bytes))

@@ -2,15 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from revisit.llm.arrays import list_array, offsets
-from revisit.llm.chunks import Chunked
+from revisit.llm.chunks import Chunked, Memo, spliced
 
 _CHUNKS_PER_CALL = 128
-_MEMORY_BYTES = 48 * 1024 * 1024
 
 
 class TokenEncoder:
@@ -27,28 +25,18 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._chunked = Chunked.at_spaces if _cuts_at_spaces(self._tokenizer) else Chunked.uncut
-        self._known = pa.array([], pa.large_binary())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._memo = Memo()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        if self._memo.is_full:
+            self._memo = Memo()
         chunked = self._chunked(texts)
-        ids = chunked.spliced(self._ids_of(chunked.distinct))
+        ids = spliced(chunked.texts, self._memo.lists(chunked.distinct, self._ask))
         bounds = ids.offsets.to_numpy()
         ended = np.insert(ids.values.to_numpy(), bounds[1:], self._end_id)
         return list_array(ended, bounds + np.arange(len(bounds)))
 
-    def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
-        wanted_as = pc.index_in(self._known, chunks).fill_null(-1).to_numpy()
-        places = np.full(len(chunks), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = chunks.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        all_ids = pa.concat_arrays([self._known_ids, *self._asked(new)])
-        if self._known.nbytes + self._known_ids.nbytes < _MEMORY_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), all_ids
-        return all_ids.take(places)
-
-    def _asked(self, chunks: pa.Array) -> list[pa.ListArray]:
+    def _ask(self, chunks: pa.Array) -> pa.ListArray:
         answers = []
         for start in range(0, len(chunks), _CHUNKS_PER_CALL):
             some = chunks.slice(start, _CHUNKS_PER_CALL).to_pylist()
@@ -56,7 +44,7 @@ class TokenEncoder:
             encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
             answers.append(list_array(np.array(encoding.ids, np.int32), offsets(lengths)))
-        return answers
+        return pa.concat_arrays(answers)
 
 
 def _cuts_at_spaces(tokenizer: Tokenizer) -> bool:

@@ -7,7 +7,6 @@ manifest last, so a lost or repeated task can neither damage a store nor show ha
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,7 +29,6 @@ from revisit.llm.token_shard import Shard, write_shard
 SHARD_TEXT_BYTES = 256 * 1024 * 1024
 
 _BLOCK_BYTES = 6 * 1024 * 1024
-_INDEX_BYTES_PER_ROW = 32
 _OPEN_SHARDS = 8
 _MANIFEST = "name string, last_key long, n_documents long, n_ids long, id_bytes long"
 _DOCUMENT = "doc_id long, start long, ids array<int>"
@@ -77,8 +75,7 @@ class TokenStore:
             yield pa.record_batch({"name": [name], "last_key": keys[-1:], **sizes})
 
         rows = documents.select(texts.doc_id(), texts.text_bytes()).dropna(subset="doc_id")
-        size = rows.agg(F.sum(F.length("text") + _INDEX_BYTES_PER_ROW)).first()[0] or 0
-        shards = max(spark.sparkContext.defaultParallelism, math.ceil(size / shard_text_bytes))
+        shards = texts.tasks_for(rows, shard_text_bytes)
         in_order = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
         in_order.mapInArrow(store, _MANIFEST).write.parquet(f"{folder}/manifest")
         return cls(spark, folder)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from revisit.llm import bpe, queries
+from revisit.llm import bpe, chunks, queries
 from revisit.llm.chunks import SPLIT_PATTERN
 from revisit.llm.ranks import Ranks
 from tests.compare import plan_of
@@ -26,7 +26,7 @@ LIBRARY = library()
 
 
 def assert_round_trip(spark, rows: list[tuple], ranks: Ranks, pattern: str) -> None:
-    encoded = bpe.encode(documents(spark, rows), ranks, pattern, block_bytes=5000)
+    encoded = bpe.encode(documents(spark, rows), ranks, pattern)
     found = encoded.select("*", bpe.decoded(F.col("ids"), ranks).alias("bytes")).collect()
     encode = library(ranks, pattern).encode_ordinary
     assert Counter((row.doc_id, tuple(row.ids), bytes(row.bytes)) for row in found) == Counter(
@@ -43,6 +43,15 @@ def test_odd_and_long_texts_get_the_ids_of_the_library_and_decode_to_themselves(
     assert_round_trip(spark, [*rows, *rows[:6], (None, "no id")], RANKS, SPLIT_PATTERN)
 
 
+@pytest.mark.parametrize("memo_bytes", [3000, 10**9])
+def test_words_are_carried_from_block_to_block_until_memory_is_full(spark, monkeypatch, memo_bytes):
+    monkeypatch.setattr(bpe, "_BLOCK_BYTES", 500)
+    monkeypatch.setattr(chunks, "_MEMO_BYTES", memo_bytes)
+    draw = random.Random(1)
+    texts = [prose(draw, 20, ["th", "er", "é"]) for _ in range(300)] + [""] * 100
+    assert_round_trip(spark, list(enumerate(texts)), RANKS, SPLIT_PATTERN)
+
+
 def test_another_vocabulary_and_pattern_can_be_used(spark):
     merges = {b"aa": 300, b"a ": 301, b"aaa ": 303}
     ranks = Ranks({bytes([byte]): byte for byte in range(256)} | merges)
