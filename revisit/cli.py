@@ -13,12 +13,14 @@ from pyspark.sql import SparkSession
 
 from revisit import schedule
 from revisit.jobs import backfill, model_release, retrain
-from revisit.jobs.current_scores import merge_scores
+from revisit.jobs.current_scores import merge_days
 from revisit.jobs.daily_scoring import Scorer, score_day
 from revisit.jobs.feature_load import load_features
 from revisit.jobs.late_rows import repair_late_days
+from revisit.jobs.retention import Retention, expired_folders
 from revisit.jobs.rollback import roll_back
 from revisit.jobs.steps import StepFailed, log, step
+from revisit.models.linear import LOGISTIC
 from revisit.models.logistic import MAX_ITERATIONS, Penalty
 from revisit.operators.sampling import SAMPLE_RATE
 from revisit.plans.registry import QUERIES
@@ -70,8 +72,10 @@ def _retrain(warehouse: Warehouse, outputs: Outputs, options: Namespace) -> dict
         penalty=Penalty(options.strength, options.l1_share),
         min_sends=options.min_sends,
         max_iterations=options.max_iterations,
+        kind=options.kind,
     )
-    return result.metrics()
+    export = {"export": outputs.models.export_path()} if options.kind == LOGISTIC else {}
+    return result.metrics() | export
 
 
 def _tune(warehouse: Warehouse, outputs: Outputs, options: Namespace) -> dict:
@@ -89,7 +93,7 @@ def _score(warehouse: Warehouse, outputs: Outputs, options: Namespace) -> dict:
 def _merge_scores(_: Warehouse, outputs: Outputs, options: Namespace) -> dict:
     """Merge published days into the table of each user's newest score."""
     days = [day.isoformat() for day in options.day] or [schedule.scoring_day(options.run_date)]
-    merge_scores(outputs.current_scores, outputs.scores.read(days))
+    merge_days(outputs, days)
     return {"days": days}
 
 
@@ -109,12 +113,12 @@ def _rebuild_history(warehouse: Warehouse, outputs: Outputs, options: Namespace)
 
 def _repair_late_rows(warehouse: Warehouse, outputs: Outputs, options: Namespace) -> dict:
     """Publish again the days whose rows came in after they were scored."""
-    days = repair_late_days(Scorer.load(warehouse, outputs), outputs.scores, options.first_day)
+    days = repair_late_days(Scorer.load(warehouse, outputs), outputs, options.first_day)
     return {"days": [row.ds for row in days.where("rewritten").collect()]}
 
 
 def _roll_back(warehouse: Warehouse, outputs: Outputs, options: Namespace) -> dict:
-    """Withdraw the live model and rescore its days of the history with its predecessor."""
+    """Withdraw the live model and rescore its days with its predecessor."""
     return {"days": roll_back(warehouse, outputs, options.retrain_date)}
 
 
@@ -139,6 +143,12 @@ def _stream(warehouse: Warehouse, outputs: Outputs, options: Namespace) -> dict:
     return {"stream": options.stream}
 
 
+def _list_expired(_: Warehouse, outputs: Outputs, options: Namespace) -> dict:
+    """Name the snapshots and unranked scores that may be removed."""
+    keep = Retention(options.keep_snapshots, options.keep_days)
+    return {"folders": expired_folders(outputs, options.run_date, keep)}
+
+
 def _query(warehouse: Warehouse, outputs: Outputs, options: Namespace) -> dict:
     """Run a named query on the warehouse folder and write its result to a new folder."""
     if moved := sorted(TABLES.keys() & warehouse.locations):
@@ -176,6 +186,7 @@ def _parser() -> ArgumentParser:
         return job
 
     job = add_job("retrain", _retrain)
+    job.add_argument("--kind", choices=retrain.KINDS, default=LOGISTIC)
     job.add_argument("--sample-rate", type=float, default=SAMPLE_RATE)
     job.add_argument("--strength", type=float, default=Penalty.strength)
     job.add_argument("--l1-share", type=float, default=Penalty.l1_share)
@@ -207,6 +218,10 @@ def _parser() -> ArgumentParser:
     job.add_argument("--interval", help="keep looking for files this often, e.g. '5 minutes'")
     job.add_argument("--files-per-batch", type=int)
 
+    job = add_job("list-expired", _list_expired)
+    job.add_argument("--keep-snapshots", type=int, default=Retention.snapshots)
+    job.add_argument("--keep-days", type=int, default=Retention.unranked_days)
+
     job = add_job("query", _query)
     job.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="%(choices)s")
     job.add_argument("--to", metavar="FOLDER", help="reports/<name>/<run date> by default")

@@ -13,6 +13,9 @@ COPIES = "copies"
 # Stands in for missing text.
 UNKNOWN = "U"
 
+# The id that all unidentified subscribers share.
+UNIDENTIFIED = "00000000-0000-0000-0000-000000000000"
+
 # The measured feature columns, in the order in which a model takes them.
 MEASURES = (
     "days_since_subscription",

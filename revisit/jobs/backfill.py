@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from revisit.columns import DAY
 from revisit.jobs.daily_scoring import Scorer
 from revisit.jobs.steps import step
-from revisit.models.linear import LinearModel
+from revisit.models.forest import Model
 from revisit.operators import eligibility
-from revisit.operators.cohorts import on_days, rows_per_day
+from revisit.operators.cohorts import rows_per_day
 from revisit.operators.lookup import Lookup
 from revisit.operators.ranking import with_deciles
 from revisit.operators.scoring import published_rows, score_as_of
@@ -41,14 +41,14 @@ def backfill(
         done = set() if redo else outputs.scores.finished()
         pending = _pending_days(scorer.features, done, first_day, last_day)
         for days in batches(pending, batch_rows):
-            scorer.publish(days, outputs.scores)
+            scorer.publish(days, outputs)
     return list(pending)
 
 
 def rebuild_history(
     warehouse: Warehouse,
     outputs: Outputs,
-    models: Sequence[LinearModel],
+    models: Sequence[Model],
     first_day: date = date.min,
     last_day: date = date.max,
     batch_rows: int = BATCH_ROWS,
@@ -59,21 +59,23 @@ def rebuild_history(
             features, audience = warehouse.features(), eligibility.audience(warehouse.dimensions())
         pending = _pending_days(features, outputs.score_history.finished(), first_day, last_day)
         for days in batches(pending, batch_rows):
-            publish_history(features, audience, models, days, outputs.score_history)
+            publish_history(warehouse, audience, models, days, outputs.score_history)
     return list(pending)
 
 
 def publish_history(
-    features: DataFrame,
+    warehouse: Warehouse,
     audience: Lookup,
-    models: Sequence[LinearModel],
+    models: Sequence[Model],
     days: Sequence[str],
     table: PartitionedTable,
 ) -> None:
     """Replace these days of the score history."""
     with scratch.scope(table.spark):
+        with step("check the feature files"):
+            features = warehouse.checked_features(F.col(DAY).isin(list(days)))
         with step("score and rank"):
-            ranked = with_deciles(score_as_of(on_days(features, days), audience, models))
+            ranked = with_deciles(score_as_of(features, audience, models))
         with step("publish the scores"):
             table.overwrite(published_rows(ranked), days)
 

@@ -1,14 +1,25 @@
 """Keep a table of each user's newest score."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revisit.columns import DAY, DECILE, PROBABILITY, USER
 from revisit.jobs.steps import step
 from revisit.sources import schemas
+from revisit.sources.outputs import Outputs
 from revisit.sources.versions import SnapshotTable
 
 
+def merge_days(outputs: Outputs, days: Collection[str]) -> None:
+    """Merge published days. If any is absent or half-written, none is merged."""
+    with step("read the published days"):
+        if unfinished := sorted(set(days) - outputs.scores.finished()):
+            raise ValueError(f"the score table has no finished day {', '.join(unfinished)}")
+    merge_scores(outputs.current_scores, outputs.scores.read(days))
+
+
 def merge_scores(table: SnapshotTable, scores: DataFrame) -> None:
     """Insert new users and update known ones.
 

@@ -5,18 +5,20 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from revisit import schedule
+from revisit.columns import DAY
 from revisit.jobs.steps import log, step
-from revisit.models.linear import LinearModel
+from revisit.models.forest import Model
 from revisit.operators import eligibility
 from revisit.operators.cohorts import on_days
 from revisit.operators.lookup import Lookup
 from revisit.operators.ranking import with_deciles
-from revisit.operators.scoring import published_rows, score
+from revisit.operators.scoring import published_rows, scorable_rows, score
 from revisit.sources import scratch
 from revisit.sources.outputs import Outputs
-from revisit.sources.partitioned import PartitionedTable
+from revisit.sources.receipts import Receipt
 from revisit.sources.warehouse import Warehouse
 
 
@@ -31,9 +33,10 @@ class ScoredDay:
 class Scorer:
     """Everything that scoring needs, loaded and checked before anything is written."""
 
+    warehouse: Warehouse
     features: DataFrame
     audience: Lookup
-    model: LinearModel
+    model: Model
 
     @classmethod
     def load(cls, warehouse: Warehouse, outputs: Outputs) -> "Scorer":
@@ -42,18 +45,32 @@ class Scorer:
         with step("read the warehouse tables"):
             features, dimensions = warehouse.features(), warehouse.dimensions()
         with step("find the eligible users"):
-            return cls(features, eligibility.audience(dimensions), model)
+            return cls(warehouse, features, eligibility.audience(dimensions), model)
 
     def score(self, days: Collection[str]) -> DataFrame:
+        with step("check the feature files"):
+            self.warehouse.checked_features(F.col(DAY).isin(list(days)))
         return score(on_days(self.features, days), self.audience, self.model)
 
-    def publish(self, days: Collection[str], table: PartitionedTable) -> None:
+    def publish(self, days: Collection[str], outputs: Outputs) -> None:
         """Score and rank these days, and replace their partitions."""
-        with scratch.scope(table.spark):
+        with scratch.scope(outputs.spark):
             with step("score and rank"):
                 ranked = with_deciles(self.score(days))
-            with step("publish the scores"):
-                table.overwrite(published_rows(ranked), days)
+            self.write(ranked, days, outputs)
+
+    def write(self, ranked: DataFrame, days: Collection[str], outputs: Outputs) -> None:
+        """Replace these days by their ranked scores, and note what went into each."""
+        with step("publish the scores"):
+            receipts = self._receipts(days)
+            outputs.scores.overwrite(published_rows(ranked), days)
+            outputs.receipts.write(receipts)
+
+    def _receipts(self, days: Collection[str]) -> dict[str, Receipt]:
+        by_day = scorable_rows(on_days(self.features, days)).groupBy(DAY)
+        intake = by_day.agg(F.struct(F.count("*"), F.max("loaded_at").cast("string")))
+        taken, retrain_date = dict(intake.collect()), self.model.retrain_date.isoformat()
+        return {day: Receipt(retrain_date, *taken.get(day, ())) for day in days}
 
 
 def score_day(warehouse: Warehouse, outputs: Outputs, run_date: date) -> ScoredDay:
@@ -65,7 +82,7 @@ def score_day(warehouse: Warehouse, outputs: Outputs, run_date: date) -> ScoredD
     day = schedule.scoring_day(run_date)
     with scratch.scope(warehouse.spark):
         scorer = Scorer.load(warehouse, outputs)
-        scorer.publish([day], outputs.scores)
+        scorer.publish([day], outputs)
     result = ScoredDay(day, scorer.model.retrain_date, outputs.scores.read([day]).count())
     if result.n_rows:
         log.info("scored %s", result)

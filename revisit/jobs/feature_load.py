@@ -24,7 +24,7 @@ def load_features(warehouse: Warehouse, outputs: Outputs, delivery: str = "full"
     if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
         raise ValueError(f"{delivery!r} holds more than letters, digits, '_', '.' and '-'")
     with step("read the delivery"):
-        features = warehouse.features()
+        features = warehouse.checked_features(F.lit(True))
         days = list(rows_per_day(features))
     disposition = (
         F.when(~is_valid_day(), "bad_ds").when(F.col(USER) != "", LOADED).otherwise("no_user")

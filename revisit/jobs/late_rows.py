@@ -1,19 +1,24 @@
 """Repair the days whose feature rows came in after they were scored."""
 
+from collections.abc import Mapping
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revisit.columns import COPIES, DAY, DECILE
+from revisit.columns import COPIES, DAY, DECILE, USER
 from revisit.functions.days import is_late
 from revisit.jobs.daily_scoring import Scorer
 from revisit.jobs.steps import step
 from revisit.operators.ranking import apply_cuts, decile_cuts
-from revisit.operators.scoring import published_rows, scorable_rows
+from revisit.operators.scoring import scorable_rows
 from revisit.sources import scratch
 from revisit.sources.local import local_frame
-from revisit.sources.partitioned import PartitionedTable
+from revisit.sources.outputs import Outputs
+from revisit.sources.receipts import Receipt
+
+_RECEIPTS = {"ds": "string", "n_rows": "bigint", "loaded_until": "string"}
 
 _REPORT = {
     "ds": "string",
@@ -24,55 +29,64 @@ _REPORT = {
 }
 
 
-def repair_late_days(
-    scorer: Scorer, table: PartitionedTable, first_day: date = date.min
-) -> DataFrame:
+def repair_late_days(scorer: Scorer, outputs: Outputs, first_day: date = date.min) -> DataFrame:
     """Rank and publish again each day to which late rows add scores; leave all others untouched.
 
     Returns one row per day from ``first_day``: its size before (``n_first``) and after
     (``n_final``), whether it was ``rewritten``, and how many of its earlier rows changed decile
-    (``n_moved``). A day is judged by its size, so a second repair finds nothing to do.
+    (``n_moved``). A day is judged by the rows beyond its receipt, so a changed audience neither
+    hides late rows nor causes a repair, and a second repair finds nothing to do.
     """
+    in_range = F.col(DAY) >= first_day.isoformat()
+
+    def published_sizes() -> dict[str, int]:
+        return _by_day(outputs.scores.read().where(in_range).groupBy(DAY).count())
+
     with step("find the days that gained rows"):
-        in_range = F.col(DAY) >= first_day.isoformat()
-        before = _by_day(table.read().where(in_range).groupBy(DAY).count())
-        due = _by_day(_sizes_of_days_with_late_rows(scorer, in_range))
-        grown = {day: size for day, size in due.items() if size > before.get(day, 0)}
-    moved = _republish(scorer, table, sorted(grown)) if grown else {}
+        before = published_sizes()
+        days = _days_with_new_scores(scorer, outputs.receipts.read(), in_range)
+    moved = _republish(scorer, outputs, days) if days else {}
     report = [
         {
             "ds": day,
             "n_first": before.get(day, 0),
             "n_final": size,
-            "rewritten": day in grown,
+            "rewritten": day in days,
             "n_moved": moved.get(day, 0),
         }
-        for day, size in sorted((before | grown).items())
+        for day, size in sorted((published_sizes() if days else before).items())
     ]
-    return local_frame(table.spark, report, _REPORT)
+    return local_frame(outputs.spark, report, _REPORT)
 
 
-def _sizes_of_days_with_late_rows(scorer: Scorer, in_range: Column) -> DataFrame:
-    """Reads four narrow columns; no model is applied until a day is known to need it."""
-    return (
-        scorer.audience.attach(scorable_rows(scorer.features.where(in_range)))
-        .groupBy(DAY)
-        .agg(F.sum(COPIES).alias("size"), F.bool_or(is_late()).alias("has_late_rows"))
-        .where("has_late_rows")
-        .select(DAY, "size")
-    )
+def _days_with_new_scores(
+    scorer: Scorer, receipts: Mapping[str, Receipt], in_range: Column
+) -> list[str]:
+    """Reads four narrow columns; no model is applied until a day is known to need it.
+
+    A row is new if it came after the day's receipt or, without one, after the day was due. Rows
+    that a receipt has not counted although they claim to be older cannot be singled out, so they
+    get their day redone whoever they belong to.
+    """
+    records = ({DAY: day} | asdict(receipt) for day, receipt in receipts.items())
+    one_per_day = F.broadcast(local_frame(scorer.features.sparkSession, records, _RECEIPTS))
+    rows = scorable_rows(scorer.features.where(in_range)).select(USER, DAY, "loaded_at")
+    is_new = F.coalesce(F.col("loaded_at") > F.col("loaded_until").cast("timestamp_ntz"), is_late())
+    adds_scores = F.bool_or(is_new & F.col(COPIES).isNotNull())
+    uncounted = F.count_if(~is_new) > F.first("n_rows")
+    by_day = scorer.audience.attach(rows, "left").join(one_per_day, DAY, "left").groupBy(DAY)
+    return sorted(day for day, due in by_day.agg(adds_scores | uncounted).collect() if due)
 
 
-def _republish(scorer: Scorer, table: PartitionedTable, days: list[str]) -> dict[str, int]:
-    with scratch.scope(table.spark):
+def _republish(scorer: Scorer, outputs: Outputs, days: list[str]) -> dict[str, int]:
+    with scratch.scope(outputs.spark):
         with step("score and rank"):
             scores = scratch.stage(scorer.score(days))
             cuts = decile_cuts(scores)
             # The new cuts tell an old row's new decile, so old and new rows need not be matched.
-            compared = apply_cuts(table.read(days), cuts, into="new_decile")
+            compared = apply_cuts(outputs.scores.read(days), cuts, into="new_decile")
             moved = _by_day(compared.where(f"new_decile != {DECILE}").groupBy(DAY).count())
-        with step("publish the scores"):
-            table.overwrite(published_rows(apply_cuts(scores, cuts)), days)
+        scorer.write(apply_cuts(scores, cuts), days, outputs)
     return moved
 
 

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from revisit.jobs.steps import step
+from revisit.models.forest import Model
 from revisit.models.linear import LinearModel
 from revisit.models.spark_ml import as_linear_model
 from revisit.sources import schemas
@@ -14,13 +15,17 @@ from revisit.sources.outputs import Outputs
 from revisit.sources.warehouse import Warehouse
 
 
-def publish_model(outputs: Outputs, model: LinearModel) -> None:
-    """Make ``model`` live, archiving its predecessor, and write its coefficients."""
+def publish_model(outputs: Outputs, model: Model, export: PipelineModel | None = None) -> None:
+    """Make ``model`` live, archiving its predecessor, and write its coefficients.
+
+    A forest has none, so it empties any that an earlier retrain of its date has left.
+    """
     with step("save the model"):
-        outputs.models.publish(model)
+        outputs.models.publish(model, export)
     with step("publish the coefficients"):
-        saved = local_frame(outputs.spark, [model.to_record()], schemas.SAVED_MODELS)
-        publish_coefficients(outputs, saved)
+        weights = model.input_records() if isinstance(model, LinearModel) else []
+        rows = local_frame(outputs.spark, weights, schemas.COEFFICIENTS).coalesce(1)
+        outputs.coefficients.overwrite(rows, [model.retrain_date.isoformat()])
 
 
 def publish_coefficients(outputs: Outputs, saved_models: DataFrame) -> None:

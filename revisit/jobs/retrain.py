@@ -7,16 +7,21 @@ from datetime import date
 from revisit.columns import INPUTS, LABEL
 from revisit.jobs.model_release import publish_model
 from revisit.jobs.steps import log, step
+from revisit.models.forest import FOREST, Model, fit_forest
+from revisit.models.linear import LOGISTIC
 from revisit.models.logistic import MAX_ITERATIONS, Fit, Penalty, fit_logistic
+from revisit.models.spark_ml import stages_of
 from revisit.models.training import TrainingSet
 from revisit.models.validation import Evaluation, cross_validate, evaluate
 from revisit.operators import sampling
-from revisit.operators.cohorts import training_rows, was_mailed
+from revisit.operators.cohorts import is_training_day, training_rows, was_mailed
 from revisit.sources import schemas, scratch
 from revisit.sources.local import local_frame
 from revisit.sources.outputs import Outputs
 from revisit.sources.warehouse import Warehouse
 
+KINDS = (LOGISTIC, FOREST)
+
 PENALTY_GRID = tuple(
     Penalty(strength, l1_share) for strength in (0.001, 0.01, 0.1) for l1_share in (0.3, 0.7)
 )
@@ -24,14 +29,15 @@ PENALTY_GRID = tuple(
 
 @dataclass(frozen=True)
 class Retrained:
-    fit: Fit
+    model: Model
+    n_train: int
     holdout: Evaluation
 
     def metrics(self) -> dict:
         """The run's row of the metrics table."""
         return {
-            "retrain_date": self.fit.model.retrain_date,
-            "n_train": self.fit.n_rows,
+            "retrain_date": self.model.retrain_date,
+            "n_train": self.n_train,
             "n_holdout": self.holdout.n_rows,
             "area_under_roc": self.holdout.area_under_roc,
             "area_under_pr": self.holdout.area_under_pr,
@@ -54,15 +60,20 @@ def retrain(
     penalty: Penalty = Penalty(),
     min_sends: int | None = None,
     max_iterations: int = MAX_ITERATIONS,
+    kind: str = LOGISTIC,
 ) -> Retrained:
     """Fit on 70% of a sample of the training window, test on the rest, and publish.
 
     Nothing is written until the model has been fitted and measured, so a failure leaves the old
     model live. With ``min_sends``, only users who got more mails than that are learnt from.
+    ``kind`` is one of ``KINDS``. A regression is also exported as a Spark ML pipeline, and only it
+    takes a ``penalty`` and ``max_iterations``.
     """
+    if kind not in KINDS:
+        raise ValueError(f"the kind of model must be one of {KINDS}, not {kind!r}")
     with scratch.scope(warehouse.spark):
         with step("read the training window"):
-            features = warehouse.features()
+            features = warehouse.checked_features(is_training_day(run_date))
             if min_sends is not None:
                 features = features.where(was_mailed(min_sends))
             drawn = sampling.sample(training_rows(features, run_date), sample_rate)
@@ -72,10 +83,15 @@ def retrain(
             staged = scratch.stage(sampling.with_subset(drawn).select("subset", LABEL, *INPUTS))
             train, holdout = sampling.subsets(staged)
         with step("fit the model"):
-            fit = fit_logistic(TrainingSet.of(train), run_date, penalty, max_iterations)
+            training = TrainingSet.of(train)
+            if kind == FOREST:
+                model, export = fit_forest(training, run_date), None
+            else:
+                fit = fit_logistic(training, run_date, penalty, max_iterations)
+                model, export = fit.model, stages_of(warehouse.spark, fit)
         with step("evaluate the holdout"):
-            result = Retrained(fit, evaluate(fit.model, holdout))
-    publish_model(outputs, fit.model)
+            result = Retrained(model, training.n_rows, evaluate(model, holdout))
+    publish_model(outputs, model, export)
     with step("publish the metrics"):
         row = local_frame(outputs.spark, [result.metrics()], schemas.METRICS)
         outputs.metrics.overwrite(row, [run_date.isoformat()])
@@ -91,10 +107,10 @@ def tune(
 ) -> Tuned:
     """Choose a penalty by cross-validation, the first on a tie; refit on all rows and publish."""
     with step("read the training window"):
-        labelled = training_rows(warehouse.features(), run_date)
+        labelled = training_rows(warehouse.checked_features(is_training_day(run_date)), run_date)
     with step("cross-validate"), scratch.scope(warehouse.spark):
         mean_roc = dict(zip(penalties, cross_validate(labelled, run_date, penalties)))
     with step("fit the model"):
         fit = fit_logistic(TrainingSet.of(labelled), run_date, max(penalties, key=mean_roc.get))
-    publish_model(outputs, fit.model)
+    publish_model(outputs, fit.model, stages_of(warehouse.spark, fit))
     return Tuned(mean_roc, fit)

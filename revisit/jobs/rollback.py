@@ -2,13 +2,14 @@
 
 from datetime import date
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revisit import schedule
 from revisit.columns import DAY
 from revisit.jobs.backfill import BATCH_ROWS, batches, publish_history
+from revisit.jobs.daily_scoring import Scorer
 from revisit.jobs.steps import log, step
-from revisit.operators import eligibility
 from revisit.operators.cohorts import rows_per_day
 from revisit.sources import scratch
 from revisit.sources.outputs import Outputs
@@ -20,31 +21,48 @@ def roll_back(
 ) -> list[str]:
     """Make the predecessor of that date's model live, and rescore the bad model's days with it.
 
-    Returns the days of the score history that were rewritten. What is left to do is read from
-    the table itself: a day is redone if it still names the bad model, or falls in its time and is
-    not whole. A second call therefore finishes a stopped rollback and otherwise does nothing.
+    Returns the days that were rewritten, in the score table or in the score history. What is left
+    to do is read from the outputs themselves, so a second call finishes a stopped rollback and
+    otherwise does nothing. The score table comes first, since mailing reads it.
     """
     with step("read the warehouse tables"):
-        features, dimensions = warehouse.features(), warehouse.dimensions()
+        features = warehouse.features()
+        warehouse.dimensions()
     with step("restore the previous model"):
         restored = outputs.models.withdraw(retrain_date)
     if restored is None:
         log.warning("the model of %s has no predecessor and stays live", retrain_date)
         return []
 
-    table = outputs.score_history
     with step("find the days to score"):
-        in_its_time = F.col(DAY) >= schedule.scoring_day(retrain_date)
-        scored_by_it = F.col("retrain_date") == retrain_date
-        spoilt = rows_per_day(table.read().where(in_its_time & scored_by_it))
-        sound = table.finished() - spoilt.keys()
-        pending = rows_per_day(features.where(in_its_time & ~F.col(DAY).isin(sound)))
-        pending = dict(sorted((spoilt | pending).items()))
-    if pending:
+        in_scores = _spoilt_scores(outputs, retrain_date)
+        in_history = _spoilt_history(features, outputs, retrain_date)
+    if in_scores or in_history:
         with scratch.scope(warehouse.spark):
-            with step("find the eligible users"):
-                audience = eligibility.audience(dimensions)
-            models = outputs.models.history()
-            for days in batches(pending, batch_rows):
-                publish_history(features, audience, models, days, table)
-    return list(pending)
+            scorer, models = Scorer.load(warehouse, outputs), outputs.models.history()
+            for days in batches(in_scores, batch_rows):
+                scorer.publish(days, outputs)
+            for days in batches(in_history, batch_rows):
+                publish_history(warehouse, scorer.audience, models, days, outputs.score_history)
+    return sorted(in_scores | in_history)
+
+
+def _spoilt_scores(outputs: Outputs, retrain_date: date) -> dict[str, int]:
+    """The days, with their rows, whose receipt names the model or that lack one in its time."""
+    receipts, its_date = outputs.receipts.read(), retrain_date.isoformat()
+    named = {day: one.n_rows for day, one in receipts.items() if one.retrain_date == its_date}
+    unaccounted = _in_its_time(retrain_date) & ~F.col(DAY).isin(list(receipts))
+    return dict(sorted((named | rows_per_day(outputs.scores.read().where(unaccounted))).items()))
+
+
+def _spoilt_history(features: DataFrame, outputs: Outputs, retrain_date: date) -> dict[str, int]:
+    """The days, with their rows, that still name the model or are not whole in its time."""
+    table, in_its_time = outputs.score_history, _in_its_time(retrain_date)
+    spoilt = rows_per_day(table.read().where(in_its_time & (F.col("retrain_date") == retrain_date)))
+    sound = table.finished() - spoilt.keys()
+    pending = rows_per_day(features.where(in_its_time & ~F.col(DAY).isin(sound)))
+    return dict(sorted((spoilt | pending).items()))
+
+
+def _in_its_time(retrain_date: date) -> Column:
+    return F.col(DAY) >= schedule.scoring_day(retrain_date)

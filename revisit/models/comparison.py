@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from revisit.columns import COPIES, DAY, DECILE, LABEL, PROBABILITY, USER
 from revisit.functions.numeric import sigmoid
-from revisit.models.forest import Forest, fit_forest
-from revisit.models.linear import LinearModel
+from revisit.models.forest import FOREST, Forest, fit_forest
+from revisit.models.linear import LOGISTIC, LinearModel
 from revisit.models.logistic import fit_logistic
 from revisit.models.training import TrainingSet, in_parallel
 from revisit.operators.areas import exact_areas
@@ -21,9 +21,6 @@ from revisit.operators.lookup import Lookup
 from revisit.operators.ranking import from_each_cutoff, with_deciles
 from revisit.sources import scratch
 
-LOGISTIC = "logistic"
-FOREST = "forest"
-
 # The part of a user's 30-day gross profit that one week of activity is taken to bring.
 _WEEK = 7 / 30
 
@@ -45,7 +42,7 @@ class Rivals:
 
     @classmethod
     def fit(cls, training: TrainingSet, retrain_date: date) -> Rivals:
-        fits = [partial(fit_logistic, training, retrain_date), partial(fit_forest, training)]
+        fits = [partial(fit, training, retrain_date) for fit in (fit_logistic, fit_forest)]
         fit, forest = in_parallel(training.rows.sparkSession, call, fits)
         return cls(fit.model, forest)
 

@@ -1,25 +1,34 @@
-"""The random forest, kept as a yardstick for the logistic regression."""
+"""The random forest, as a yardstick for the logistic regression or in its place."""
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
+from datetime import date
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from revisit.columns import LABEL, PROBABILITY
+from revisit.columns import COPIES, LABEL, PROBABILITY
 from revisit.functions.fence import with_fenced_column
 from revisit.functions.hashing import row_hash
+from revisit.models.linear import LinearModel, bounds_record
 from revisit.models.scaling import Bounds, scaled_vector
 from revisit.models.training import TrainingSet
+from revisit.operators.repeats import numbered_copies
 from revisit.operators.sampling import SEED
 
+FOREST = "forest"
+
 TREES = 100
 DEPTH = 9
 
 # While the forest grows, a row carries a bootstrap count and a node id per tree: about 2 kB.
 _ROWS_PER_TASK = 250_000
+_LEAST_TASKS = 8
 
 # Rows that are alike in these take the same branches, so next to each other they hit the
 # processor's cache.
@@ -28,13 +37,25 @@ _ACTIVITY = ("page_views", "unique_deal_views", "page_views_7d")
 
 @dataclass(frozen=True)
 class Forest:
-    trees: RandomForestClassificationModel
+    """``uid`` tells fits apart. The trees are large, so ``load`` is called only to use them."""
+
+    retrain_date: date
     bounds: Bounds
+    uid: str
+    load: Callable[[], RandomForestClassificationModel] = field(compare=False, repr=False)
+
+    @cached_property
+    def trees(self) -> RandomForestClassificationModel:
+        return self.load()
+
+    def to_record(self) -> dict:
+        """All but the trees."""
+        identity = {"kind": FOREST, "retrain_date": self.retrain_date, "uid": self.uid}
+        return identity | bounds_record(self.bounds)
 
     def with_probability(self, cleaned: DataFrame, into: str = PROBABILITY) -> DataFrame:
-        """Add the forest's probability of a visit."""
-        rows = _dealt_out(cleaned, cleaned.count())
-        votes = self.trees.transform(rows.withColumn("features", scaled_vector(self.bounds)))
+        """Add the forest's probability of a visit, in the tasks that read the rows."""
+        votes = self.trees.transform(cleaned.withColumn("features", scaled_vector(self.bounds)))
         scored = with_fenced_column(votes, into, vector_to_array("votes")[1])
         return scored.drop("features", "votes")
 
@@ -54,16 +75,21 @@ class Forest:
         ]
 
 
+Model = LinearModel | Forest
+
+
 def fit_forest(
-    training: TrainingSet, trees: int = TREES, depth: int = DEPTH, seed: int = SEED
+    training: TrainingSet,
+    retrain_date: date,
+    trees: int = TREES,
+    depth: int = DEPTH,
+    seed: int = SEED,
 ) -> Forest:
-    """Raises ``MissingLabelError`` unless the rows hold both labels."""
+    """The same rows and seed give the same forest, in any layout and on any cluster.
+
+    Raises ``MissingLabelError`` unless the rows hold both labels.
+    """
     training.require_both_labels()
-    rows = training.rows.selectExpr(LABEL, *(r.name for r in training.bounds))
-    # Bootstrap counts follow the order of the rows. Sorting fixes that order, so a partition
-    # that is lost with its executor is rebuilt with the counts that the trees began with.
-    order = (*_ACTIVITY, row_hash(rows.schema.fields, seed))
-    ordered = _dealt_out(rows, training.n_rows).sortWithinPartitions(*order)
     estimator = RandomForestClassifier(
         labelCol=LABEL,
         numTrees=trees,
@@ -73,11 +99,19 @@ def fit_forest(
         checkpointInterval=-1,
         probabilityCol="votes",
     )
-    fitted = estimator.fit(replace(training, rows=ordered).vectors())
-    return Forest(fitted.setRawPredictionCol("").setPredictionCol(""), training.bounds)
+    fitted = estimator.fit(replace(training, rows=_laid_out(training, seed)).vectors())
+    fitted.setRawPredictionCol("").setPredictionCol("")
+    return Forest(retrain_date, training.bounds, fitted.uid, lambda: fitted)
+
 
+def _laid_out(training: TrainingSet, seed: int) -> DataFrame:
+    """The rows in partitions and an order that follow from their values alone.
 
-def _dealt_out(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Even tasks for every core. Walking the trees costs far more than this shuffle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, math.ceil(n_rows / _ROWS_PER_TASK)))
+    Bootstrap counts go by a row's place, so this also rebuilds a lost partition with the counts
+    that the trees began with. Equal rows are numbered first, or they would all hash to one task.
+    """
+    equal = training.rows.groupBy(LABEL, *(r.name for r in training.bounds))
+    rows = numbered_copies(equal.agg(F.count("*").alias(COPIES)))
+    rows = rows.withColumn("_hash", row_hash(rows.schema.fields, seed))
+    tasks = max(_LEAST_TASKS, math.ceil(training.n_rows / _ROWS_PER_TASK))
+    return rows.repartition(tasks, "_hash").sortWithinPartitions(*_ACTIVITY, "_hash")

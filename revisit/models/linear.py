@@ -14,10 +14,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revisit.columns import PROBABILITY
 from revisit.functions import sql
 from revisit.functions.fence import with_fenced_column
+from revisit.functions.numeric import sigmoid
 from revisit.models.scaling import CONSTANT_SCALED, Bounds, Range
 
+LOGISTIC = "logistic"
 MARGIN = "margin"
 
 
@@ -47,20 +50,12 @@ class LinearModel:
     @classmethod
     def from_record(cls, record: Mapping) -> LinearModel:
         """From the fields of a ``saved_models`` row."""
-        if not len(record["feats"]) == len(record["mins"]) == len(record["maxs"]):
-            raise ModelError("inputs and bounds differ in number")
-        bounds = tuple(map(Range, record["feats"], record["mins"], record["maxs"]))
-        return cls(record["retrain_date"], record["intercept"], tuple(record["coefs"]), bounds)
+        weights = tuple(record["coefs"])
+        return cls(record["retrain_date"], record["intercept"], weights, bounds_of(record))
 
     def to_record(self) -> dict:
-        return {
-            "retrain_date": self.retrain_date,
-            "intercept": self.intercept,
-            "feats": [r.name for r in self.bounds],
-            "coefs": list(self.coefs),
-            "mins": [r.low for r in self.bounds],
-            "maxs": [r.high for r in self.bounds],
-        }
+        weights = {"intercept": self.intercept, "coefs": list(self.coefs)}
+        return {"retrain_date": self.retrain_date} | weights | bounds_record(self.bounds)
 
     def input_records(self) -> list[dict]:
         """One record per input, in the model's order."""
@@ -84,6 +79,10 @@ class LinearModel:
         terms = [f"{sql.number(s)} * {r.shifted_sql()}" for s, r in zip(slopes, self.bounds) if s]
         return with_fenced_column(cleaned, into, F.expr(" + ".join([sql.number(base), *terms])))
 
+    def with_probability(self, cleaned: DataFrame) -> DataFrame:
+        """Add ``margin`` and the probability of a visit."""
+        return self.with_margin(cleaned).withColumn(PROBABILITY, sigmoid(MARGIN))
+
     def unscaled(self, origin: Bounds) -> tuple[float, list[float]]:
         """The margin with every input at the low end of ``origin``, and its slope per raw unit."""
         base, slopes = self.intercept, []
@@ -94,6 +93,21 @@ class LinearModel:
         return base, slopes
 
 
+def bounds_of(record: Mapping) -> Bounds:
+    """The inputs of a stored model, in order, with their ranges."""
+    if not len(record["feats"]) == len(record["mins"]) == len(record["maxs"]):
+        raise ModelError("inputs and bounds differ in number")
+    return tuple(map(Range, record["feats"], record["mins"], record["maxs"]))
+
+
+def bounds_record(bounds: Bounds) -> dict:
+    return {
+        "feats": [r.name for r in bounds],
+        "mins": [r.low for r in bounds],
+        "maxs": [r.high for r in bounds],
+    }
+
+
 def with_margins(
     cleaned: DataFrame, models: Sequence[LinearModel], only: Column | None = None
 ) -> DataFrame:

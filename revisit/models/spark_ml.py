@@ -1,19 +1,21 @@
 """Exchange the model with tools that expect a stock Spark ML pipeline."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import MinMaxScaler, MinMaxScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from revisit.columns import INPUTS, LABEL, OLD_SPELLINGS, PROBABILITY
 from revisit.functions.fence import with_fenced_column
 from revisit.models.linear import LinearModel, ModelError
-from revisit.models.logistic import Penalty, estimator
+from revisit.models.logistic import Fit, Penalty, estimator
 from revisit.models.scaling import Range
 from revisit.models.training import TrainingSet
+from revisit.sources.local import local_frame
 
 _STAGES = [VectorAssembler, MinMaxScalerModel, LogisticRegressionModel]
 
@@ -21,14 +23,24 @@ _STAGES = [VectorAssembler, MinMaxScalerModel, LogisticRegressionModel]
 def fit_stages(training: TrainingSet, penalty: Penalty = Penalty()) -> PipelineModel:
     """The model of ``logistic.fit_logistic`` as an assembler, a scaler and a regression."""
     training.require_both_labels()
-    stages = [
-        VectorAssembler(inputCols=list(INPUTS), outputCol="inputs"),
-        MinMaxScaler(inputCol="inputs", outputCol="features"),
-        estimator(penalty),
-    ]
+    stages = [*_scaling_stages(INPUTS), estimator(penalty)]
     return Pipeline(stages=stages).fit(training.rows.selectExpr(LABEL, *INPUTS))
 
 
+def stages_of(spark: SparkSession, fit: Fit) -> PipelineModel:
+    """A finished fit as those three stages. The scaler learns from just the two rows of bounds."""
+    bounds = fit.model.bounds
+    extremes = [{r.name: r.low for r in bounds}, {r.name: r.high for r in bounds}]
+    stages = [*_scaling_stages([r.name for r in bounds]), fit.regression]
+    schema = {r.name: "double" for r in bounds}
+    return Pipeline(stages=stages).fit(local_frame(spark, extremes, schema).coalesce(1))
+
+
+def _scaling_stages(inputs: Sequence[str]) -> tuple[VectorAssembler, MinMaxScaler]:
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="inputs")
+    return assembler, MinMaxScaler(inputCol="inputs", outputCol="features")
+
+
 def with_probability(
     cleaned: DataFrame, fitted: PipelineModel, into: str = PROBABILITY
 ) -> DataFrame:

@@ -15,9 +15,13 @@ from revisit.operators.cleaning import clean
 ROBOT_PAGE_VIEWS = 1000
 
 
+def is_training_day(run_date: date) -> Column:
+    """Whether ``ds``, compared as text, lies in the run date's training window."""
+    return F.col(DAY).between(*schedule.training_window(run_date))
+
+
 def in_training_window(rows: DataFrame, run_date: date) -> DataFrame:
-    """Rows whose ``ds``, compared as text, lies in the run date's training window."""
-    return rows.where(F.col(DAY).between(*schedule.training_window(run_date)))
+    return rows.where(is_training_day(run_date))
 
 
 def on_days(rows: DataFrame, days: Collection[str]) -> DataFrame:

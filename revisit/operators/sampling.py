@@ -45,10 +45,15 @@ def sample(rows: DataFrame, rate: float = SAMPLE_RATE, seed: int = SEED) -> Data
     return _with_draw(rows, seed, _Purpose.SAMPLE).where(F.col("_draw") < rate).drop("_draw")
 
 
-def with_subset(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``subset``: 'train' with chance ``train_share``, else 'holdout'."""
+def with_subset(
+    rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED, by: str | None = None
+) -> DataFrame:
+    """Add ``subset``: 'train' with chance ``train_share``, else 'holdout'.
+
+    With ``by``, each value of that column is drawn once for all its rows.
+    """
     subset = F.when(F.col("_draw") < train_share, TRAIN).otherwise(HOLDOUT)
-    return _with_draw(rows, seed, _Purpose.SPLIT).withColumn("subset", subset).drop("_draw")
+    return _with_draw(rows, seed, _Purpose.SPLIT, by).withColumn("subset", subset).drop("_draw")
 
 
 def subsets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -79,7 +84,7 @@ def with_shuffle_position(rows: DataFrame, seed: int = SEED) -> DataFrame:
     return numbered.selectExpr(f"{position} AS shuffle_position", *rows.columns)
 
 
-def _with_draw(rows: DataFrame, seed: int, purpose: _Purpose) -> DataFrame:
-    """Add ``_draw``, uniform in [0, 1)."""
-    draw = unit_interval(row_hash(rows.schema.fields, seed, purpose))
+def _with_draw(rows: DataFrame, seed: int, purpose: _Purpose, by: str | None = None) -> DataFrame:
+    """Add ``_draw``, uniform in [0, 1), from all columns or from the column ``by``."""
+    draw = unit_interval(row_hash([rows.schema[by]] if by else rows.schema.fields, seed, purpose))
     return with_fenced_column(rows, "_draw", draw)

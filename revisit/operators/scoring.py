@@ -4,14 +4,15 @@ Rows are scored before they meet the audience, so if that join has to shuffle, i
 columns instead of all the inputs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revisit import schedule
 from revisit.columns import COPIES, DAY, OUTCOME, PROBABILITY, SEGMENT, USER
 from revisit.functions.numeric import sigmoid
+from revisit.models.forest import Model
 from revisit.models.linear import MARGIN, LinearModel, with_margins
 from revisit.operators.cleaning import clean
 from revisit.operators.cohorts import on_valid_days, was_mailed
@@ -31,35 +32,42 @@ def scorable_rows(features: DataFrame) -> DataFrame:
     return clean(on_valid_days(features.where(was_mailed())), carry=["sends_30d", "loaded_at"])
 
 
-def with_probability(cleaned: DataFrame, model: LinearModel) -> DataFrame:
-    """Add the model's ``margin`` and ``positive_probability``."""
-    return model.with_margin(cleaned).withColumn(PROBABILITY, sigmoid(MARGIN))
-
-
 def with_prediction(scores: DataFrame) -> DataFrame:
     """Add ``prediction``: 1 where a visit is more likely than not."""
     return scores.withColumn("prediction", (F.col(PROBABILITY) > THRESHOLD).cast("double"))
 
 
 def score(
-    features: DataFrame, audience: Lookup, model: LinearModel, carry: Sequence[str] = CARRIED
+    features: DataFrame, audience: Lookup, model: Model, carry: Sequence[str] = CARRIED
 ) -> DataFrame:
     """The user, day, ``carry``, probability and ``copies`` of the audience's scorable rows."""
     rows = scorable_rows(features)
-    scored = with_probability(rows, model).select(USER, DAY, *carry, PROBABILITY)
+    scored = model.with_probability(rows).select(USER, DAY, *carry, PROBABILITY)
     return audience.attach(scored, keys_from=rows)
 
 
-def score_as_of(features: DataFrame, audience: Lookup, models: Sequence[LinearModel]) -> DataFrame:
+def score_as_of(features: DataFrame, audience: Lookup, models: Sequence[Model]) -> DataFrame:
     """Score each day with the model that was live when it was due, adding its ``retrain_date``.
 
     ``models`` come oldest first. Days before the first model give no rows.
     """
-    was_live = [f"int({DAY} >= '{schedule.scoring_day(model.retrain_date)}')" for model in models]
-    newest = F.expr(" + ".join(["-1", *was_live]))
-    rows = scorable_rows(features.where(newest >= 0))
-    scored = with_margins(rows, models, only=newest).withColumn(PROBABILITY, sigmoid(MARGIN))
-    return audience.attach(scored.select(USER, DAY, "retrain_date", PROBABILITY), keys_from=rows)
+    live = _live_index(models)
+    linear = {index: model for index, model in enumerate(models) if isinstance(model, LinearModel)}
+    regressions = list(linear.values())
+    rows = scorable_rows(features.where(live.isin(list(linear))))
+    scored = with_margins(rows, regressions, only=_live_index(regressions))
+    scored = scored.select(USER, DAY, "retrain_date", sigmoid(MARGIN).alias(PROBABILITY))
+    for index, model in enumerate(models):
+        if index not in linear:
+            more = model.with_probability(scorable_rows(features.where(live == index)))
+            scored = scored.union(more.select(USER, DAY, F.lit(model.retrain_date), PROBABILITY))
+    return audience.attach(scored, keys_from=scorable_rows(features.where(live >= 0)))
+
+
+def _live_index(models: Sequence[Model]) -> Column:
+    """The last of the models that existed when a row's day was due, or -1."""
+    existed = [f"int({DAY} >= '{schedule.scoring_day(model.retrain_date)}')" for model in models]
+    return F.expr(" + ".join(["-1", *existed]))
 
 
 def latest_per_user_day(rows: DataFrame, *values: str) -> DataFrame:
@@ -72,12 +80,20 @@ def latest_per_user_day(rows: DataFrame, *values: str) -> DataFrame:
 
 
 def latest_margins(
-    features: DataFrame, audience: Lookup, model: LinearModel, carry: Sequence[str] = ()
+    features: DataFrame,
+    audience: Lookup,
+    model: LinearModel,
+    carry: Sequence[str] = (),
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Per eligible user and day, the ``margin`` and ``carry`` of the row that was loaded last."""
-    rows = scorable_rows(features.where(F.col(USER).isNotNull()))
-    margins = model.with_margin(rows).select(USER, DAY, "loaded_at", MARGIN, *carry)
-    return latest_per_user_day(audience.attach(margins, keys_from=rows), MARGIN, *carry)
+    """Per eligible user and day, the ``margin`` and ``carry`` of the row that was loaded last.
+
+    ``derive`` can add columns to carry while the inputs are still at hand. The audience is joined
+    last, when every user is down to one row a day and so none is a hot key.
+    """
+    rows = model.with_margin(scorable_rows(features.where(F.col(USER).isNotNull())))
+    latest = latest_per_user_day(derive(rows) if derive else rows, MARGIN, *carry)
+    return audience.attach(latest, skewed=False).drop(COPIES)
 
 
 def score_once_per_user(

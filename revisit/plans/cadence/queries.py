@@ -12,6 +12,7 @@ from revisit.operators.cohorts import on_days
 from revisit.operators.ranking import ranked_by_day
 from revisit.plans.common import RUN_DATE
 from revisit.reports import cadence
+from revisit.reports.lift import control_lift
 from revisit.sources.warehouse import Warehouse
 
 # A plan looks at the days that this many nightly runs have scored.
@@ -27,6 +28,14 @@ def mail_fatigue(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     return cadence.fatigue(ranked_by_day(scores, *cadence.FATIGUE_COLUMNS))
 
 
+def mail_control_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits, profit and opt-outs that one more mail causes, by decile and by frequency."""
+    warehouse = Warehouse(spark, data_dir)
+    features, audience = warehouse.features(), eligibility.audience(warehouse.dimensions())
+    scores = scoring.score_once_per_user(features, audience, warehouse.live_model(), ["sends_30d"])
+    return control_lift(warehouse.read("mail_log"), scores, features, warehouse.read("user_orders"))
+
+
 def mail_cadence_plan(
     spark: SparkSession,
     data_dir: str,

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from revisit.jobs.steps import StepFailed, log
 from revisit.models.training import MissingLabelError
@@ -30,10 +30,14 @@ def outputs_with_live_model(warehouse: Warehouse) -> Outputs:
     return outputs
 
 
-def live_scores(warehouse: Warehouse) -> DataFrame:
-    """Every valid day, scored with the live model for today's audience."""
+def live_scores(warehouse: Warehouse, days: Column | None = None) -> DataFrame:
+    """Every valid day, or those that ``days`` picks, scored by the live model for today's audience.
+
+    Pick days here and not afterwards: a filter cannot reach the scan through a salted join.
+    """
+    features = warehouse.features() if days is None else warehouse.features().where(days)
     audience = eligibility.audience(warehouse.dimensions())
-    return scoring.score(warehouse.features(), audience, warehouse.live_model())
+    return scoring.score(features, audience, warehouse.live_model())
 
 
 @contextmanager

@@ -37,9 +37,8 @@ def decile_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decile_gains(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Response, lift and cumulative gain of the deciles, over the days with complete outcomes."""
-    scores = live_scores(Warehouse(spark, data_dir))
-    complete = scores.where(F.col(DAY) <= schedule.last_labelled_day(run_date))
-    return deciles.gains(ranked_by_day(complete, OUTCOME))
+    complete = F.col(DAY) <= schedule.last_labelled_day(run_date)
+    return deciles.gains(ranked_by_day(live_scores(Warehouse(spark, data_dir), complete), OUTCOME))
 
 
 def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:

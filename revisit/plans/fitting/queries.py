@@ -1,5 +1,6 @@
 """Queries that fit and compare models. A fit gives no rows if its own lack either label."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date, timedelta
@@ -162,7 +163,7 @@ def random_forest_holdout(
     rows = train_holdout_split(spark, data_dir, run_date)
     train, _ = sampling.subsets(rows)
     with unless_one_label():
-        scored = fit_forest(TrainingSet.of(train)).with_probability(rows)
+        scored = fit_forest(TrainingSet.of(train), run_date).with_probability(rows)
         return conformed(with_prediction(scored), _FOREST_SCORES)
     return local_frame(spark, [], _FOREST_SCORES)
 
@@ -171,16 +172,28 @@ def forest_vs_logistic(spark: SparkSession, data_dir: str, run_date: date = RUN_
     """Both kinds of model, fitted on the same 70% and measured on the same holdout.
 
     A user's neighbouring days fall on both sides of the split, which flatters the forest, as it
-    can recognise users. ``gross_profit_model_choice`` compares the two on later days.
+    can recognise users. ``forest_vs_logistic_by_user`` leaves it no such chance.
     """
-    train, holdout = sampling.subsets(train_holdout_split(spark, data_dir, run_date))
-    training = TrainingSet.of(train)
-    with unless_one_label():
-        areas = Rivals.fit(training, run_date).areas(holdout).where("area_under_roc IS NOT NULL")
-        n_train, n_holdout = F.lit(training.n_rows).cast("long"), F.col("n_rows")
-        sizes = {"n_train": n_train, "n_holdout": n_holdout, "n_rows": n_train + n_holdout}
-        return conformed(areas.withColumns(sizes), _COMPARISON)
-    return local_frame(spark, [], _COMPARISON)
+    return _compared(train_holdout_split(spark, data_dir, run_date), run_date)
+
+
+def forest_vs_logistic_by_user(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Both kinds of model, fitted on 70% of the users and measured on those that neither saw."""
+    rows = sampling.with_subset(training_cohort(spark, data_dir, run_date), by=USER)
+    users = Counter(dict(rows.groupBy("subset").agg(F.count_distinct(USER)).collect()))
+    return _compared(rows, run_date).selectExpr(
+        "model_kind",
+        "n_rows",
+        "n_train",
+        "n_holdout",
+        f"{users.total()}L AS n_users",
+        f"{users[sampling.TRAIN]}L AS n_train_users",
+        f"{users[sampling.HOLDOUT]}L AS n_holdout_users",
+        "area_under_roc",
+        "area_under_pr",
+    )
 
 
 def forest_feature_importance(
@@ -191,7 +204,7 @@ def forest_feature_importance(
     training = TrainingSet.of(train)
     records = []
     with unless_one_label():
-        records = fit_forest(training).importance_records()
+        records = fit_forest(training, run_date).importance_records()
     counted = (record | {"n_train": training.n_rows} for record in records)
     return local_frame(spark, counted, _IMPORTANCE)
 
@@ -216,6 +229,17 @@ def gross_profit_model_choice(
     return local_frame(spark, [], _PROFITS)
 
 
+def _compared(split: DataFrame, run_date: date) -> DataFrame:
+    train, holdout = sampling.subsets(split)
+    training = TrainingSet.of(train)
+    with unless_one_label():
+        areas = Rivals.fit(training, run_date).areas(holdout).where("area_under_roc IS NOT NULL")
+        n_train, n_holdout = F.lit(training.n_rows).cast("long"), F.col("n_rows")
+        sizes = {"n_train": n_train, "n_holdout": n_holdout, "n_rows": n_train + n_holdout}
+        return conformed(areas.withColumns(sizes), _COMPARISON)
+    return local_frame(split.sparkSession, [], _COMPARISON)
+
+
 def _fit_records(
     rows: DataFrame,
     inputs: Sequence[str],

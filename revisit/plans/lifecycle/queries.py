@@ -15,10 +15,12 @@ from revisit.jobs.daily_scoring import score_day
 from revisit.jobs.retrain import retrain, tune
 from revisit.jobs.rollback import roll_back
 from revisit.models import spark_ml
-from revisit.models.linear import MARGIN
+from revisit.models.forest import FOREST
+from revisit.models.linear import LOGISTIC, MARGIN
 from revisit.models.training import TrainingSet
 from revisit.operators.cleaning import clean
 from revisit.operators.cohorts import on_valid_days, training_rows
+from revisit.operators.scoring import with_prediction
 from revisit.plans.common import RUN_DATE, outputs_with_live_model, trial_outputs, unless_one_label
 from revisit.reports.explanation import ranked_coefficients
 from revisit.reports.performance import stored_model_check
@@ -55,6 +57,14 @@ _ROUNDTRIP = {
     "imported_probability": "double",
 }
 
+_EXPORTED = {
+    USER: "string",
+    DAY: "string",
+    "live_probability": "double",
+    "export_probability": "double",
+    "prediction": "double",
+}
+
 
 def retrain_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Retrain on a 1% sample, replace the live model, and return its weights and holdout areas."""
@@ -69,11 +79,29 @@ def retrain_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -
 
 def retrain_then_score(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Retrain without sampling, then score the due day with whichever model is live."""
+    return _retrain_then_score(Warehouse(spark, data_dir), run_date, LOGISTIC)
+
+
+def forest_retrain_then_score(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Make a random forest live, and publish the due day's deciles from its saved form."""
+    return _retrain_then_score(Warehouse(spark, data_dir), run_date, FOREST)
+
+
+def retrain_model_export(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Retrain, then score every row by the live model and by the export that others would load."""
     warehouse = Warehouse(spark, data_dir)
-    outputs = outputs_with_live_model(warehouse)
     with unless_one_label():
+        outputs = outputs_with_live_model(warehouse)
         retrain(warehouse, outputs, run_date, sample_rate=1)
-    return outputs.scores.read([score_day(warehouse, outputs, run_date).ds])
+        export = PipelineModel.load(outputs.models.export_path())
+        rows = outputs.models.live().with_margin(clean(warehouse.features()))
+        rows = with_prediction(spark_ml.with_probability(rows, export))
+        return rows.select(USER, DAY, sigmoid(MARGIN), PROBABILITY, "prediction").toDF(*_EXPORTED)
+    return local_frame(spark, [], _EXPORTED)
 
 
 def cross_validated_tuning(
@@ -141,3 +169,10 @@ def coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = trial_outputs(spark)
     model_release.publish_coefficients(outputs, Warehouse(spark, data_dir).read("saved_models"))
     return ranked_coefficients(outputs.coefficients.read())
+
+
+def _retrain_then_score(warehouse: Warehouse, run_date: date, kind: str) -> DataFrame:
+    outputs = outputs_with_live_model(warehouse)
+    with unless_one_label():
+        retrain(warehouse, outputs, run_date, sample_rate=1, kind=kind)
+    return outputs.scores.read([score_day(warehouse, outputs, run_date).ds])

@@ -49,8 +49,8 @@ def late_rows_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = outputs_with_live_model(warehouse)
     scorer = Scorer.load(warehouse, outputs)
     on_time = on_valid_days(scorer.features).where(~is_late())
-    replace(scorer, features=on_time).publish(rows_per_day(on_time), outputs.scores)
-    return repair_late_days(scorer, outputs.scores)
+    replace(scorer, features=on_time).publish(rows_per_day(on_time), outputs)
+    return repair_late_days(scorer, outputs)
 
 
 def current_score_upsert(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:

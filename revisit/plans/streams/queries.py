@@ -8,7 +8,7 @@ from revisit.plans.common import outputs_with_live_model, trial_outputs
 from revisit.reports import deciles
 from revisit.sources.warehouse import Warehouse
 from revisit.streaming.arrivals import count_arrivals
-from revisit.streaming.propensity import cooling_off, follow_users
+from revisit.streaming.propensity import cooling_off, follow_users, recent_days
 from revisit.streaming.runner import Feed
 from revisit.streaming.scoring import BATCH, append_scores, publish_deciles
 
@@ -34,7 +34,7 @@ def stream_user_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     outputs = outputs_with_live_model(warehouse)
     follow_users(Feed(warehouse, outputs)).awaitTermination()
-    return cooling_off(outputs.recent_days.read())
+    return cooling_off(recent_days(outputs).read())
 
 
 def stream_partition_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from revisit.operators.cohorts import has_plausible_outcome, on_valid_days, was_
 from revisit.operators.eligibility import Standing, standings
 from revisit.operators.lookup import Lookup
 from revisit.operators.ranking import apply_cuts, decile_cuts
-from revisit.operators.scoring import with_probability
+from revisit.operators.scoring import latest_per_user_day
 from revisit.reports.deciles import mean, n_rows
 from revisit.sources import scratch
 from revisit.sources.warehouse import Dimensions
@@ -41,16 +41,17 @@ def fatigue(ranked: DataFrame) -> DataFrame:
     """Per decile and weekly mails, the shares who came back, opened a mail, or had opted out.
 
     Users of one decile are alike in what the model sees, so reading along a decile shows where
-    more mail no longer goes with more visits. Give only days whose outcomes are complete.
+    more mail no longer goes with more visits. Give only days whose outcomes are complete. Opt-outs
+    are those of the 180 days before; ``reports.lift`` measures the ones that a mail causes.
     """
     return (
         ranked.where(has_plausible_outcome())
-        .groupBy(DECILE, _weekly_sends("sends_30d").alias("weekly_sends"))
+        .groupBy(DECILE, weekly_sends("sends_30d").alias("weekly_sends"))
         .agg(
             n_rows(),
             mean(f"int({OUTCOME} > 0)").alias("return_rate"),
             mean("int(next_7d_opens > 0)").alias("open_rate"),
-            mean("int(unsubs_180d > 0)").alias("opt_out_rate"),
+            mean("int(unsubs_180d > 0)").alias("prior_opt_out_rate"),
         )
     )
 
@@ -65,7 +66,7 @@ def plan(user_days: DataFrame, policy: CadencePolicy = CadencePolicy()) -> DataF
         F.max(DAY).alias("last_scored_ds"),
         F.count("*").alias("n_days"),
         F.expr(f"sum({DECILE}) div count(*) AS usual_decile"),
-        _weekly_sends(f"max_by(sends_30d, {DAY})").alias("current_sends"),
+        weekly_sends(f"max_by(sends_30d, {DAY})").alias("current_sends"),
     )
     current, target = F.col("current_sends"), F.col("target_sends")
     change = F.greatest(F.least(target - current, F.lit(policy.max_step)), F.lit(-policy.max_step))
@@ -79,21 +80,21 @@ def rested_scores(
     model: LinearModel,
     policy: CadencePolicy = CadencePolicy(),
 ) -> DataFrame:
-    """Per rested subscriber and day, the decile that their best row would reach among the mailed.
+    """Per rested subscriber and day, the decile that their last row would reach among the mailed.
 
     The cut points come from the mailed users alone, so nobody else's decile moves.
     """
     subscribed = standings(dimensions).where(F.col("standing") >= Standing.RESTED.value)
-    rows = clean(on_valid_days(features), carry=["sends_30d"])
-    scores = with_probability(rows, model).select(USER, DAY, "sends_30d", PROBABILITY)
+    rows = clean(on_valid_days(features), carry=["sends_30d", "loaded_at"])
+    scores = model.with_probability(rows).select(USER, DAY, "sends_30d", "loaded_at", PROBABILITY)
     scores = scratch.stage(Lookup.of(subscribed, [USER]).attach(scores, keys_from=rows))
     is_rested = F.col("standing") == Standing.RESTED.value
-    rested = scores.where(is_rested).groupBy(USER, DAY).agg(F.max(PROBABILITY).alias(PROBABILITY))
+    rested = latest_per_user_day(scores.where(is_rested), PROBABILITY)
     should_resume = (F.col(DECILE) >= policy.resume_decile).alias("should_resume")
     cuts = decile_cuts(scores.where(~is_rested & was_mailed()))
     return apply_cuts(rested, cuts).select(USER, DAY, PROBABILITY, DECILE, should_resume)
 
 
-def _weekly_sends(sends_30d: str) -> Column:
-    """Mails per week, rounded up; 7 stands for daily or more often."""
-    return F.expr(f"int((least({sends_30d}, 30) * 7 + 29) div 30)")
+def weekly_sends(sends_30d: str) -> Column:
+    """Mails per week, rounded up."""
+    return F.expr(f"({sends_30d} * 7 + 29) div 30")

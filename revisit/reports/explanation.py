@@ -24,39 +24,43 @@ def top_contributions(
     used = [(coef, r) for coef, r in weighted if coef] or weighted[:1]
     names = [r.name for _, r in used]
     parts = sql.array(f"{sql.number(coef)} * {r.scaled_sql()}" for coef, r in used)
-    rows = latest_margins(features, audience, model, carry=names).selectExpr(
-        USER,
-        DAY,
-        f"{sql.doubles(names)} AS inputs",
-        f"{parts} AS parts",
-        f"transform({parts}, part -> abs(part)) AS sizes",
-    )
+    found = [f"at_{place}" for place in range(min(reasons, len(used)))]
+
+    def with_reasons(cleaned: DataFrame) -> DataFrame:
+        rows = cleaned.selectExpr("*", f"{sql.doubles(names)} AS inputs", f"{parts} AS parts")
+        described = (
+            f"struct({at} AS at, inputs[{at} - 1] AS input_value, parts[{at} - 1] AS contribution)"
+            for at in found
+        )
+        return _with_greatest(rows, found).withColumn("reasons", F.expr(sql.array(described)))
+
     return (
-        _greatest_sizes(rows, min(reasons, len(used)))
+        latest_margins(features, audience, model, ["reasons"], with_reasons)
+        .selectExpr(USER, DAY, "posexplode(reasons) AS (place, reason)")
         .select(
             USER,
             DAY,
             (F.col("place") + 1).alias("reason_rank"),
-            F.element_at(F.lit(names), F.col("at")).alias("feats"),
-            F.expr("element_at(inputs, at) AS input_value"),
-            F.expr("element_at(parts, at) AS contribution"),
+            F.element_at(F.lit(names), F.col("reason.at")).alias("feats"),
+            "reason.input_value",
+            "reason.contribution",
         )
         .where("contribution != 0")
     )
 
 
-def _greatest_sizes(rows: DataFrame, count: int) -> DataFrame:
-    """A row for each of the ``count`` greatest ``sizes``: its ``place`` and where it is ``at``.
+def _with_greatest(rows: DataFrame, found: Sequence[str]) -> DataFrame:
+    """Add, as the columns ``found``, where the ``parts`` of the greatest sizes are.
 
     The first greatest is taken and struck out in turn, which settles ties by input order and is
     much cheaper than sorting every row's inputs.
     """
-    found = [f"at_{place}" for place in range(count)]
+    rows = rows.withColumn("sizes", F.transform("parts", lambda part: F.abs(part)))
     for at in found:
         before, after = f"slice(sizes, 1, {at} - 1)", f"slice(sizes, {at} + 1, size(sizes))"
         rows = rows.withColumn(at, F.expr("int(array_position(sizes, array_max(sizes)))"))
         rows = rows.withColumn("sizes", F.expr(f"concat({before}, array(-1D), {after})"))
-    return rows.selectExpr("*", f"posexplode({sql.array(found)}) AS (place, at)")
+    return rows
 
 
 def ablation(labelled: DataFrame, model: LinearModel) -> DataFrame:

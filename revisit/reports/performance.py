@@ -12,7 +12,7 @@ from revisit.models.linear import MARGIN, LinearModel, with_margins
 from revisit.operators.areas import exact_areas
 from revisit.operators.lookup import Lookup
 from revisit.operators.ranking import apply_cuts, decile_cuts
-from revisit.operators.scoring import THRESHOLD, scorable_rows, with_probability
+from revisit.operators.scoring import THRESHOLD, scorable_rows
 from revisit.reports.deciles import mean, n_rows, total
 from revisit.sources import scratch
 from revisit.sources.local import local_frame
@@ -55,7 +55,7 @@ def threshold_curve(labelled: DataFrame, model: LinearModel) -> DataFrame:
     """
     nearest = f"int(rint({PROBABILITY} * 1000))"
     exceeded = f"{nearest} - int({PROBABILITY} <= {nearest} / 1000D) AS threshold_permille"
-    rows = with_probability(labelled, model)
+    rows = model.with_probability(labelled)
     rows = rows.selectExpr(exceeded, f"{LABEL} AS pos", f"1 - {LABEL} AS neg")
     thresholds = labelled.sparkSession.range(1, 1000, numPartitions=1)
     downward = "OVER (ORDER BY threshold_permille DESC)"
@@ -102,7 +102,7 @@ def calibration(labelled: DataFrame, model: LinearModel, bins: int = CALIBRATION
     """Predicted against observed return rate, in equally wide bins of probability."""
     bin_number = F.expr(f"least({bins - 1}, int({PROBABILITY} * {bins})) AS probability_bin")
     return (
-        with_probability(labelled, model)
+        model.with_probability(labelled)
         .groupBy(bin_number)
         .agg(
             F.count("*").alias("n_rows"),

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.revisit.broadcastBytes"
 HOT_KEY_ROWS = "spark.revisit.hotKeyRows"
 SLICE_ROWS = "spark.revisit.sliceRows"
+COMPACT_AFTER = "spark.revisit.compactAfter"
 
 _DEFAULTS = {
     # The largest lookup table, uncompressed, that is sent to every executor.
@@ -16,6 +17,8 @@ _DEFAULTS = {
     HOT_KEY_ROWS: 1_000_000,
     # A range of values with up to this many rows is always sorted in one piece.
     SLICE_ROWS: 250_000,
+    # A table that is kept as a snapshot and later changes is rewritten after so many changes.
+    COMPACT_AFTER: 100,
 }
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 # Written last into a folder to say that its content is whole. Spark's readers skip the name.
 FINISHED = "_FINISHED"
 
+# How many small files are handled at once; each call to an object store mostly waits.
+METADATA_THREADS = 8
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -85,6 +88,12 @@ class SharedPath:
 class OwnFolder(SharedPath):
     """A folder that this run made with ``new_folder``: the only kind that can be removed."""
 
+    def copy_in(self, source: SharedPath) -> None:
+        """Copy a file or folder into this one, under its own name."""
+        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        configuration = self.spark._jsc.hadoopConfiguration()
+        files.copy(source._system, source._path, self._system, self._path, False, configuration)
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

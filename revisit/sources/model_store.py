@@ -3,46 +3,63 @@
 ``lrModel`` is the live model, ``lrModel_<yyyyMMdd>`` the one it replaced on that date, and
 ``withdrawn_<yyyyMMdd>`` a model that was rolled back. Models are copied, never moved or removed,
 and each name changes in one step, so there is a loadable live model at every moment.
+
+A model's folder has ``model.json`` with its inputs, bounds and any weights. A forest's trees lie
+beside it in ``trees``, and a retrained regression is there once more in ``spark_ml``, as a stock
+pipeline for other programs.
 """
 
 import json
 from datetime import date
+from functools import partial
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
-from revisit.models.linear import LinearModel, ModelError
+from revisit.models.forest import FOREST, Forest, Model
+from revisit.models.linear import LinearModel, ModelError, bounds_of
 from revisit.sources.files import SharedPath
 from revisit.sources.versions import Versions
 
 LIVE = "lrModel"
 _WITHDRAWN = "withdrawn"
 _MODEL_FILE = "model.json"
+_TREES = "trees"
+_EXPORT = "spark_ml"
 
 
 class ModelStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._root = SharedPath(spark, path)
 
-    def live(self) -> LinearModel:
+    def live(self) -> Model:
         """The live model. Raises ``ModelError`` if it is missing or incomplete."""
         model = self._load(LIVE)
         if model is None:
             raise ModelError(f"no live model in {self._root.uri}")
         return model
 
-    def models(self) -> dict[str, LinearModel]:
+    def models(self) -> dict[str, Model]:
         """Every stored model by its name."""
         return {name: model for name in self._root.names() if (model := self._load(name))}
 
-    def history(self) -> list[LinearModel]:
+    def history(self) -> list[Model]:
         """The live model and its predecessors, oldest first, without the withdrawn ones."""
         models = [self.live()]
         while predecessor := self._load(_archive_name(models[-1].retrain_date)):
             models.append(predecessor)
         return models[::-1]
 
-    def publish(self, model: LinearModel) -> None:
-        """Archive the live model and make ``model`` live.
+    def export_path(self, name: str = LIVE) -> str:
+        """Where ``PipelineModel.load`` finds a model. Raises ``ModelError`` if it has no export."""
+        version = self._current(name)
+        if version is None or not (version / _EXPORT).exists():
+            raise ModelError(f"{name} has no export in {self._root.uri}")
+        return (version / _EXPORT).uri
+
+    def publish(self, model: Model, export: PipelineModel | None = None) -> None:
+        """Archive the live model and make ``model`` live, in one step with its ``export``.
 
         A second model for the same date replaces the first and leaves the archive as it is, so
         repeating a retrain never loses its predecessor.
@@ -52,10 +69,18 @@ class ModelStore:
             if model.retrain_date < live.retrain_date:
                 raise ModelError(f"{model.retrain_date} is older than the live {live.retrain_date}")
             if model.retrain_date > live.retrain_date:
-                self._save(_archive_name(model.retrain_date), live)
-        self._save(LIVE, model)
-
-    def withdraw(self, retrain_date: date) -> LinearModel | None:
+                self._copy(LIVE, _archive_name(model.retrain_date))
+            if model == live and (export is None or (self._current(LIVE) / _EXPORT).exists()):
+                return
+        with Versions(self._root / LIVE).new() as version:
+            text = json.dumps(model.to_record(), default=date.isoformat, indent=1)
+            (version / _MODEL_FILE).write_text(text)
+            if isinstance(model, Forest):
+                model.trees.save((version / _TREES).uri)
+            if export is not None:
+                export.save((version / _EXPORT).uri)
+
+    def withdraw(self, retrain_date: date) -> Model | None:
         """Put the predecessor of that date's model back and return it; None if there is none.
 
         The model is named by its date so that repeating the call goes back no further.
@@ -66,12 +91,15 @@ class ModelStore:
             raise ModelError(f"the live model is of {live.retrain_date}, not {retrain_date}")
         predecessor = self._load(_archive_name(retrain_date))
         if predecessor is not None and live.retrain_date == retrain_date:
-            self._save(withdrawn, live)
-            self._save(LIVE, predecessor)
+            self._copy(LIVE, withdrawn)
+            self._copy(_archive_name(retrain_date), LIVE)
         return predecessor
 
-    def _load(self, name: str) -> LinearModel | None:
-        version = Versions(self._root / name).current()
+    def _current(self, name: str) -> SharedPath | None:
+        return Versions(self._root / name).current()
+
+    def _load(self, name: str) -> Model | None:
+        version = self._current(name)
         if version is None:
             return None
         file = version / _MODEL_FILE
@@ -80,15 +108,21 @@ class ModelStore:
         try:
             record = json.loads(file.read_text())
             record["retrain_date"] = date.fromisoformat(record["retrain_date"])
-            return LinearModel.from_record(record)
+            if record.get("kind") != FOREST:
+                return LinearModel.from_record(record)
+            if not (version / _TREES).exists():
+                raise ModelError("its trees are missing")
+            load = partial(RandomForestClassificationModel.load, (version / _TREES).uri)
+            return Forest(record["retrain_date"], bounds_of(record), record["uid"], load)
         except (KeyError, TypeError, ValueError) as error:
             raise ModelError(f"{file.uri} is not a whole model: {error}") from error
 
-    def _save(self, name: str, model: LinearModel) -> None:
-        if self._load(name) != model:
-            with Versions(self._root / name).new() as version:
-                text = json.dumps(model.to_record(), default=date.isoformat, indent=1)
-                (version / _MODEL_FILE).write_text(text)
+    def _copy(self, name: str, new_name: str) -> None:
+        if self._load(new_name) != self._load(name):
+            source = self._current(name)
+            with Versions(self._root / new_name).new() as version:
+                for part in source.data_names():
+                    version.copy_in(source / part)
 
 
 def _archive_name(replaced_on: date) -> str:

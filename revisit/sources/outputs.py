@@ -6,9 +6,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from revisit.sources import schemas
+from revisit.sources.files import SharedPath
 from revisit.sources.locations import catalog_name
 from revisit.sources.model_store import ModelStore
 from revisit.sources.partitioned import PartitionedTable, partitioned_table
+from revisit.sources.receipts import Receipts
 from revisit.sources.versions import SnapshotTable
 
 # The names by which outputs can be placed.
@@ -17,6 +19,7 @@ OUTPUTS = (
     "coefficients",
     "metrics",
     "scores",
+    "receipts",
     "score_history",
     "current_scores",
     "features",
@@ -64,6 +67,10 @@ class Outputs:
     def scores(self) -> PartitionedTable:
         return self._table("scores", schemas.SCORES, "ds")
 
+    @property
+    def receipts(self) -> Receipts:
+        return Receipts(SharedPath(self.spark, self.path("receipts")))
+
     @property
     def score_history(self) -> PartitionedTable:
         return self._table("score_history", schemas.SCORE_HISTORY, "ds")
@@ -84,10 +91,6 @@ class Outputs:
     def stream_scores(self) -> PartitionedTable:
         return self._table("stream_scores", schemas.STREAM_SCORES, "batch")
 
-    @property
-    def recent_days(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.path("recent_days"), schemas.RECENT_DAYS)
-
     @property
     def arrivals(self) -> SnapshotTable:
         return SnapshotTable(self.spark, self.path("arrivals"), schemas.ARRIVALS)

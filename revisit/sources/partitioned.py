@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from revisit import settings
 from revisit.columns import DAY
-from revisit.sources.files import SharedPath
+from revisit.sources.files import METADATA_THREADS, SharedPath
 from revisit.sources.local import local_frame
 from revisit.sources.locations import catalog_name, file_format
 from revisit.sources.schemas import Schema, checked, conformed, ddl
 
-_METADATA_THREADS = 8
-
 
 def partition_writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     """A writer that replaces only the partitions occurring in ``rows``, once all are computed."""
@@ -68,7 +66,7 @@ class FolderTable:
             if files and (self._folder(value) / files[0]).exists():
                 nothing = self.read([]).drop(self.partition)
                 nothing.write.save(self._folder(value).uri, self.format, mode="overwrite")
-        with ThreadPoolExecutor(_METADATA_THREADS) as pool:
+        with ThreadPoolExecutor(METADATA_THREADS) as pool:
             list(pool.map(SharedPath.mark_finished, map(self._folder, values)))
 
     @property

@@ -52,6 +52,25 @@ SAVED_MODELS: Schema = {
     "maxs": "array<double>",
 }
 
+MAILS: Schema = {
+    "mail_id": "bigint",
+    "user_uuid": "string",
+    "planned_at": "timestamp_ntz",
+    "arm": "string",
+    "opened": "boolean",
+    "clicked": "boolean",
+    "opted_out_at": "timestamp_ntz",
+}
+
+ORDERS: Schema = {
+    "order_id": "bigint",
+    "user_uuid": "string",
+    "ordered_at": "timestamp_ntz",
+    "purchases": "bigint",
+    "net_bookings": "double",
+    "gross_profit": "double",
+}
+
 SCORES: Schema = {
     "user_uuid": "string",
     "nine_block_segment": "string",

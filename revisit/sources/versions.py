@@ -1,17 +1,22 @@
 """Replace something as a whole, so that a stop at any moment leaves a readable version."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revisit import settings
 from revisit.sources.files import OwnFolder, SharedPath
 from revisit.sources.local import local_frame
 from revisit.sources.schemas import Schema, conformed, ddl
 
 _VERSION_NAME = re.compile(r"v\d{10}")
 
+# Marks a version that only adds rows to those before it.
+_CHANGES = "_CHANGES"
+
 
 class Versions:
     """Numbered folders, of which the highest finished one is current. One writer at a time.
@@ -23,8 +28,11 @@ class Versions:
         self._folder = folder
 
     def current(self) -> SharedPath | None:
-        newest_first = (self._folder / name for name in reversed(self._names()))
-        return next((version for version in newest_first if version.is_finished()), None)
+        return next((version for version in self.newest_first() if version.is_finished()), None)
+
+    def newest_first(self) -> list[SharedPath]:
+        """All versions, finished or not."""
+        return [self._folder / name for name in reversed(self._names())]
 
     @contextmanager
     def new(self) -> Iterator[OwnFolder]:
@@ -45,23 +53,74 @@ class SnapshotTable:
         self._spark = spark
         self._schema = schema
         self._versions = Versions(SharedPath(spark, path))
-        self._written: list[OwnFolder] = []
+        self._written: dict[str, OwnFolder] = {}
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
-        current = self._versions.current()
-        if current is None:
+        paths = [version.uri for version in self._in_use()]
+        if not paths:
             return local_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(ddl(self._schema)).parquet(current.uri)
+        return self._spark.read.schema(ddl(self._schema)).parquet(*paths)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the content.
 
         The previous snapshot stays for readers that have already opened it. Older ones go if
-        this object wrote them; those of earlier runs are left alone.
+        this object wrote them; those of earlier runs are left alone, and ``expired`` names them.
         """
+        self._write(rows)
+        for version in self.expired(kept_snapshots=2):
+            if version.uri in self._written:
+                self._written.pop(version.uri).remove()
+
+    def expired(self, kept_snapshots: int) -> list[SharedPath]:
+        """The folders that are older than the newest ``kept_snapshots`` whole snapshots."""
+        versions = self._versions.newest_first()
+        whole = (place for place, version in enumerate(versions) if _is_snapshot(version))
+        return versions[next(islice(whole, kept_snapshots - 1, None), len(versions)) + 1 :]
+
+    def _in_use(self) -> list[SharedPath]:
+        """The finished versions from the newest back to the last whole snapshot."""
+        versions = []
+        for version in filter(SharedPath.is_finished, self._versions.newest_first()):
+            versions.append(version)
+            if _is_snapshot(version):
+                break
+        return versions
+
+    def _write(self, rows: DataFrame, *marks: str) -> None:
         with self._versions.new() as version:
             conformed(rows, self._schema).write.mode("append").parquet(version.uri)
-        self._written.append(version)
-        if len(self._written) > 2:
-            self._written.pop(0).remove()
+            for mark in marks:
+                (version / mark).write_text("")
+        self._written[version.uri] = version
+
+
+class MergedTable(SnapshotTable):
+    """A snapshot and the changes since, which ``merge`` reduces to the content when it is read.
+
+    ``merge`` must not care in which order, in which groups or how often rows come, like a maximum.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        merge: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._merge = merge
+
+    def read(self) -> DataFrame:
+        return conformed(self._merge(super().read()), self._schema)
+
+    def add(self, rows: DataFrame) -> None:
+        """Write just these rows, reduced. Only now and then is the whole table compacted."""
+        self._write(self._merge(rows), _CHANGES)
+        if len(self._in_use()) > settings.limit(self._spark, settings.COMPACT_AFTER):
+            self.replace(self.read())
+
+
+def _is_snapshot(version: SharedPath) -> bool:
+    return version.is_finished() and not (version / _CHANGES).exists()

@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from revisit import settings
-from revisit.columns import OLD_SPELLINGS
+from revisit.columns import DAY, OLD_SPELLINGS
 from revisit.models.linear import LinearModel, ModelError
-from revisit.sources import schemas
+from revisit.sources import absent_columns, schemas
 from revisit.sources.locations import catalog_name, file_format
 
 TABLES = {
@@ -17,6 +17,8 @@ TABLES = {
     "dim_subscriber_history": schemas.SUBSCRIPTIONS,
     "dim_rested_sub_history": schemas.RESTS,
     "saved_models": schemas.SAVED_MODELS,
+    "mail_log": schemas.MAILS,
+    "user_orders": schemas.ORDERS,
 }
 
 
@@ -45,7 +47,7 @@ class Warehouse:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        rows = _open(self.spark, self.location(table))
+        rows = _open(self.spark, self.location(table), TABLES[table])
         if not OLD_SPELLINGS.keys().isdisjoint(rows.columns):
             rows = rows.withColumnsRenamed(OLD_SPELLINGS)
         return schemas.checked(rows, TABLES[table], table)
@@ -53,6 +55,21 @@ class Warehouse:
     def features(self) -> DataFrame:
         return self.read("user_features")
 
+    def checked_features(self, days: Column) -> DataFrame:
+        """The features of the ``days`` picked by a condition on ``ds``, for a job that writes.
+
+        Raises ``SchemaError`` if any file with rows of those days lacks a column. The columns of a
+        catalog table are the catalog's to answer for.
+        """
+        features, location = self.features(), self.location("user_features")
+        if not catalog_name(location):
+            marking = absent_columns.marking(_open(self.spark, location, schemas.FEATURES).schema)
+            marked = self.spark.read.load(location, file_format(location), marking)
+            marked = schemas.conformed(marked.withColumnsRenamed(OLD_SPELLINGS), schemas.FEATURES)
+            undated = absent_columns.is_absent(marked.schema[DAY])
+            absent_columns.require_none(marked.where(days | undated), "user_features")
+        return features.where(days)
+
     def dimensions(self) -> Dimensions:
         return Dimensions(
             users=self.read("dim_user"),
@@ -74,10 +91,14 @@ class Warehouse:
         return LinearModel.from_record(newest.asDict())
 
 
-def _open(spark: SparkSession, location: str) -> DataFrame:
+def _open(spark: SparkSession, location: str, schema: schemas.Schema) -> DataFrame:
     if name := catalog_name(location):
         return spark.table(name)
     # Otherwise Spark takes ``ds`` for a date wherever it comes from the names of folders.
     as_text = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
     with settings.overridden(spark, as_text):
-        return spark.read.load(location, file_format(location))
+        rows = spark.read.load(location, file_format(location))
+        if schema.keys() <= {OLD_SPELLINGS.get(name, name) for name in rows.columns}:
+            return rows
+        # The one file that Spark looked at may just be older than a column.
+        return spark.read.load(location, file_format(location), mergeSchema=True)

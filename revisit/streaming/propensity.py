@@ -1,7 +1,7 @@
 """Follow each user's probability over their two newest days.
 
-The state is a stored table and each batch is merged into it with ordinary aggregates. A per-key
-state function would send all of a busy user's rows through one task.
+The state is a stored table to which each batch adds only its own reduced rows, so a batch costs
+what it holds. A per-key state function would send all of a busy user's rows through one task.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -11,35 +11,44 @@ from pyspark.sql.streaming import StreamingQuery
 from revisit.columns import DAY, PROBABILITY, USER
 from revisit.operators.cleaning import clean
 from revisit.operators.cohorts import on_valid_days
-from revisit.operators.scoring import THRESHOLD, latest_per_user_day, with_probability
+from revisit.operators.scoring import THRESHOLD, latest_per_user_day
 from revisit.sources import schemas
+from revisit.sources.outputs import Outputs
+from revisit.sources.versions import MergedTable
 from revisit.streaming.runner import Feed
 
 
 def follow_users(feed: Feed) -> StreamingQuery:
-    """Keep in the table ``recent_days`` the row loaded last for each of a user's two greatest days.
+    """Keep the table ``recent_days`` up to date."""
+    model, table = feed.outputs.models.live(), recent_days(feed.outputs)
+
+    def write(batch: DataFrame, _: int) -> None:
+        cleaned = clean(on_valid_days(batch.where(F.col(USER).isNotNull())), carry=["loaded_at"])
+        table.add(model.with_probability(cleaned))
+
+    return feed.start("follow_users", feed.rows(), write)
+
+
+def recent_days(outputs: Outputs) -> MergedTable:
+    """The row loaded last for each of a user's two greatest days.
 
     A day that has dropped out of the two can never return, so two rows per user are all the state
     that is needed, in whatever order and however often rows arrive.
     """
-    model, table = feed.outputs.models.live(), feed.outputs.recent_days
 
-    def write(batch: DataFrame, _: int) -> None:
-        cleaned = clean(on_valid_days(batch.where(F.col(USER).isNotNull())), carry=["loaded_at"])
-        arrived = schemas.conformed(with_probability(cleaned, model), schemas.RECENT_DAYS)
-        days = latest_per_user_day(table.read().union(arrived), PROBABILITY)
-        aged = days.withColumn("age", F.row_number().over(_newest_first()))
-        table.replace(aged.where("age <= 2"))
+    def two_newest(rows: DataFrame) -> DataFrame:
+        days = latest_per_user_day(rows, PROBABILITY)
+        return days.withColumn("age", F.row_number().over(_newest_first())).where("age <= 2")
 
-    return feed.start("follow_users", feed.rows(), write)
+    return MergedTable(outputs.spark, outputs.path("recent_days"), schemas.RECENT_DAYS, two_newest)
 
 
-def cooling_off(recent_days: DataFrame) -> DataFrame:
+def cooling_off(two_days: DataFrame) -> DataFrame:
     """Per user, the two newest probabilities, and whether a visit has just become unlikely."""
     window = _newest_first()
     was_likely = F.col("previous_probability") > THRESHOLD
     return (
-        recent_days.select(
+        two_days.select(
             USER,
             DAY,
             PROBABILITY,

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from revisit.sources import schemas, scratch
+from revisit.sources import absent_columns, schemas, scratch
 from revisit.sources.files import SharedPath
 from revisit.sources.locations import file_format
 from revisit.sources.outputs import Outputs
@@ -27,18 +28,20 @@ class Feed:
     files_per_batch: int | None = None
 
     def rows(self) -> DataFrame:
-        """The stream, in the declared schema, against which the files present are checked."""
+        """The stream, in the declared schema. A file that lacks a column fails its batch."""
         spark, path = self.warehouse.spark, self.warehouse.location("user_features")
         source = SharedPath(spark, path)
         if source.data_names():
             self.warehouse.features()
-        reader = spark.readStream.schema(schemas.ddl(schemas.FEATURES)).format(file_format(path))
+        marking = absent_columns.marking(StructType.fromDDL(schemas.ddl(schemas.FEATURES)))
+        reader = spark.readStream.schema(marking).format(file_format(path))
         # By default Spark skips a file that is dated a week before the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The file source takes folders and patterns, so a lone file is written as a pattern.
-        return reader.load(f"{path[:-1]}[{path[-1]}]" if source.is_file() else path)
+        rows = reader.load(f"{path[:-1]}[{path[-1]}]" if source.is_file() else path)
+        return absent_columns.guarded(rows, "user_features")
 
     def start(
         self,

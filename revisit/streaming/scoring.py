@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revisit.columns import DAY
+from revisit.columns import COPIES, DAY
 from revisit.operators import eligibility
 from revisit.operators.cohorts import rows_per_day
 from revisit.operators.ranking import apply_cuts, decile_cuts
 from revisit.operators.scoring import published_rows, score
 from revisit.sources import schemas, scratch
+from revisit.sources.files import SharedPath
 from revisit.sources.partitioned import FolderTable, gathered, partition_writer
 from revisit.streaming.runner import Feed
 
 BATCH = "batch"
 
+# Holds an empty file for each day that the stream has published.
+_PUBLISHED = "_published"
+
 
 def append_scores(feed: Feed) -> StreamingQuery:
     """Add each batch to the table ``stream_scores`` as a partition, which a replay replaces."""
@@ -31,19 +35,31 @@ def publish_deciles(feed: Feed) -> StreamingQuery:
     """Rank and publish again every day of the score table to which a batch adds rows.
 
     Each batch is first filed in ``unranked_scores`` by day and batch number. Days are rebuilt from
-    there, never from the score table itself, so a replayed batch cannot add its rows twice.
+    there, so a replayed batch cannot add its rows twice. A day's folder may be removed once it has
+    expired: should rows still come for it, its published scores are filed again first.
     """
     model, audience = feed.outputs.models.live(), eligibility.audience(feed.warehouse.dimensions())
-    path = feed.outputs.path("unranked_scores")
-    unranked = FolderTable(feed.outputs.spark, path, schemas.UNRANKED_SCORES)
+    spark, path = feed.outputs.spark, feed.outputs.path("unranked_scores")
+    unranked, root = FolderTable(spark, path, schemas.UNRANKED_SCORES), SharedPath(spark, path)
+
+    def file(rows: DataFrame, days: list[str], number: int) -> None:
+        filed = gathered(rows, DAY, days).withColumn(BATCH, F.lit(number))
+        partition_writer(schemas.conformed(filed, unranked.schema), DAY, BATCH).parquet(path)
+
+    def was_removed(day: str) -> bool:
+        return (root / _PUBLISHED / day).exists() and not (root / f"{DAY}={day}").exists()
 
     def write(batch: DataFrame, number: int) -> None:
         arrived = scratch.stage(score(batch, audience, model))
         if days := list(rows_per_day(arrived)):
-            filed = gathered(arrived, DAY, days).withColumn(BATCH, F.lit(number))
-            partition_writer(filed, DAY, BATCH).parquet(path)
+            if removed := list(filter(was_removed, days)):
+                published = feed.outputs.scores.read(removed)
+                file(published.withColumn(COPIES, F.expr("1L")), removed, -1)
+            file(arrived, days, number)
             whole_days = unranked.read(days)
             ranked = apply_cuts(whole_days, decile_cuts(whole_days))
             feed.outputs.scores.overwrite(published_rows(ranked), days)
+            for day in days:
+                (root / _PUBLISHED / day).write_text("")
 
     return feed.start("publish_deciles", feed.rows(), write)

@@ -22,6 +22,7 @@ Tables = dict[str, list[dict]]
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -79,8 +80,9 @@ def model(retrain_date: date) -> LinearModel:
     return LinearModel(retrain_date, draw.uniform(-0.5, 0.5), coefs, bounds)
 
 
-def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
-    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
+def write_table(path: Path, table: str, rows: Iterable[Mapping], without: str = "") -> None:
+    columns = TABLES[table].items()
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns if name != without})
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
@@ -100,6 +102,8 @@ def plain(features: list[dict]) -> Tables:
         "dim_subscriber_history": [subscription(key) for key in range(len(users))],
         "dim_rested_sub_history": [],
         "saved_models": [model(date(2024, 2, day)).to_record() for day in (12, 26)],
+        "mail_log": [],
+        "user_orders": [],
     }
 
 
@@ -123,6 +127,7 @@ def awkward() -> Tables:
         "user_features": _awkward_features(draw, users),
         **_awkward_dimensions(draw, users[:-1]),
         "saved_models": [model(day).to_record() for day in reversed(dates)],
+        **_awkward_mails_and_orders(draw, [*users, None, HOT_USER]),
     }
 
 
@@ -211,3 +216,30 @@ def _awkward_dimensions(draw: random.Random, users: list[str]) -> Tables:
         "dim_subscriber_history": subscriptions,
         "dim_rested_sub_history": rests,
     }
+
+
+def _awkward_mails_and_orders(draw: random.Random, users: list[str | None]) -> Tables:
+    def moment() -> datetime | None:
+        hours = 24 * draw.randrange(16) + draw.choice((0, 9, 24 - 1e-9))
+        return datetime(2024, 2, 18) + timedelta(hours=hours) if draw.random() < 0.98 else None
+
+    mails = [
+        {
+            "mail_id": number % 2900,
+            "user_uuid": draw.choice(users) if number % 3 else users[0],
+            "planned_at": moment(),
+            "arm": draw.choice(["mailed"] * 12 + ["control"] * 3 + ["MAILED", "control ", None]),
+            "opted_out_at": moment() if draw.random() < 0.05 else None,
+        }
+        for number in range(3000)
+    ]
+    orders = [
+        {
+            "order_id": number,
+            "user_uuid": draw.choice(users),
+            "ordered_at": moment(),
+            "gross_profit": draw.choice((None, math.nan, -math.inf, -3.5, *range(1, 20))),
+        }
+        for number in range(400)
+    ]
+    return {"mail_log": mails + mails[:100], "user_orders": orders}

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from revisit.columns import INPUTS
+from revisit.operators.ranking import approximate_cuts
 from tests.compare import assert_same_rows, stated
 from tests.runs import runs
 
@@ -38,6 +39,18 @@ def test_cut_points_lie_at_their_ranks(run):
             assert_is_quantile(cut, values, tenth / 10, 0.0001)
 
 
+def test_cut_points_keep_their_rank_error_on_a_day_much_larger_than_the_sketch(spark):
+    probability = "pow(pmod(xxhash64(id), 100003) / 100003, 3) * (1 + id div 50000) / 6"
+    scores = spark.range(300_000, numPartitions=6).selectExpr(
+        "'2024-03-02' AS ds", "1L AS copies", f"{probability} AS positive_probability"
+    )
+    values = scores.toArrow()["positive_probability"].to_numpy()
+    [day] = approximate_cuts(scores).collect()
+    assert day.n_rows == len(values)
+    for tenth, cut in enumerate(day.cuts, start=1):
+        assert_is_quantile(cut, values, tenth / 10, 0.0001)
+
+
 @runs("split_point_deciles")
 def test_deciles_from_cut_points_follow_the_ranks(run):
     shared = ["user_uuid", "ds", "positive_probability"]

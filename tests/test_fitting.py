@@ -8,9 +8,14 @@ import pandas as pd
 import pytest
 
 from revisit.columns import INPUTS
+from revisit.models.forest import fit_forest
+from revisit.models.training import TrainingSet
+from revisit.plans.features.queries import train_holdout_split, training_cohort
+from revisit.sources import scratch
 from tests.brute_force import Problem, areas, sigmoid
-from tests.compare import assert_same_rows, stated
+from tests.compare import assert_same_rows, plan_of, stated
 from tests.runs import Run, runs
+from tests.tables import RUN_DATE
 
 # How far above the least possible objective a fit may end.
 SLACK = 0.0003
@@ -22,6 +27,18 @@ def labelled(run: Run) -> pd.DataFrame:
     return rows.assign(label=(rows.next_7d_page_views > 0).astype(int))
 
 
+def best_areas(cohort: pd.DataFrame, rows: pd.DataFrame | None = None) -> np.ndarray:
+    """Both areas of the optimal regression on the cohort, measured there or on other rows."""
+    rows = cohort if rows is None else rows
+    return np.array(areas(Problem(cohort, INPUTS).best_margins(rows), rows.label))
+
+
+def areas_by_kind(run: Run) -> list[np.ndarray]:
+    found = run.rows.set_index("model_kind")[["area_under_roc", "area_under_pr"]]
+    assert len(found) == 2 and ((found >= 0) & (found <= 1)).all(axis=None)
+    return [found.loc[kind].to_numpy() for kind in ("logistic", "forest")]
+
+
 def assert_solves(fit: pd.DataFrame, problem: Problem) -> None:
     assert list(fit.feats) == problem.inputs
     assert set(fit.n_rows) == {len(problem.labels)}
@@ -97,29 +114,34 @@ def test_tuning_picks_the_penalty_with_the_best_unseen_area(run):
 
 @runs("retrain_job", on=("larger", "learnable"))
 def test_retrain_learns_from_a_hundredth_of_the_window(run):
-    size, first = len(run.stated("training_cohort")), run.rows.iloc[0]
-    drawn = first.n_train + first.n_holdout
+    cohort, first = run.stated("training_cohort"), run.rows.iloc[0]
+    size, drawn = len(cohort), first.n_train + first.n_holdout
     assert list(run.rows.feats) == list(INPUTS)
     assert drawn == pytest.approx(size / 100, abs=0.5 * math.sqrt(size))
     assert first.n_train / drawn == pytest.approx(0.7, abs=2 / math.sqrt(drawn))
     assert first.area_under_roc > 0.5
+    slopes = (run.rows.coef / (run.rows.max_value - run.rows.min_value)).fillna(0).to_numpy()
+    roc, _ = areas((cohort[list(INPUTS)].to_numpy(float) * slopes).sum(axis=1), cohort.label)
+    assert roc >= best_areas(cohort)[0] - 0.01 - 3 / math.sqrt(first.n_train)
 
 
-@runs("retrain_then_score", on=("learnable",))
+@runs("retrain_then_score", "forest_retrain_then_score", on=("learnable",))
 def test_scoring_after_a_retrain_uses_the_new_model(run):
     carried = [name for name in run.table.column_names if "prob" not in name and "pred" not in name]
     by_old_model = stated(run.folder, "daily_scoring_job")
     assert_same_rows(run.table.select(carried), by_old_model.select(carried))
     due = run.stated("prepared_rows").query("ds == '2024-03-02' and sends_30d > 0")
     due = due.merge(run.stated("eligible_users"), left_on="user_uuid", right_on="consumer_id")
-    best = sigmoid(Problem(run.stated("training_cohort"), INPUTS).best_margins(due))
+    cohort = run.stated("training_cohort")
+    best = sigmoid(Problem(cohort, INPUTS).best_margins(due))
     order = ["user_uuid", "positive_probability"]
     expected = due.assign(positive_probability=best).sort_values(order).positive_probability
     found = run.rows.sort_values(order).positive_probability
-    assert np.abs(found.to_numpy() - expected.to_numpy()).mean() < 0.02
+    allowed = 0.09 + 7 / math.sqrt(len(cohort)) if "forest" in run.query else 0.02
+    assert 0 < np.abs(found.to_numpy() - expected.to_numpy()).mean() < allowed
 
 
-@runs("retrain_then_score", on=("one_label",))
+@runs("retrain_then_score", "forest_retrain_then_score", on=("one_label",))
 def test_scoring_after_a_failed_retrain_uses_the_old_model(run):
     assert_same_rows(run.table, stated(run.folder, "daily_scoring_job"))
 
@@ -133,8 +155,28 @@ def test_a_model_imported_from_spark_ml_scores_as_it_did_there(run):
     np.testing.assert_allclose(np.sort(found), np.sort(best), atol=0.01)
 
 
+@runs("retrain_model_export")
+def test_the_export_of_a_retrain_scores_like_the_live_model(run):
+    rows, cohort = run.rows, run.stated("training_cohort")
+    np.testing.assert_allclose(rows.export_probability, rows.live_probability, rtol=0, atol=1e-12)
+    assert (rows.prediction == (rows.export_probability > 0.5)).all()
+    best = sigmoid(Problem(cohort, INPUTS).best_margins(run.stated("clean_features")))
+    difference = np.abs(np.sort(rows.live_probability) - np.sort(best)).mean()
+    assert difference <= 0.005 + 6 / math.sqrt(len(cohort))
+
+
+def test_a_forest_is_the_same_in_any_layout_and_scores_without_a_shuffle(spark, folders):
+    cohort = scratch.stage(training_cohort(spark, folders["awkward"]))
+    one, other = (
+        fit_forest(TrainingSet.of(rows), RUN_DATE, trees=5).with_probability(cohort)
+        for rows in (cohort, cohort.repartition(3, "ds"))
+    )
+    assert_same_rows(one, other)
+    assert "Exchange" not in plan_of(one)
+
+
 @runs("random_forest_holdout")
-def test_forest_predicts_the_holdout(run):
+def test_forest_predicts_the_holdout(spark, run):
     rows, shared = run.rows, ["user_uuid", "ds", "label"]
     assert_same_rows(run.table.select(shared), stated(run.folder, "training_cohort").select(shared))
     assert rows.positive_probability.between(0, 1).all()
@@ -143,6 +185,8 @@ def test_forest_predicts_the_holdout(run):
     unseen, seen = (areas(part.positive_probability, part.label)[0] for part in (holdout, train))
     assert 0.65 < unseen < seen
     error = 2 / math.sqrt(len(holdout))
+    split = train_holdout_split(spark, run.folder).toPandas()
+    assert unseen >= best_areas(split, split[split.subset == "holdout"])[0] - 0.02 - error
     assert holdout.positive_probability.mean() == pytest.approx(holdout.label.mean(), abs=error)
 
 
@@ -153,6 +197,22 @@ def test_both_kinds_are_measured_on_one_holdout(run):
     assert rows.n_holdout.nunique() == 1
     assert {*rows.n_rows, *(rows.n_train + rows.n_holdout)} == {len(run.stated("training_cohort"))}
     assert rows.area_under_roc.between(0.6, 0.9).all()
+    (logistic, forest), error = areas_by_kind(run), 0.01 + 3 / math.sqrt(rows.n_holdout[0])
+    np.testing.assert_allclose(logistic, best_areas(run.stated("training_cohort")), atol=error)
+    assert (forest >= logistic - 0.02 - error).all()
+
+
+@runs("forest_vs_logistic_by_user")
+def test_users_are_held_out_whole(run):
+    cohort = run.stated("training_cohort")
+    [counts] = run.rows.filter(like="n_").drop_duplicates().itertuples()
+    assert counts.n_train + counts.n_holdout == counts.n_rows == len(cohort)
+    n_users, unseen = cohort.user_uuid.nunique(), counts.n_holdout_users
+    assert counts.n_train_users + unseen == counts.n_users == n_users
+    assert counts.n_train_users / n_users == pytest.approx(0.7, abs=3 / math.sqrt(n_users))
+    (logistic, forest), error = areas_by_kind(run), 0.01 + 1 / math.sqrt(unseen) + 10 / unseen
+    np.testing.assert_allclose(logistic, best_areas(cohort), atol=error)
+    np.testing.assert_allclose(forest, logistic, atol=0.03 + 10 / unseen)
 
 
 @runs("forest_feature_importance", on=("awkward",))
@@ -186,8 +246,10 @@ def test_the_model_that_earns_more_on_new_days_is_chosen(run):
     "cross_validated_tuning",
     "retrain_job",
     "model_roundtrip",
+    "retrain_model_export",
     "random_forest_holdout",
     "forest_vs_logistic",
+    "forest_vs_logistic_by_user",
     "forest_feature_importance",
     "gross_profit_model_choice",
     on=("one_label", "empty"),

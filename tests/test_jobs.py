@@ -5,9 +5,10 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from revisit.jobs.backfill import backfill, batches, rebuild_history
-from revisit.jobs.current_scores import merge_scores
+from revisit.jobs.current_scores import merge_days, merge_scores
 from revisit.jobs.daily_scoring import Scorer, score_day
 from revisit.jobs.feature_load import load_features
 from revisit.jobs.late_rows import repair_late_days
@@ -15,12 +16,15 @@ from revisit.jobs.model_release import import_saved_models, publish_model
 from revisit.jobs.retrain import retrain
 from revisit.jobs.rollback import roll_back
 from revisit.jobs.steps import StepFailed
+from revisit.models.forest import FOREST, Forest
+from revisit.models.linear import ModelError
+from revisit.models.spark_ml import as_linear_model
 from revisit.sources import schemas
 from revisit.sources.local import local_frame
 from revisit.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, stated
 from tests.stops import data_files, stopping
-from tests.tables import DUE_DAY, RUN_DATE, feature, model
+from tests.tables import DUE_DAY, RUN_DATE, feature, model, plain, write_table, write_warehouse
 
 OLD, LIVE = model(date(2024, 2, 12)), model(date(2024, 2, 26))
 DAYS = ["2024-02-20", "2024-03-01", DUE_DAY]
@@ -82,12 +86,70 @@ def test_a_repair_rewrites_only_days_that_grew_and_only_once(warehouse_of, live)
     warehouse = warehouse_of(ROWS + late)
     scorer = Scorer.load(warehouse, live)
     for expected in [DUE_DAY], []:
-        report = repair_late_days(scorer, live.scores).collect()
+        report = repair_late_days(scorer, live).collect()
         assert [day.ds for day in report if day.rewritten] == expected
     assert data_files(live.location("scores"), "ds=2024-02-20") == untouched
     assert_same_rows(live.scores.read(), stated(warehouse.folder, "score_backfill"))
 
 
+def test_a_repair_goes_by_arrivals_and_not_by_the_size_of_the_audience(spark, tmp_path, live):
+    def without_account(user: int, rows: list[dict]) -> Warehouse:
+        tables = plain(rows)
+        del tables["dim_user"][user]
+        return Warehouse(spark, write_warehouse(tmp_path / f"{user}-{len(rows)}", tables))
+
+    def repaired(warehouse: Warehouse) -> list[str]:
+        report = repair_late_days(Scorer.load(warehouse, live), live)
+        return [day.ds for day in report.collect() if day.rewritten]
+
+    rows = [*ROWS, feature("never mailed", sends_30d=0)]
+    late = [feature(f"user-{n}", DAYS[n], loaded_at=datetime(2024, 3, 9)) for n in (0, 2)]
+    backfill(without_account(12, rows), live)
+    assert repaired(without_account(0, rows + late)) == [DUE_DAY]
+    assert live.scores.read([DUE_DAY]).where("user_uuid = 'user-2'").count() == 2
+    files = data_files(live.location("scores"), f"ds={DUE_DAY}")
+    backdated = feature("user-1", DAYS[1])
+    assert repaired(without_account(12, [*rows, late[1], backdated])) == [DAYS[1]]
+    assert data_files(live.location("scores"), f"ds={DUE_DAY}") == files
+
+
+@pytest.mark.parametrize("column", ["page_views_7d", "total_gp_30d", "ds"])
+def test_a_later_file_without_a_column_stops_every_job_that_reads_it(
+    tmp_path, warehouse_of, live, column
+):
+    folder = tmp_path / "features"
+    write_table(folder / "0.parquet", "user_features", ROWS[::2])
+    write_table(folder / "1.parquet", "user_features", ROWS[1::2], without=column)
+    warehouse = replace(warehouse_of(ROWS), locations={"user_features": str(folder)})
+    for job, argument in (score_day, RUN_DATE), (retrain, RUN_DATE), (load_features, "full"):
+        with pytest.raises(StepFailed, match=f"user_features: {column} is missing from a file"):
+            job(warehouse, live, argument)
+    assert [path.name for path in Path(live.folder).iterdir()] == ["models"]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_only_the_partitions_that_a_job_reads_need_all_columns(
+    tmp_path, warehouse_of, live, file_format
+):
+    path, warehouse = str(tmp_path / f"features.{file_format}"), warehouse_of(ROWS)
+    for day, lacking in zip(DAYS, ([], ["opens_30d"], [])):
+        rows = warehouse.features().where(f"ds = '{day}'").drop("ds", *lacking)
+        rows.write.save(f"{path}/ds={day}", file_format)
+    warehouse = replace(warehouse, locations={"user_features": path})
+    assert score_day(warehouse, live, RUN_DATE).n_rows == 12
+    with pytest.raises(StepFailed, match="opens_30d is missing"):
+        score_day(warehouse, live, date(2024, 3, 3))
+
+
+def test_an_absent_or_half_written_day_is_not_merged(warehouse_of, live):
+    with stopping(live.folder), pytest.raises(StepFailed):
+        score_day(warehouse_of(ROWS), live, RUN_DATE)
+    for day in DAYS[1:]:
+        with pytest.raises(StepFailed, match=f"no finished day {day}"):
+            merge_days(live, [day])
+    assert live.current_scores.read().isEmpty()
+
+
 def test_an_older_day_never_replaces_a_newer_score(spark, outputs):
     def merge(*rows):
         records = (dict(zip(schemas.CURRENT_SCORES, row)) for row in rows)
@@ -116,11 +178,45 @@ def test_a_stopped_rollback_is_finished_and_goes_back_no_further(warehouse_of, o
     assert data_files(outputs.location("score_history"), "ds=2024-02-20") == sound
 
 
+def test_a_rollback_rescores_the_days_that_mailing_reads(spark, tmp_path, warehouse_of, outputs):
+    warehouse = warehouse_of(ROWS)
+    outputs.models.publish(OLD)
+    backfill(warehouse, outputs, last_day=date(2024, 2, 20))
+    sound = data_files(outputs.location("scores"), "ds=2024-02-20")
+    outputs.models.publish(LIVE)
+    backfill(warehouse, outputs)
+    for expected in DAYS[1:], []:
+        assert roll_back(warehouse, outputs, LIVE.retrain_date) == expected
+    before = write_warehouse(tmp_path / "before", plain(ROWS) | {"saved_models": [OLD.to_record()]})
+    assert_same_rows(outputs.scores.read(), stated(before, "score_backfill"))
+    assert data_files(outputs.location("scores"), "ds=2024-02-20") == sound
+
+
+def test_both_kinds_of_model_are_archived_whole_and_can_be_restored(spark, folders, live):
+    warehouse, store = Warehouse(spark, folders["awkward"]), live.models
+    first = retrain(warehouse, live, date(2024, 3, 1), sample_rate=1).model
+    forest = retrain(warehouse, live, date(2024, 3, 3), sample_rate=0.3, kind=FOREST).model
+    with stopping(live.location("models"), after=1), pytest.raises(StepFailed):
+        retrain(warehouse, live, RUN_DATE, sample_rate=1, max_iterations=1)
+    assert isinstance(store.live(), Forest)
+    with pytest.raises(ModelError, match="no export"):
+        store.export_path()
+
+    publish_model(live, model(RUN_DATE))
+    assert store.history() == [LIVE, first, forest, model(RUN_DATE)]
+    export = PipelineModel.load(store.export_path("lrModel_20240303"))
+    assert as_linear_model(export, first.retrain_date) == first
+    rebuild_history(warehouse, live, store.history(), first_day=date(2024, 2, 29))
+    used = live.score_history.read().selectExpr("day(ds)", "day(retrain_date)").distinct()
+    assert sorted(used.collect()) == [(1, 3), (2, 4), (29, 1)]
+    assert store.withdraw(RUN_DATE) == store.live() == forest
+
+
 def test_a_retrain_saves_and_publishes_the_weights_it_returns(spark, folders, outputs):
     publish_model(outputs, LIVE)
     earlier = data_files(outputs.location("coefficients"), "retrain_date=2024-02-26")
     result = retrain(Warehouse(spark, folders["awkward"]), outputs, RUN_DATE, 1, min_sends=0)
-    fitted = result.fit.model
+    fitted = result.model
     assert outputs.models.models() == {"lrModel": fitted, "lrModel_20240304": LIVE}
     published = outputs.coefficients.read([str(RUN_DATE)]).select("feats", "coef").collect()
     assert dict(published) == {r.name: coef for r, coef in zip(fitted.bounds, fitted.coefs)}
@@ -128,7 +224,7 @@ def test_a_retrain_saves_and_publishes_the_weights_it_returns(spark, folders, ou
     assert data_files(outputs.location("coefficients"), "retrain_date=2024-02-26") == earlier
     rows = stated(folders["awkward"], "prepared_rows").to_pandas().query("sends_30d > 0")
     rows = rows.query("'2024-01-25' <= ds <= '2024-02-24' and 0 <= next_7d_page_views < 1000")
-    assert result.fit.n_rows + result.holdout.n_rows == len(rows)
+    assert result.n_train + result.holdout.n_rows == len(rows)
 
 
 def test_a_retrain_with_one_label_publishes_nothing(warehouse_of, live):

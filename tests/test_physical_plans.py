@@ -5,24 +5,48 @@ from dataclasses import replace
 
 import pytest
 
+from revisit import settings
 from revisit.columns import INPUTS
 from revisit.operators import eligibility, sampling
 from revisit.operators.cohorts import on_days, training_rows
 from revisit.operators.ranking import with_deciles
 from revisit.operators.scoring import score
+from revisit.plans.registry import QUERIES
+from revisit.sources import scratch
 from revisit.sources.warehouse import Warehouse
 from tests import tables
 from tests.compare import plan_of
+from tests.runs import TIGHT_LIMITS
 from tests.tables import DUE_DAY, RUN_DATE
 
 
 @pytest.fixture(scope="module")
 def warehouse(spark, folders, tmp_path_factory):
     """The feature table is stored by day, as it is in production."""
-    path = str(tmp_path_factory.mktemp("by_day") / "features")
-    features = Warehouse(spark, folders["awkward"]).features()
-    on_days(features, ["2024-02-01", DUE_DAY]).write.partitionBy("ds").parquet(path)
-    return Warehouse(spark, folders["awkward"], {"user_features": path})
+    others = {name: rows for name, rows in tables.awkward().items() if name != "user_features"}
+    by_day = Warehouse(spark, tables.write_warehouse(tmp_path_factory.mktemp("by_day"), others))
+    features = on_days(Warehouse(spark, folders["awkward"]).features(), ["2024-02-01", DUE_DAY])
+    features.write.partitionBy("ds").parquet(by_day.location("user_features"))
+    return by_day
+
+
+@pytest.fixture
+def large_route_plans(spark, warehouse, monkeypatch):
+    """The plans of all that a query stages and of its result, with no lookup being broadcast."""
+    session, store, plans = spark.newSession(), scratch._store, []
+
+    def watched_store(rows, *details):
+        if rows.sparkSession is session:
+            plans.append(plan_of(rows))
+        return store(rows, *details)
+
+    def of(query: str) -> str:
+        with settings.overridden(session, TIGHT_LIMITS):
+            plans.append(plan_of(QUERIES[query](session, warehouse.folder)))
+        return "\n".join(plans)
+
+    monkeypatch.setattr(scratch, "_store", watched_store)
+    return of
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +80,25 @@ def test_eligibility_rules_reach_the_scans(warehouse):
     plan = plan_of(eligibility.subscribers(warehouse.dimensions()))
     assert "EqualTo(valid_date_end_key,99991231)" in plan
     assert "EqualTo(valid_date_end,9999-12-31)" in plan
+
+
+@pytest.mark.parametrize(
+    ("query", "day"),
+    [
+        ("decile_gains", "2024-02-24"),
+        ("mail_fatigue", "2024-02-24"),
+        ("mail_cadence_plan", DUE_DAY),
+        ("rested_user_scores", DUE_DAY),
+        ("daily_scoring_job", DUE_DAY),
+    ],
+)
+def test_days_are_pruned_in_every_scan_also_when_joins_are_salted(large_route_plans, query, day):
+    scans = re.findall(r"Location: .*user_features.*\n(.*)", large_route_plans(query))
+    assert scans and all(re.match(f"PartitionFilters: .*{day}", scan) for scan in scans)
+
+
+def test_reasons_are_picked_in_one_scan_and_no_input_is_shuffled(large_route_plans):
+    plans = large_route_plans("score_contributions")
+    assert len(re.findall("Location: .*user_features", plans)) == 1
+    shuffled = re.findall(r"\) Exchange\n(Input .*)", plans)
+    assert shuffled and not any("opens_30d" in columns for columns in shuffled)

@@ -1,12 +1,16 @@
 """Reports on cases small enough to work out by hand."""
 
+from datetime import datetime
+
 from revisit.models.linear import LinearModel
 from revisit.models.scaling import Range
 from revisit.operators import eligibility
+from revisit.plans.cadence.queries import mail_fatigue
 from revisit.reports import cadence, deciles
 from revisit.reports.explanation import top_contributions
 from revisit.sources.local import local_frame
-from tests.tables import RUN_DATE, feature
+from revisit.sources.warehouse import Warehouse
+from tests.tables import RUN_DATE, feature, plain, rest, write_warehouse
 
 _USER_DAYS = {"user_uuid": "string", "ds": "string", "prob_decile": "bigint", "sends_30d": "bigint"}
 
@@ -36,12 +40,34 @@ def test_a_plan_moves_towards_the_usual_deciles_target_by_a_limited_step(spark):
     scores = user_days(
         spark,
         ("cold", "2024-03-02", 0, 60),
+        ("flooded", "2024-03-02", 9, 98),
         ("keen", "2024-03-02", 9, 1),
         ("mixed", "2024-03-01", 9, 30),
         ("mixed", "2024-03-02", 0, 8),
     )
     plan = cadence.plan(scores).select("user_uuid", "current_sends", "planned_sends")
-    assert sorted(plan.collect()) == [("cold", 7, 5), ("keen", 1, 3), ("mixed", 2, 3)]
+    assert sorted(plan.collect()) == [
+        ("cold", 14, 12),
+        ("flooded", 23, 21),
+        ("keen", 1, 3),
+        ("mixed", 2, 3),
+    ]
+
+
+def test_fatigue_has_a_row_for_every_weekly_frequency(spark, warehouse_of):
+    rows = [feature("ann", "2024-02-01", sends_30d=sends) for sends in (30, 31, 60, 98)]
+    report = mail_fatigue(spark, warehouse_of(rows).folder)
+    assert sorted(row.weekly_sends for row in report.collect()) == [7, 8, 14, 23]
+
+
+def test_a_superseded_row_cannot_end_a_rest(spark, tmp_path):
+    rows = [feature("ann", opens_30d=99), feature("ann", loaded_at=datetime(2024, 3, 3))]
+    rows += [feature(f"user-{n}", opens_30d=n) for n in range(1, 12)]
+    folder = write_warehouse(tmp_path, plain(rows) | {"dim_rested_sub_history": [rest(0)]})
+    warehouse = Warehouse(spark, folder)
+    model = LinearModel(RUN_DATE, 0.0, (1.0,), (Range("opens_30d", 0, 99),))
+    [rested] = cadence.rested_scores(warehouse.features(), warehouse.dimensions(), model).collect()
+    assert (rested.user_uuid, rested.prob_decile, rested.should_resume) == ("ann", 0, False)
 
 
 def test_a_spell_crosses_the_end_of_a_month_but_not_a_day_without_a_score(spark):

@@ -27,6 +27,9 @@ def test_query_matches_its_statement_when_nobody_comes_back(run):
 @runs(
     "score_backfill",
     "score_unique_users",
+    "score_contributions",
+    "late_rows_rescore",
+    "mail_control_lift",
     "eligibility_waterfall",
     "eligibility_as_of_day",
     "auc_by_day_and_segment",

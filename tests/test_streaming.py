@@ -1,16 +1,21 @@
 """However rows are ordered, batched or restarted, a stream ends with the table of a batch run."""
 
 import random
+import shutil
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from revisit import settings
+from revisit.jobs.retention import Retention, expired_folders
 from revisit.sources.schemas import SchemaError
 from revisit.sources.warehouse import Warehouse
 from revisit.streaming.arrivals import count_arrivals
-from revisit.streaming.propensity import cooling_off, follow_users
+from revisit.streaming.propensity import cooling_off, follow_users, recent_days
 from revisit.streaming.runner import Feed
 from revisit.streaming.scoring import append_scores, publish_deciles
 from tests import tables
@@ -21,10 +26,12 @@ from tests.stops import Stop
 JOBS = [
     (append_scores, "stream_scoring", lambda out: out.stream_scores.read().drop("batch")),
     (publish_deciles, "score_backfill", lambda out: out.scores.read()),
-    (follow_users, "stream_user_propensity", lambda out: cooling_off(out.recent_days.read())),
+    (follow_users, "stream_user_propensity", lambda out: cooling_off(recent_days(out).read())),
     (count_arrivals, "stream_partition_arrivals", lambda out: out.arrivals.read()),
 ]
 
+USERS = [tables.feature(f"user-{n}", opens_30d=n) for n in range(12)]
+
 
 class StoppingFeed(Feed):
     """Stops between writing a batch and saving its progress, so the batch comes again."""
@@ -66,3 +73,50 @@ def test_files_with_other_columns_are_refused(warehouse_of, outputs):
     mixed_up = replace(warehouse, locations={"user_features": warehouse.location("dim_user")})
     with pytest.raises(SchemaError, match="user_uuid is missing"):
         Feed(mixed_up, outputs).rows()
+
+
+@pytest.fixture
+def deliver(warehouse_of, outputs, tmp_path):
+    """Let a file of rows arrive, and have a job work through it."""
+    inbox = tmp_path / "inbox"
+    warehouse = replace(warehouse_of(USERS), locations={"user_features": str(inbox)})
+    outputs.models.publish(warehouse.live_model())
+
+    def run(job, rows: list[dict], without: str = "") -> None:
+        file = inbox / f"{len(list(inbox.glob('*')))}.parquet"
+        tables.write_table(file, "user_features", rows, without)
+        job(Feed(warehouse, outputs)).awaitTermination()
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("job", "column"), [(append_scores, "sends_30d"), (count_arrivals, "nob_30d")]
+)
+def test_a_later_file_without_a_column_stops_its_batch(deliver, outputs, job, column):
+    deliver(job, USERS)
+    written = set(Path(outputs.folder).rglob("part-*"))
+    with pytest.raises(StreamingQueryException, match=f"{column} is missing from a file"):
+        deliver(job, USERS, without=column)
+    assert set(Path(outputs.folder).rglob("part-*")) == written
+
+
+def test_a_batch_writes_only_its_own_users_until_the_state_is_compacted(spark, deliver, outputs):
+    with settings.overridden(spark, {settings.COMPACT_AFTER: 2}):
+        deliver(follow_users, USERS)
+        for day in "2024-03-03", "2024-03-04":
+            deliver(follow_users, [tables.feature("user-0", day)])
+    versions = sorted(Path(outputs.location("recent_days")).iterdir())
+    assert [pq.read_table(version).num_rows for version in versions] == [12, 1, 1, 13]
+    assert recent_days(outputs).read().count() == 13
+    assert expired_folders(outputs, tables.RUN_DATE) == []
+    assert expired_folders(outputs, tables.RUN_DATE, Retention(1)) == list(map(str, versions[:3]))
+
+
+def test_a_day_can_gain_rows_after_its_unranked_scores_expired(deliver, warehouse_of, outputs):
+    deliver(publish_deciles, USERS[:8])
+    assert expired_folders(outputs, tables.RUN_DATE) == []
+    [expired] = expired_folders(outputs, date(2024, 4, 1))
+    shutil.rmtree(expired)
+    deliver(publish_deciles, USERS[8:])
+    assert_same_rows(outputs.scores.read(), stated(warehouse_of(USERS).folder, "score_backfill"))
