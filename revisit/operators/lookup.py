@@ -32,6 +32,11 @@ class Lookup:
         stored, size_bytes = scratch.stage_and_measure(table)
         return cls(stored, tuple(keys), size_bytes)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether attaching the table leaves the other side's rows where they are."""
+        return self.size_bytes <= settings.limit(self.table.sparkSession, settings.BROADCAST_BYTES)
+
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Lookup:
         """Some of the table's rows or columns. The measured size remains an upper bound."""
         return replace(self, table=narrow(self.table))
@@ -50,7 +55,7 @@ class Lookup:
         Finding them takes a pass over the keys. ``keys_from`` offers a cheaper source of the same
         keys, and ``skewed=False`` saves the pass where the caller knows that none is hot.
         """
-        if self.size_bytes <= settings.limit(rows.sparkSession, settings.BROADCAST_BYTES):
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         if not skewed:
             return rows.join(self.table.hint("merge"), list(self.keys), how)
