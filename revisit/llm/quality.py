@@ -145,8 +145,12 @@ def _examples(rows: DataFrame, marks: DataFrame) -> DataFrame:
             bounds = np.arange(len(batch) + 1) * len(STATISTICS)
             yield list_array(_measured(batch, classes).ravel(), bounds)
 
-    labelled = Lookup.of(marks, ["doc_id"]).attach(rows)
-    return labelled.select(measure("text").alias("statistics"), "label")
+    def measured(some: DataFrame) -> DataFrame:
+        return some.withColumn("statistics", measure("text")).drop("text")
+
+    # Few labels pick their texts in place. Many need a shuffle, which then moves only statistics.
+    labels = Lookup.of(marks, ["doc_id"])
+    return measured(labels.attach(rows)) if labels.is_broadcast else labels.attach(measured(rows))
 
 
 def _standardized(examples: DataFrame, kernel: Kernel) -> tuple[float, FourierMap]:

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from revisit import settings
 from revisit.llm import queries
 from revisit.llm.quality import (
     FourierMap,
@@ -15,6 +16,7 @@ from revisit.llm.quality import (
 from revisit.llm.text_statistics import STATISTICS, character_classes, statistics
 from tests.compare import plan_of
 from tests.llm.corpora import ODD_TEXTS, bag, documents, frame, in_fold, prose, stored
+from tests.runs import TIGHT_LIMITS
 
 LABELS = "doc_id long, quality int"
 
@@ -53,6 +55,13 @@ def test_summed_equations_give_the_ridge_solution_of_all_rows(model):
     np.testing.assert_allclose(features.T @ errors, -Kernel.penalty * model.weights, atol=1e-9)
 
 
+def test_labels_too_many_to_broadcast_give_the_same_model(spark, model):
+    labels = frame(spark, [(n, int(n % 4 > 0)) for n in range(200)], LABELS)
+    with settings.overridden(spark, TIGHT_LIMITS):
+        again = fit_quality(documents(spark, corpus(0, 220), parts=5), labels)
+    np.testing.assert_allclose(again.weights, model.weights, atol=1e-8)
+
+
 def test_calibration_pools_steps_that_fall():
     knots, levels = isotonic([(0.3, 0.0, 3), (0.1, 0.0, 5), (0.2, 1.0, 1), (0.9, 1.0, 2)])
     assert list(zip(knots, levels)) == [(0.1, 0), (0.2, 0.25), (0.3, 0.25), (0.9, 1)]
