@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revisit.functions.hashing import unit_interval
 from revisit.llm import texts
 from revisit.llm.arrays import groups
 from revisit.llm.svm import fit_svm
@@ -176,11 +177,13 @@ def _sample(documents: DataFrame, per_language: int) -> DataFrame:
     """For each language, the distinct texts with the lowest hashes."""
     lettered = F.col("lang").isNotNull() & F.col("text").cast("string").rlike(r"\p{L}")
     rows = documents.where(lettered).select(F.col("lang").cast("string"), texts.text_bytes())
-    rows = rows.withColumn("draw", F.xxhash64("text"))
+    rows = rows.withColumn("draw", unit_interval(F.xxhash64("text")))
+    # Only the low end of the hashes is shuffled, however many texts a language has.
+    enough = (2 * per_language + 50) / F.approx_count_distinct("draw")
+    cutoffs = Lookup.of(rows.groupBy("lang").agg(enough.alias("cutoff")), ["lang"])
+    low = cutoffs.attach(rows).where(F.col("draw") < F.col("cutoff")).drop("cutoff").distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    draws = rows.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = draws.where(F.col("place") <= per_language).drop("place")
-    return Lookup.of(chosen, ["lang", "draw"]).attach(rows).distinct()
+    return low.withColumn("place", place).where(F.col("place") <= per_language).drop("place")
 
 
 def _by_family(

@@ -61,7 +61,8 @@ def test_odd_rows_have_their_defined_results(spark, model):
     rows = [(1, None), (2, ""), (3, "12 ½ _!"), (4, "文"), (4, "文"), (None, "ÑOSÑ"), (5, long)]
     found = with_language(documents(spark, rows), model).collect()
     assert len(found) == len(rows)
-    assert {row.doc_id: row.lang_pred for row in found if row.score} == {4: "zz", None: "es", 5: "pt"}
+    decided = {row.doc_id: row.lang_pred for row in found if row.score}
+    assert decided == {4: "zz", None: "es", 5: "pt"}
     assert {row.lang_pred for row in found if not row.score} == {"und"}
 
 

@@ -59,7 +59,7 @@ def test_verdicts_equal_trying_every_rule_on_every_url(spark, any_limits):
         for _ in range(300)
     ]
     rules = [*queries.URL_RULES, *(("block", "test", f"/{n}") for n in range(8, 600))]
-    rules += [("block", "*", "/*/casino"), ("block", "ad*.test", "/"), ("allow", "ads.test", "/en/")]
+    rules += [("block", "*", "/*/casino"), ("block", "ad*.test", "/"), ("allow", "ads.test", "/en")]
     rules += [("allow", "x1.test", ""), ("block", "x1.test", ""), ("block", "a.test", "/(a+b)/")]
     pages = [*enumerate([*ODD_URLS, *urls]), (5, ODD_URLS[5]), (None, ODD_URLS[5])]
     unusable = [(None, "test", "/"), ("maybe", "test", "/"), ("block", None, "/"), rules[0]]
