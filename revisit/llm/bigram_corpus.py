@@ -26,6 +26,10 @@ from xxhash import xxh3_64_intdigest
 from revisit.llm.arrays import binary_array, bytes_of, groups, offsets, text_blocks
 from revisit.llm.parcels import SCHEMA, Inbox, Parcel, Stored, as_rows, deliver
 
+# Every block writes to every cell, so both must grow with the root of a very large corpus for a
+# parcel to stand for at least this much text, and for their number to stay linear.
+_TEXT_BYTES_PER_PARCEL = 2000
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -72,6 +76,7 @@ class BigramCorpus:
     def of(cls, rows: DataFrame, block_bytes: int) -> BigramCorpus:
         """Lay out at least one row of (doc_id, text, training)."""
         size = rows.agg(F.sum(F.length("text") + 1)).first()[0]
+        block_bytes = max(block_bytes, math.isqrt(size * _TEXT_BYTES_PER_PARCEL // 2))
         grid = Grid(max(2, math.ceil(math.sqrt(size / (2 * block_bytes)))))
 
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

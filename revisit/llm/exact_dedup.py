@@ -1,4 +1,4 @@
-"""Find identical texts while moving about two bytes for each text that has no copy.
+"""Find identical texts while moving only a few bytes for each text that has no copy.
 
 1. Every input partition sorts short fingerprints of its texts, cuts them into ranges, and sends
    each range, Golomb-coded, to the task that owns it.

@@ -85,8 +85,8 @@ def score_texts(
     Tokens are the words, with A-Z lower-cased, and one end. Returns one row per input row:
     ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``,
     ``base_score`` (log10 probability under add-one word counts), ``score`` (log10 probability under
-    the model) and ``perplexity``. A task needs about thirty times ``block_bytes`` of memory; the
-    larger that is, the fewer parcels are shuffled.
+    the model) and ``perplexity``. A task needs about thirty times a block's text in memory. Blocks
+    have ``block_bytes``, but grow with the root of a corpus beyond 50 GB: to 320 MB at 100 TB.
 
     A null or empty text is the end token alone, and long texts count whole. Repeated rows and rows
     without an id are each learnt and scored. Without training rows every word is the unknown word
