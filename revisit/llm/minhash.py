@@ -8,55 +8,34 @@ full shingle sets. A bucket is never expanded into its pairs, since only compone
    group of near copies, however large, with one comparison per member.
 3. A bucket stays open while it spans several components. Members leave it if too few of their
    shingles occur in any other component, which disposes of those that only share boilerplate.
-4. A few pivots of each open bucket are compared with its members in other components, and then
-   leave. This repeats, with more pivots each time, until no bucket is open.
+4. Open buckets that share members form a tangle. Its strays, the members outside its main
+   component, are set against all its members in tiles, each of which returns a spanning forest.
 
-Steps 3 and 4 lose nothing: the components are those of checking every pair of every bucket.
+Steps 3 and 4 lose no link of any bucket. Only step 4 is not linear: its arithmetic is the product
+of a tangle's strays and members, which is large only where many texts lie just below the threshold.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from revisit.llm import texts
 from revisit.llm.arrays import list_array, offsets, text_blocks
 from revisit.llm.components import Components
-from revisit.llm.shingles import Banding, shingle_hashes, shingle_set
+from revisit.llm.shingles import Banding, Likeness, overlaps, shingle_hashes
 from revisit.llm.staging import materialized
 from revisit.operators.lookup import Lookup
 from revisit.sources import scratch
 
 _BLOCK_BYTES = 4 * 1024 * 1024
 
-# Pivots per bucket and pass. Up to 1,000, Spark picks a window's first rows before the shuffle.
-_FIRST_PIVOTS = 4
-_PIVOT_GROWTH = 8
-_MAX_PIVOTS = 1000
-
-Count = int | Column
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """Texts are alike if their sets of ``width``-word shingles reach a Jaccard ``threshold``."""
-
-    width: int = 5
-    threshold: float = 0.75
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("width must be positive and threshold must lie in (0, 1]")
-
-    def reached(self, overlap: Count, size: Count, other_size: Count) -> bool | Column:
-        """Whether two sets with this overlap are alike, in whole numbers."""
-        ratio = Fraction(self.threshold).limit_denominator(10_000)
-        return overlap * ratio.denominator >= (size + other_size - overlap) * ratio.numerator
+# Each side of a tile has about this many shingles, a text counting as some more than it has.
+_STRIP_SHINGLES = 400_000
+_TEXT_SHINGLES = 400
 
 
 @materialized
@@ -89,10 +68,15 @@ def find_near_copies(
 
     members = scratch.stage(_bucket_members(sets))
     candidates = Lookup.of(members.select("doc_id").distinct(), ["doc_id"])
-    judge = _Judge(scratch.stage(candidates.attach(rows).distinct()), likeness)
-    links = judge.confirmed(_with_usual_leader(members))
+    text_of = Lookup.of(candidates.attach(rows).distinct(), ["doc_id"])
+    links = _confirmed(scratch.stage(_with_usual_leader(members)), text_of, likeness)
     components = Components.of(links.union(same_set.select("doc_id", "original")))
-    components = _settle_open_buckets(members, components, judge)
+
+    members = _still_open(components.label(members, "doc_id", into="component"))
+    if not members.isEmpty():
+        members = _still_open(_within_reach(members, text_of, likeness))
+    if not members.isEmpty():
+        components = components.joined_by(_spanning_links(_tiles(members, text_of), likeness))
 
     sizes = sketches.select("doc_id", F.col("size").alias("n_shingles"))
     labelled = components.label(sizes, "doc_id", into="component_id")
@@ -152,108 +136,102 @@ def _with_usual_leader(members: DataFrame) -> DataFrame:
     return meetings.groupBy("doc_id").agg(usual)
 
 
-@dataclass(frozen=True)
-class _Judge:
-    """Answers questions about the full shingle sets of the ``candidates`` (doc_id, text)."""
-
-    candidates: DataFrame
-    likeness: Likeness
-
-    def confirmed(self, pairs: DataFrame) -> DataFrame:
-        """Those ``pairs`` (doc_id, other) whose texts are alike, comparing the words themselves."""
-        likeness = self.likeness
-
-        def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                alike = []
-                for both in zip(batch["text"], batch["other_text"]):
-                    ours, theirs = (shingle_set(text.as_py(), likeness.width) for text in both)
-                    alike.append(likeness.reached(len(ours & theirs), len(ours), len(theirs)))
-                yield batch.select(["doc_id", "other"]).filter(pa.array(alike, pa.bool_()))
-
-        pairs = scratch.stage(pairs)
-        ours = self._texts_of(pairs.select("doc_id"))
-        theirs = self._texts_of(pairs.select("other")).toDF("other", "other_text")
-        with_ours = Lookup.of(ours, ["doc_id"]).attach(pairs)
-        with_both = Lookup.of(theirs, ["other"]).attach(with_ours, keys_from=pairs)
-        return with_both.mapInArrow(confirm, "doc_id long, other long")
-
-    def reach(self, documents: DataFrame) -> DataFrame:
-        """For ``documents`` (doc_id, component), how many shingles another component has too."""
-        width = self.likeness.width
-
-        def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches, _BLOCK_BYTES):
-                sets = [shingle_hashes(text, width) for text in block["text"].to_pylist()]
-                rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
-                owners = block.select(["doc_id", "component"]).take(rows)
-                yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
-
-        rows = Lookup.of(documents, ["doc_id"]).attach(self.candidates, skewed=False)
-        shingles = rows.mapInArrow(explode, "doc_id long, component long, shingle long")
-        crossing = (
-            shingles.groupBy("shingle")
-            .agg((F.min("component") < F.max("component")).alias("crosses"))
-            .where("crosses")
-        )
-        shared = Lookup.of(crossing.select("shingle"), ["shingle"]).attach(shingles)
-        return shared.groupBy("doc_id").agg(F.count("*").alias("reach"))
-
-    def _texts_of(self, ids: DataFrame) -> DataFrame:
-        wanted = Lookup.of(ids.toDF("doc_id").distinct(), ["doc_id"])
-        return wanted.attach(self.candidates, skewed=False)
-
-
-def _settle_open_buckets(members: DataFrame, components: Components, judge: _Judge) -> Components:
-    """Add every link between two components that share a bucket."""
-    n_pivots = _FIRST_PIVOTS
-    while True:
-        members = _still_open(components.label(members, "doc_id", into="component"))
-        if not members.isEmpty():
-            members = _still_open(_within_reach(members, judge))
-        if members.isEmpty():
-            return components
-        # Pivots come from outside the bucket's main component: once they are gone, it is closed.
-        smallest_first = Window.partitionBy("bucket").orderBy("size", "doc_id")
-        pivots = (
-            members.where(F.col("component") != F.col("main"))
-            .withColumn("turn", F.row_number().over(smallest_first))
-            .where(F.col("turn") <= n_pivots)
-            .groupBy("bucket")
-            .agg(F.collect_list(F.struct("doc_id", "size", "reach", "component")).alias("pivots"))
-        )
-        faced = Lookup.of(pivots, ["bucket"]).attach(members)
-        components = components.joined_by(judge.confirmed(_pivot_pairs(faced, judge.likeness)))
-        waiting = faced.where(~F.array_contains("pivots.doc_id", F.col("doc_id")))
-        members = waiting.select("bucket", "doc_id", "size")
-        n_pivots = min(n_pivots * _PIVOT_GROWTH, _MAX_PIVOTS)
+def _confirmed(pairs: DataFrame, text_of: Lookup, likeness: Likeness) -> DataFrame:
+    """Those ``pairs`` whose texts are alike. Only their second document may be a frequent one."""
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch["first_text"], batch["text"])
+            alike = [likeness.holds(ours.as_py(), theirs.as_py()) for ours, theirs in both]
+            yield batch.select(["first", "doc_id"]).filter(pa.array(alike, pa.bool_()))
+
+    with_first = text_of.attach(pairs, skewed=False).toDF("first", "doc_id", "first_text")
+    with_both = text_of.attach(with_first, keys_from=pairs.toDF("first", "doc_id"))
+    return with_both.mapInArrow(confirm, "first long, doc_id long")
 
 
 def _still_open(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with the ``main`` (largest) one."""
-    parts = members.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", "count").alias("main"), F.count("*").alias("parts")
+    """The members of buckets that span several components, with the least id and size there."""
+    members = members.select("bucket", "doc_id", "size", "component")
+    buckets = members.groupBy("bucket").agg(
+        F.min("doc_id").alias("leader"), F.min("size").alias("least_size"), _spans_components()
     )
-    open_buckets = Lookup.of(buckets.where(F.col("parts") > 1).drop("parts"), ["bucket"])
-    return scratch.stage(open_buckets.attach(members.drop("main")))
+    open_buckets = Lookup.of(buckets.where("spans").drop("spans"), ["bucket"])
+    return scratch.stage(open_buckets.attach(members))
 
 
-def _within_reach(members: DataFrame, judge: _Judge) -> DataFrame:
-    """The members that would be like a text made of all they share with other components."""
-    reach = judge.reach(members.select("doc_id", "component").distinct())
-    reaching = Lookup.of(reach, ["doc_id"]).attach(members, skewed=False)
-    return reaching.where(judge.likeness.reached(F.col("reach"), F.col("reach"), F.col("size")))
+def _spans_components() -> Column:
+    return (F.min("component") < F.max("component")).alias("spans")
 
 
-def _pivot_pairs(faced: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each pivot with the members of other components that could be like it."""
-    overlap = F.least("reach", "pivot.reach")
-    return (
-        faced.withColumn("pivot", F.explode("pivots"))
-        .where(F.col("component") != F.col("pivot.component"))
-        .where(likeness.reached(overlap, F.col("size"), F.col("pivot.size")))
-        .select(F.greatest("doc_id", "pivot.doc_id"), F.least("doc_id", "pivot.doc_id"))
-        .toDF("doc_id", "other")
-        .distinct()
+def _within_reach(members: DataFrame, text_of: Lookup, likeness: Likeness) -> DataFrame:
+    """The members that share enough shingles with other components to be like one of theirs."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            sets = [shingle_hashes(text, likeness.width) for text in block["text"].to_pylist()]
+            rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+            owners = block.select(["doc_id", "component"]).take(rows)
+            yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+    rows = text_of.attach(members.select("doc_id", "component").distinct(), skewed=False)
+    shingles = scratch.stage(rows.mapInArrow(explode, "doc_id long, component long, shingle long"))
+    spans = shingles.groupBy("shingle").agg(_spans_components())
+    shared = Lookup.of(spans.where("spans").drop("spans"), ["shingle"]).attach(shingles)
+    reaches = Lookup.of(shared.groupBy("doc_id").agg(F.count("*").alias("reach")), ["doc_id"])
+    at_best = likeness.reached(F.col("reach"), F.col("size"), F.greatest("reach", "least_size"))
+    return reaches.attach(members, skewed=False).where(at_best)
+
+
+def _tiles(members: DataFrame, text_of: Lookup) -> DataFrame:
+    """The texts of each tile: a ``row`` of a tangle's strays, and a ``column`` of its members."""
+    tangles = Components.of(members.select("doc_id", "leader").distinct())
+    documents = members.select("doc_id", "size", "component").distinct()
+    documents = scratch.stage(tangles.label(documents, "doc_id", into="tangle"))
+    weight = F.sum(F.col("size") + _TEXT_SHINGLES).alias("weight")
+    shapes = (
+        documents.groupBy("tangle", "component")
+        .agg(weight)
+        .groupBy("tangle")
+        .agg(
+            F.max_by("component", "weight").alias("main"),
+            F.ceil((F.sum("weight") - F.max("weight")) / _STRIP_SHINGLES).alias("rows"),
+            F.ceil(F.sum("weight") / _STRIP_SHINGLES).alias("columns"),
+        )
     )
+    placed = text_of.attach(Lookup.of(shapes, ["tangle"]).attach(documents), skewed=False)
+
+    def own(strips: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(strips))
+
+    def every(strips: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(strips) - 1))
+
+    text = ("tangle", "doc_id", "component", "text")
+    strays = placed.where(F.col("component") != F.col("main"))
+    across = strays.select(*text, own("rows"), every("columns"), F.lit(True))
+    down = placed.select(*text, every("rows"), own("columns"), F.lit(False))
+    return across.union(down).toDF(*text, "row", "column", "stray")
+
+
+def _spanning_links(tiles: DataFrame, likeness: Likeness) -> DataFrame:
+    """Of the links in each tile, just enough to connect all the components that they connect."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        words, ids = tile["text"].to_pylist(), tile["doc_id"].to_numpy()
+        stray, component = tile["stray"].to_numpy(), tile["component"].to_numpy().copy()
+        ours, theirs = np.flatnonzero(stray), np.flatnonzero(~stray)
+        sets = [shingle_hashes(text, likeness.width) for text in words]
+        sizes = np.array(list(map(len, sets)))
+        common = overlaps([sets[one] for one in ours], [sets[other] for other in theirs])
+        links = []
+        for one, alike in zip(ours, likeness.reached(common, sizes[ours, None], sizes[theirs])):
+            partners = theirs[alike]
+            while len(partners := partners[component[partners] != component[one]]):
+                other, partners = partners[0], partners[1:]
+                if likeness.holds(words[one], words[other]):
+                    links.append((ids[one], ids[other]))
+                    component[component == component[other]] = component[one]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "other"])
+
+    return tiles.groupBy("tangle", "row", "column").applyInArrow(link, "doc_id long, other long")

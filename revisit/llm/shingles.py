@@ -1,15 +1,20 @@
 """A text as a set of word shingles: exactly, as hashes, and as MinHash half-keys."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
+from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
-from revisit.llm.arrays import scrambled
+from revisit.llm.arrays import groups, scrambled
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 4096
 
+Count = int | np.ndarray | Column
+
 
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     """The distinct runs of ``width`` words, with A-Z lower-cased. A shorter text is one run."""
@@ -31,6 +36,46 @@ def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     return runs[np.concatenate([[True], runs[1:] != runs[:-1]])]
 
 
+def overlaps(ours: Sequence[np.ndarray], theirs: Sequence[np.ndarray]) -> np.ndarray:
+    """How many hashes each of our sets has in common with each of theirs, as a matrix product."""
+    sets = [*ours, *theirs]
+    owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    is_ours = owner < len(ours)
+    on_both_sides = np.bincount(shingle, is_ours) * np.bincount(shingle, ~is_ours) > 0
+    used = on_both_sides[shingle]
+    owner, column = owner[used], (np.cumsum(on_both_sides) - 1)[shingle[used]]
+    common = np.zeros((len(ours), len(theirs)), np.int64)
+    for _, part in groups(column // _SHINGLES_AT_ONCE):
+        columns = column[part] % _SHINGLES_AT_ONCE
+        holds = np.zeros((len(sets), columns.max() + 1), np.float32)
+        holds[owner[part], columns] = 1
+        common += (holds[: len(ours)] @ holds[len(ours) :].T).astype(np.int64)
+    return common
+
+
+@dataclass(frozen=True)
+class Likeness:
+    """Texts are alike if their sets of ``width``-word shingles reach a Jaccard ``threshold``."""
+
+    width: int = 5
+    threshold: float = 0.75
+
+    def __post_init__(self) -> None:
+        if self.width < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("width must be positive and threshold must lie in (0, 1]")
+
+    def reached(self, overlap: Count, size: Count, other_size: Count) -> Count:
+        """Whether two sets with this overlap are alike, in whole numbers."""
+        ratio = Fraction(self.threshold).limit_denominator(10_000)
+        return overlap * ratio.denominator >= (size + other_size - overlap) * ratio.numerator
+
+    def holds(self, text: bytes, other_text: bytes) -> bool:
+        """Whether two texts are alike, comparing the words themselves."""
+        ours, theirs = shingle_set(text, self.width), shingle_set(other_text, self.width)
+        return self.reached(len(ours & theirs), len(ours), len(theirs))
+
+
 @dataclass(frozen=True)
 class Banding:
     """``halves`` half-keys of ``rows`` minhashes each; every two of them form one table's key.

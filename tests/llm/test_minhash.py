@@ -4,7 +4,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from revisit.llm import queries
+from revisit.llm import minhash, queries
 from revisit.llm.components import Components
 from revisit.llm.minhash import drop_near_copies, find_near_copies
 from revisit.llm.shingles import Banding, shingle_hashes
@@ -33,6 +33,10 @@ def hard_corpus() -> dict[int, str | None]:
     lists += [base[:at] + ["edit"] + base[at + 1 :] for at in range(0, 200, 4)]
     lists += [road[start : start + 104] for start in range(0, 150, 13)]
     lists += [long, long[:-500], long[:9000] + words(draw, 11_000), *[words(draw, 30)] * 60]
+    template = words(draw, 150)
+    for _ in range(150):
+        edited = draw.sample(range(150), draw.randint(2, 6))
+        lists.append([draw.choice("xy") if at in edited else w for at, w in enumerate(template)])
     for _ in range(10):
         whole = words(draw, 44)
         lists += [whole, whole[:34], whole[11:]]
@@ -40,7 +44,8 @@ def hard_corpus() -> dict[int, str | None]:
     return dict(zip(draw.sample(range(-500, 500), len(texts)), texts))
 
 
-def test_components_equal_those_of_comparing_all_pairs(spark, any_limits):
+def test_components_equal_those_of_comparing_all_pairs(spark, any_limits, monkeypatch):
+    monkeypatch.setattr(minhash, "_STRIP_SHINGLES", 10_000)
     texts = hard_corpus()
     assert sorted(find_near_copies(documents(spark, texts.items())).collect()) == brute_force(texts)
 
