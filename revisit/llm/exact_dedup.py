@@ -78,7 +78,7 @@ def drop_copies(documents: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE
     # The text travels once, as bytes. Its place in the row only remembers whether it was null.
     hollow = F.struct("*").withField("text", F.substring("text", 1, 0))
     rows = documents.select(texts.text_bytes(), hollow.alias("row"))
-    marked = scratch.stage(_with_suspects(rows, false_alarm_rate))
+    marked = _with_suspects(rows, false_alarm_rate)
     keeper = F.max_by("row", F.struct("row.doc_id")).alias("row")
     verified = marked.where("suspect").groupBy("text").agg(keeper)
     kept = marked.where("NOT suspect").drop("suspect").unionByName(verified)
