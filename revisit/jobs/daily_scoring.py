@@ -1,8 +1,9 @@
 """Score one day with the live model."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from revisit import schedule
 from revisit.columns import DAY
 from revisit.jobs.steps import log, step
 from revisit.models.forest import Model
+from revisit.models.training import in_parallel
 from revisit.operators import eligibility
 from revisit.operators.cohorts import on_days
 from revisit.operators.lookup import Lookup
@@ -48,29 +50,31 @@ class Scorer:
             return cls(warehouse, features, eligibility.audience(dimensions), model)
 
     def score(self, days: Collection[str]) -> DataFrame:
+        return score(on_days(self.features, days), self.audience, self.model)
+
+    def inspect(self, days: Collection[str]) -> dict[str, Receipt]:
+        """Check the columns of these days' files, and note what scoring them takes in."""
         with step("check the feature files"):
             self.warehouse.checked_features(F.col(DAY).isin(list(days)))
-        return score(on_days(self.features, days), self.audience, self.model)
+            by_day = scorable_rows(on_days(self.features, days)).groupBy(DAY)
+            intake = by_day.agg(F.struct(F.count("*"), F.max("loaded_at").cast("string")))
+            taken, retrain_date = dict(intake.collect()), self.model.retrain_date.isoformat()
+        return {day: Receipt(retrain_date, *taken.get(day, ())) for day in days}
 
     def publish(self, days: Collection[str], outputs: Outputs) -> None:
         """Score and rank these days, and replace their partitions."""
         with scratch.scope(outputs.spark):
             with step("score and rank"):
-                ranked = with_deciles(self.score(days))
-            self.write(ranked, days, outputs)
-
-    def write(self, ranked: DataFrame, days: Collection[str], outputs: Outputs) -> None:
-        """Replace these days by their ranked scores, and note what went into each."""
-        with step("publish the scores"):
-            receipts = self._receipts(days)
-            outputs.scores.overwrite(published_rows(ranked), days)
-            outputs.receipts.write(receipts)
-
-    def _receipts(self, days: Collection[str]) -> dict[str, Receipt]:
-        by_day = scorable_rows(on_days(self.features, days)).groupBy(DAY)
-        intake = by_day.agg(F.struct(F.count("*"), F.max("loaded_at").cast("string")))
-        taken, retrain_date = dict(intake.collect()), self.model.retrain_date.isoformat()
-        return {day: Receipt(retrain_date, *taken.get(day, ())) for day in days}
+                work = [lambda: self.inspect(days), lambda: with_deciles(self.score(days))]
+                receipts, ranked = in_parallel(outputs.spark, call, work)
+            write_days(outputs, ranked, receipts)
+
+
+def write_days(outputs: Outputs, ranked: DataFrame, receipts: Mapping[str, Receipt]) -> None:
+    """Replace the days that have these receipts by their ranked scores."""
+    with step("publish the scores"):
+        outputs.scores.overwrite(published_rows(ranked), list(receipts))
+        outputs.receipts.write(receipts)
 
 
 def score_day(warehouse: Warehouse, outputs: Outputs, run_date: date) -> ScoredDay:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revisit.columns import COPIES, DAY, DECILE, USER
 from revisit.functions.days import is_late
-from revisit.jobs.daily_scoring import Scorer
+from revisit.jobs.daily_scoring import Scorer, write_days
 from revisit.jobs.steps import step
 from revisit.operators.ranking import apply_cuts, decile_cuts
 from revisit.operators.scoring import scorable_rows
@@ -79,6 +79,7 @@ def _days_with_new_scores(
 
 
 def _republish(scorer: Scorer, outputs: Outputs, days: list[str]) -> dict[str, int]:
+    receipts = scorer.inspect(days)
     with scratch.scope(outputs.spark):
         with step("score and rank"):
             scores = scratch.stage(scorer.score(days))
@@ -86,7 +87,7 @@ def _republish(scorer: Scorer, outputs: Outputs, days: list[str]) -> dict[str, i
             # The new cuts tell an old row's new decile, so old and new rows need not be matched.
             compared = apply_cuts(outputs.scores.read(days), cuts, into="new_decile")
             moved = _by_day(compared.where(f"new_decile != {DECILE}").groupBy(DAY).count())
-        scorer.write(apply_cuts(scores, cuts), days, outputs)
+        write_days(outputs, apply_cuts(scores, cuts), receipts)
     return moved
 
 
