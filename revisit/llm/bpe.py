@@ -17,7 +17,6 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from revisit.llm import texts
 from revisit.llm.arrays import bytes_of, list_array, text_blocks
@@ -32,15 +31,9 @@ _LONGEST_WORD = 200
 _ID_MASK = 2**32 - 1
 _NO_MERGE = 2**62
 
-# A row is either a word with its number, or a text as the numbers of its words.
-_WORD_OR_TEXT = pa.schema(
-    {
-        "number": pa.int32(),
-        "word": pa.list_(pa.int16()),
-        "doc_id": pa.int64(),
-        "numbers": pa.list_(pa.int32()),
-    }
-)
+# A row is either a word's number and its bytes, or a text's id and the numbers of its words. Both
+# share one list column, since Spark takes quadratic time to hand a run of null lists to Arrow.
+_WORD_OR_TEXT = "number int, doc_id long, items array<int>"
 
 
 def encode(
@@ -63,10 +56,11 @@ def encode(
             yield from splitter.rows(block)
 
     rows = documents.select(texts.doc_id(), texts.text_bytes())
+    items = F.col("items")
     return (
         rows.coalesce(texts.tasks_for(rows, task_bytes))
-        .mapInArrow(split, from_arrow_schema(_WORD_OR_TEXT))
-        .withColumn("word", merged(F.col("word"), ranks))
+        .mapInArrow(split, _WORD_OR_TEXT)
+        .withColumn("items", F.when(F.isnull("number"), items).otherwise(merged(items, ranks)))
         .mapInArrow(_assemble, "doc_id long, ids array<int>")
     )
 
@@ -110,7 +104,7 @@ def merged(word: Column, ranks: Ranks) -> Column:
             before, after = (pieces[at + step].bitwiseAND(_ID_MASK) for step in (-2, 1))
             changed = F.array(piece(before, joined), piece(joined, after))
             rest = F.slice(pieces, at + 2, F.size(pieces))
-            return F.concat(F.slice(pieces, 1, at - 2), changed, rest)
+            return F.flatten(F.array(F.slice(pieces, 1, at - 2), changed, rest))
 
         def step(pieces: Column, _: Column) -> Column:
             def merge_least(least: Column) -> Column:
@@ -161,7 +155,7 @@ class _Splitter:
         numbers = spliced(chunked.texts, self._chunks.lists(chunked.distinct, self._split))
         if self._unsent:
             yield self._unsent.pop()
-        yield _rows(doc_id=block["doc_id"], numbers=numbers)
+        yield _rows(pa.nulls(len(block), pa.int32()), block["doc_id"], numbers)
 
     def _split(self, chunks: pa.Array) -> pa.ListArray:
         words, bounds = [], [0]
@@ -177,15 +171,13 @@ class _Splitter:
     def _number(self, words: pa.Array) -> pa.ListArray:
         numbers = pa.array(len(self._words) + np.arange(len(words), dtype=np.int32))
         data, bounds = bytes_of(words)
-        self._unsent.append(_rows(number=numbers, word=list_array(data.astype(np.int16), bounds)))
+        spelt = list_array(data.astype(np.int32), bounds)
+        self._unsent.append(_rows(numbers, pa.nulls(len(words), pa.int64()), spelt))
         return list_array(numbers, np.arange(len(words) + 1))
 
 
-def _rows(**columns: pa.Array) -> pa.RecordBatch:
-    """Rows of ``_WORD_OR_TEXT`` in which all other columns are null."""
-    count = len(next(iter(columns.values())))
-    filled = [columns.get(field.name, pa.nulls(count, field.type)) for field in _WORD_OR_TEXT]
-    return pa.record_batch(filled, schema=_WORD_OR_TEXT)
+def _rows(numbers: pa.Array, doc_ids: pa.Array, items: pa.ListArray) -> pa.RecordBatch:
+    return pa.record_batch({"number": numbers, "doc_id": doc_ids, "items": items})
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,13 +185,13 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     no_words = pa.array([], pa.list_(pa.int32()))
     known = [no_words]
     for batch in batches:
-        is_word = batch["word"].is_valid().to_numpy(zero_copy_only=False)
+        is_word = batch["number"].is_valid().to_numpy(zero_copy_only=False)
         for start, stop in pairwise([0, *(np.flatnonzero(np.diff(is_word)) + 1), len(batch)]):
             run = batch.slice(start, stop - start)
             if is_word[start]:
                 known = known if run["number"][0].as_py() else []
-                known.append(run["word"].cast(no_words.type))
+                known.append(run["items"].cast(no_words.type))
             else:
                 known = [pa.concat_arrays(known)]
-                ids = spliced(run["numbers"], known[0])
+                ids = spliced(run["items"], known[0])
                 yield pa.record_batch({"doc_id": run["doc_id"], "ids": ids})
