@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from revisit.llm import texts
 from revisit.llm.arrays import bytes_of, list_array, text_blocks
-from revisit.llm.chunks import SPLIT_PATTERN, Chunked, Memo, spliced
+from revisit.llm.chunks import SPLIT_PATTERN, Chunked, Lists, Memo, spliced
 from revisit.llm.ranks import Ranks
+from revisit.llm.staging import use_small_batches
 
 TASK_BYTES = 256 * 1024 * 1024
 
-_BLOCK_BYTES = 4 * 1024 * 1024
+_BLOCK_BYTES = 2 * 1024 * 1024
 # The fold is quadratic in a word's length. Longer words are first cut at their token borders.
 _LONGEST_WORD = 200
 _ID_MASK = 2**32 - 1
@@ -48,6 +49,7 @@ def encode(
     A null or empty text has no ids, and texts and words of any length are encoded whole. Repeated
     rows and rows without an id each get their row. No rows give no rows.
     """
+    use_small_batches(documents.sparkSession)
     vocabulary = documents.sparkSession.sparkContext.broadcast(dict(ranks.ids))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,16 +184,14 @@ def _rows(numbers: pa.Array, doc_ids: pa.Array, items: pa.ListArray) -> pa.Recor
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put texts together from the ids of the words that came before them in the same task."""
-    no_words = pa.array([], pa.list_(pa.int32()))
-    known = [no_words]
+    known = Lists()
     for batch in batches:
         is_word = batch["number"].is_valid().to_numpy(zero_copy_only=False)
         for start, stop in pairwise([0, *(np.flatnonzero(np.diff(is_word)) + 1), len(batch)]):
             run = batch.slice(start, stop - start)
             if is_word[start]:
-                known = known if run["number"][0].as_py() else []
-                known.append(run["items"].cast(no_words.type))
+                known = known if run["number"][0].as_py() else Lists()
+                known.extend(run["items"])
             else:
-                known = [pa.concat_arrays(known)]
-                ids = spliced(run["items"], known[0])
+                ids = spliced(run["items"], known.view())
                 yield pa.record_batch({"doc_id": run["doc_id"], "ids": ids})

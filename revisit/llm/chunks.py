@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -54,12 +55,28 @@ class Chunked:
         return cls(chunks.dictionary, list_array(chunks.indices, np.arange(len(texts) + 1)))
 
 
+class Lists:
+    """Lists of numbers to which more can be added without copying the earlier ones."""
+
+    def __init__(self) -> None:
+        self._numbers, self._bounds = array("i"), array("i", [0])
+
+    def extend(self, lists: pa.ListArray) -> None:
+        self._bounds.extend((len(self._numbers) + np.cumsum(lists.value_lengths())).tolist())
+        self._numbers.frombytes(lists.flatten().to_numpy().astype(np.int32).tobytes())
+
+    def view(self) -> pa.ListArray:
+        """All lists, in place. The view must be let go before the next ``extend``."""
+        return list_array(np.asarray(self._numbers), np.asarray(self._bounds))
+
+
 class Memo:
     """Remembers a list of numbers for each string of bytes, in a few bytes more than they take."""
 
     def __init__(self) -> None:
-        self._keys = pa.array([], pa.large_binary())
-        self._lists = pa.array([], pa.list_(pa.int32()))
+        # Keys are only ever scanned, so they can stay in the pieces in which they came.
+        self._keys = pa.chunked_array([], pa.binary())
+        self._lists = Lists()
 
     def __len__(self) -> int:
         return len(self._keys)
@@ -67,20 +84,20 @@ class Memo:
     @property
     def is_full(self) -> bool:
         """Whether it is time to start a new one."""
-        return self._keys.nbytes + self._lists.nbytes > _MEMO_BYTES
+        return self._keys.nbytes + self._lists.view().nbytes > _MEMO_BYTES
 
     def lists(self, keys: pa.Array, compute: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
         """The list of each of some distinct ``keys``. The unknown ones go to ``compute`` first."""
-        wanted_as = pc.index_in(self._keys, keys).fill_null(-1).to_numpy()
+        keys = keys.cast(pa.binary())
+        wanted_as = pc.index_in(self._keys, keys)
         places = np.full(len(keys), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        places[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid().to_numpy())
         new = keys.filter(places < 0)
         if len(new):
             places[places < 0] = len(self) + np.arange(len(new))
-            self._lists = pa.concat_arrays([self._lists, compute(new)])
-            self._keys = pa.concat_arrays([self._keys, new])
-            pa.default_memory_pool().release_unused()
-        return self._lists.take(places)
+            self._lists.extend(compute(new))
+            self._keys = pa.chunked_array([*self._keys.chunks, new])
+        return self._lists.view().take(places)
 
 
 def spliced(positions: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from revisit.llm import texts
 from revisit.llm.arrays import list_array
-from revisit.llm.staging import materialized
+from revisit.llm.staging import materialized, use_small_batches
 from revisit.llm.text_statistics import STATISTICS, character_classes, statistics
 from revisit.operators.lookup import Lookup
 from revisit.sources import scratch
@@ -101,6 +101,7 @@ def with_quality(
     Only ``text`` is read, whole, and nothing is shuffled. A null text scores as the empty one.
     Columns that already have these two names are replaced.
     """
+    use_small_batches(documents.sparkSession)
 
     @F.arrow_udf("double")
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

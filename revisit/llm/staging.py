@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from revisit import settings
 from revisit.sources import scratch
@@ -14,6 +14,17 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Executors share their memory with Python workers here, and several lookups are alive at once.
 _BROADCAST_BYTES = 8 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 2 MB at a time, unless the session has chosen a size of its own.
+
+    The setting stays, because Spark reads it only when a lazy result is finally computed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+
 
 def materialized[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Run an operator at once, store its result in the shared folder and drop all else it wrote."""
