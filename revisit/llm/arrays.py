@@ -24,8 +24,16 @@ def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], max_bytes
+                release_memory()
     if held:
         yield pa.concat_batches(held)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow has freed. A pooled worker would keep it through all later jobs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revisit.llm import texts
-from revisit.llm.arrays import bytes_of, list_array, text_blocks
+from revisit.llm.arrays import bytes_of, list_array, release_memory, text_blocks
 from revisit.llm.chunks import SPLIT_PATTERN, Chunked, Lists, Memo, spliced
 from revisit.llm.ranks import Ranks
 from revisit.llm.staging import use_small_batches
@@ -195,3 +195,4 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 ids = spliced(run["items"], known.view())
                 yield pa.record_batch({"doc_id": run["doc_id"], "ids": ids})
+                release_memory()

@@ -17,7 +17,8 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ from revisit.sources import scratch
 FALSE_ALARM_RATE = 1 / 1024
 
 _OWNER_FINGERPRINTS = 2_000_000
+_ZIP_BATCHES = BatchedSerializer(CPickleSerializer(), 100)
 _MESSAGE = "sender int, owner int, n_rows long, n_values long, code binary, bitmap binary"
 _ANSWER = "sender int, owner int, bitmap binary"
 
@@ -113,7 +115,10 @@ def _exchange(spark: SparkSession, source: RDD, span: int) -> RDD:
     returned = sent.unionByName(answers, allowMissingColumns=True)
     with settings.overridden(spark, {SHUFFLE_CLEANUP: "false"}):
         at_senders = returned.repartitionById(source.getNumPartitions(), F.col("sender")).rdd
-    return at_senders.mapPartitions(partial(_receive, span=span))
+    # Computed ahead, in the batches that ``zip`` would make, so that it takes no worker there.
+    received = at_senders.mapPartitions(partial(_receive, span=span))._reserialize(_ZIP_BATCHES)
+    received.persist(StorageLevel.DISK_ONLY).count()
+    return received
 
 
 def _send(sender: int, rows: Iterator[Row], span: int) -> Iterator[tuple]:

@@ -32,6 +32,7 @@ def materialized[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame
     @wraps(operator)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
+        use_small_batches(spark)
         broadcast_bytes = min(settings.limit(spark, settings.BROADCAST_BYTES), _BROADCAST_BYTES)
         frugal = {SHUFFLE_CLEANUP: "true", settings.BROADCAST_BYTES: broadcast_bytes}
         folder = scratch.new_folder(spark)
