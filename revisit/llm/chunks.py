@@ -25,6 +25,19 @@ _WIDE_SPACE_ENDS = [
 _MEMO_BYTES = 48 * 1024 * 1024
 
 
+def certain_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether each offset is that of a space or line feed after anything but white space.
+
+    No match of ``SPLIT_PATTERN`` spans such a cut or looks across it.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
+    doubtful = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
+    ends = data[doubtful - 2].astype(np.uint16) << 8 | data[doubtful - 1]
+    is_cut[doubtful] = ~np.isin(ends, _WIDE_SPACE_ENDS)
+    return is_cut
+
+
 @dataclass(frozen=True)
 class Chunked:
     """Texts as lists of positions in their ``distinct`` chunks of bytes."""
@@ -34,15 +47,9 @@ class Chunked:
 
     @classmethod
     def at_spaces(cls, texts: pa.Array) -> Chunked:
-        """Cut before each space or line feed that follows anything but white space.
-
-        No match of ``SPLIT_PATTERN`` spans such a cut or looks across it.
-        """
+        """Cut at all ``certain_cuts``."""
         data, bounds = bytes_of(texts)
-        gaps = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1
-        ends = data[gaps - 2].astype(np.uint16) << 8 | data[gaps - 1]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[gaps] = ~np.isin(ends, _WIDE_SPACE_ENDS)
+        is_cut = certain_cuts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(data, cuts).dictionary_encode()

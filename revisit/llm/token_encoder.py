@@ -1,14 +1,18 @@
 """Run a tokenizer of the ``tokenizers`` library over many texts without repeating its work."""
 
+from array import array
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from revisit.llm.arrays import list_array, offsets
-from revisit.llm.chunks import Chunked, Memo, spliced
+from revisit.llm.arrays import binary_array, bytes_of, list_array, offsets
+from revisit.llm.chunks import Chunked, Memo, certain_cuts, spliced
 
-_CHUNKS_PER_CALL = 128
+_AT_ONCE = 128
 
 
 class TokenEncoder:
@@ -24,36 +28,53 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._chunked = Chunked.at_spaces if _cuts_at_spaces(self._tokenizer) else Chunked.uncut
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._memo = Memo()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._memo.is_full:
-            self._memo = Memo()
-        chunked = self._chunked(texts)
-        ids = spliced(chunked.texts, self._memo.lists(chunked.distinct, self._ask))
+        ids = self._ask(texts) if self._token_bytes is None else self._by_chunks(texts)
         bounds = ids.offsets.to_numpy()
         ended = np.insert(ids.values.to_numpy(), bounds[1:], self._end_id)
         return list_array(ended, bounds + np.arange(len(bounds)))
 
-    def _ask(self, chunks: pa.Array) -> pa.ListArray:
-        answers = []
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks.slice(start, _CHUNKS_PER_CALL).to_pylist()
-            words = [chunk.decode(errors="replace") for chunk in some]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-            answers.append(list_array(np.array(encoding.ids, np.int32), offsets(lengths)))
-        return pa.concat_arrays(answers)
-
-
-def _cuts_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether texts reach the usual byte-level split pattern unchanged and undivided."""
-    splitter = tokenizer.pre_tokenizer
-    return (
+    def _by_chunks(self, texts: pa.Array) -> pa.ListArray:
+        if self._memo.is_full:
+            self._memo = Memo()
+        chunked = Chunked.at_spaces(texts)
+        return spliced(chunked.texts, self._memo.lists(chunked.distinct, self._ask_together))
+
+    def _ask_together(self, chunks: pa.Array) -> pa.ListArray:
+        """Join chunks wherever the tokenizer will cut again, and part the ids by their bytes."""
+        data, bounds = bytes_of(chunks)
+        apart = ~certain_cuts(data)[bounds]
+        apart[::_AT_ONCE] = True
+        ids = self._ask(binary_array(data, bounds[apart])).values
+        return list_array(ids, np.searchsorted(offsets(self._token_bytes[ids]), bounds))
+
+    def _ask(self, texts: pa.Array) -> pa.ListArray:
+        ids, bounds = array("i"), [0]
+        for some in batched(texts.cast(pa.large_string()).to_pylist(), _AT_ONCE):
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False):
+                ids.extend(encoding.ids)
+                bounds.append(len(ids))
+        return list_array(np.asarray(ids), np.array(bounds))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Each id's length, if texts meet the usual byte-level split unchanged and lose no byte."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    vocabulary = tokenizer.get_vocab()
+    if not (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    )
+    ):
+        return None
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lengths

@@ -7,6 +7,7 @@ manifest last, so a lost or repeated task can neither damage a store nor show ha
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -66,6 +67,8 @@ class TokenStore:
         def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (first := next(batches, None)) is None:
                 return
+            # A task has one core, and the library would otherwise use all of the machine's.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             encoder = TokenEncoder(shared.value, end_id)
             name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
             blocks = text_blocks(chain([first], batches), _BLOCK_BYTES)
@@ -74,7 +77,8 @@ class TokenStore:
             sizes = {"n_documents": [len(keys)], "n_ids": [n_ids], "id_bytes": [id_bytes]}
             yield pa.record_batch({"name": [name], "last_key": keys[-1:], **sizes})
 
-        rows = documents.select(texts.doc_id(), texts.text_bytes()).dropna(subset="doc_id")
+        text = F.make_valid_utf8(texts.text()).alias("text")
+        rows = documents.select(texts.doc_id(), text).dropna(subset="doc_id")
         shards = texts.tasks_for(rows, shard_text_bytes)
         in_order = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
         in_order.mapInArrow(store, _MANIFEST).write.parquet(f"{folder}/manifest")
