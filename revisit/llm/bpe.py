@@ -18,11 +18,13 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revisit import settings
 from revisit.llm import texts
 from revisit.llm.arrays import bytes_of, list_array, release_memory, text_blocks
 from revisit.llm.chunks import SPLIT_PATTERN, Chunked, Lists, Memo, spliced
 from revisit.llm.ranks import Ranks
 from revisit.llm.staging import use_small_batches
+from revisit.sources import scratch
 
 TASK_BYTES = 256 * 1024 * 1024
 
@@ -35,6 +37,11 @@ _NO_MERGE = 2**62
 # A row is either a word's number and its bytes, or a text's id and the numbers of its words. Both
 # share one list column, since Spark takes quadratic time to hand a run of null lists to Arrow.
 _WORD_OR_TEXT = "number int, doc_id long, items array<int>"
+_IDS = "doc_id long, ids array<int>"
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": 2**40,
+    "spark.sql.files.openCostInBytes": 2**40,
+}
 
 
 def encode(
@@ -49,6 +56,23 @@ def encode(
     A null or empty text has no ids, and texts and words of any length are encoded whole. Repeated
     rows and rows without an id each get their row. No rows give no rows.
     """
+    return _folded(documents, ranks, pattern, task_bytes).mapInArrow(_assemble, _IDS)
+
+
+def encode_in_two_passes(
+    documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, task_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """As ``encode``, with one Python worker per task instead of two, for executors short of memory.
+
+    The folded words and the result are stored in the shared folder.
+    """
+    folded = scratch.stage(_folded(documents, ranks, pattern, task_bytes))
+    with settings.overridden(documents.sparkSession, _ONE_TASK_PER_FILE):
+        return scratch.stage(folded.mapInArrow(_assemble, _IDS))
+
+
+def _folded(documents: DataFrame, ranks: Ranks, pattern: str, task_bytes: int) -> DataFrame:
+    """Rows of ``_WORD_OR_TEXT`` in which each word's bytes have become its token ids."""
     use_small_batches(documents.sparkSession)
     vocabulary = documents.sparkSession.sparkContext.broadcast(dict(ranks.ids))
 
@@ -63,7 +87,6 @@ def encode(
         rows.coalesce(texts.tasks_for(rows, task_bytes))
         .mapInArrow(split, _WORD_OR_TEXT)
         .withColumn("items", F.when(F.isnull("number"), items).otherwise(merged(items, ranks)))
-        .mapInArrow(_assemble, "doc_id long, ids array<int>")
     )
 
 

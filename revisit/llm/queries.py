@@ -85,7 +85,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids, and of the bytes that those ids decode to."""
-    return bpe_digests(table(spark, data_dir, "documents")).drop("ids")
+    ranks = bpe_ranks()
+    return _with_digests(bpe.encode(table(spark, data_dir, "documents"), ranks), ranks).drop("ids")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,10 +131,19 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
     return fit_quality(documents, labels.where(~texts.in_fold(2, 4)))
 
 
+def bpe_ranks() -> Ranks:
+    return Ranks.load(vocabulary_file("byte_bpe_50k.tiktoken"))
+
+
 def bpe_digests(documents: DataFrame) -> DataFrame:
-    """Each document's token ``ids``, their number, and digests of them and of their decoding."""
-    ranks = Ranks.load(vocabulary_file("byte_bpe_50k.tiktoken"))
-    return bpe.encode(documents, ranks).select(
+    """Each document's token ``ids`` with digests, encoded so as to leave room for other stages."""
+    ranks = bpe_ranks()
+    return _with_digests(bpe.encode_in_two_passes(documents, ranks), ranks)
+
+
+def _with_digests(encoded: DataFrame, ranks: Ranks) -> DataFrame:
+    """Add the number of ids, and digests of them and of their decoding."""
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -3,12 +3,14 @@ import random
 import re
 from collections import Counter
 
+import hypothesis
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from revisit import settings
 from revisit.llm import bpe, chunks, queries
 from revisit.llm.chunks import SPLIT_PATTERN
 from revisit.llm.ranks import Ranks
@@ -52,6 +54,16 @@ def test_words_are_carried_from_block_to_block_until_memory_is_full(spark, monke
     assert_round_trip(spark, list(enumerate(texts)), RANKS, SPLIT_PATTERN)
 
 
+def test_two_passes_give_the_same_ids_however_finely_files_are_split(spark):
+    draw = random.Random(2)
+    texts = [*ODD_TEXTS, *(prose(draw, 30) for _ in range(300))]
+    tiny = {"parquet.block.size": 2000, "spark.sql.files.maxPartitionBytes": 20_000}
+    with settings.overridden(spark, tiny):
+        encoded = bpe.encode_in_two_passes(documents(spark, enumerate(texts)), RANKS)
+    expected = (LIBRARY.encode_ordinary(text or "") for text in texts)
+    assert dict(encoded.collect()) == dict(enumerate(expected))
+
+
 def test_another_vocabulary_and_pattern_can_be_used(spark):
     merges = {b"aa": 300, b"a ": 301, b"aaa ": 303}
     ranks = Ranks({bytes([byte]): byte for byte in range(256)} | merges)
@@ -62,7 +74,7 @@ def test_merging_reaches_every_token_of_the_vocabulary():
     assert all(RANKS.cut(token) == [token] for token in RANKS.ids)
 
 
-@settings(deadline=None)
+@hypothesis.settings(deadline=None)
 @given(st.text("abet", min_size=1, max_size=300))
 def test_a_long_word_is_cut_at_the_borders_of_its_tokens(word):
     assert [RANKS.ids[piece] for piece in RANKS.cut(word.encode())] == LIBRARY.encode_ordinary(word)
