@@ -24,7 +24,7 @@ def fit_stages(training: TrainingSet, penalty: Penalty = Penalty()) -> PipelineM
     """The model of ``logistic.fit_logistic`` as an assembler, a scaler and a regression."""
     training.require_both_labels()
     stages = [*_scaling_stages(INPUTS), estimator(penalty)]
-    return Pipeline(stages=stages).fit(training.rows.selectExpr(LABEL, *INPUTS))
+    return Pipeline(stages=stages).fit(training.in_bounded_tasks().rows.selectExpr(LABEL, *INPUTS))
 
 
 def stages_of(spark: SparkSession, fit: Fit) -> PipelineModel:
