@@ -7,6 +7,7 @@ from datetime import date
 from functools import cached_property
 from itertools import accumulate
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -99,7 +100,12 @@ def fit_forest(
         checkpointInterval=-1,
         probabilityCol="votes",
     )
-    fitted = estimator.fit(replace(training, rows=_laid_out(training, seed)).vectors())
+    # The estimator runs its input's plan three times. On disk, the rows leave it all the memory.
+    rows = _laid_out(training, seed).persist(StorageLevel.DISK_ONLY)
+    try:
+        fitted = estimator.fit(replace(training, rows=rows).vectors())
+    finally:
+        rows.unpersist()
     fitted.setRawPredictionCol("").setPredictionCol("")
     return Forest(retrain_date, training.bounds, fitted.uid, lambda: fitted)
 
