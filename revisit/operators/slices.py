@@ -44,12 +44,13 @@ class Sliced:
 
     ``slices`` holds the keys, ``slice``, its least and greatest value as ``low`` and ``high``, and
     for every weight ``w`` its total in the slice (``w``), in lower slices (``w_below``) and in the
-    whole group (``w_all``).
+    whole group (``w_all``). ``n_mixed`` rows lie in slices of more than one value.
     """
 
     rows: DataFrame
     slices: Lookup
     weights: tuple[str, ...]
+    n_mixed: int
 
     def by_value(self) -> DataFrame:
         """One row per group and distinct ``value``, with its ``w``, ``w_below`` and ``w_all``."""
@@ -58,11 +59,12 @@ class Sliced:
         mixed = self.slices.narrowed(lambda slices: slices.where(is_mixed).select(*keys))
         uniform = self.slices.table.where(~is_mixed).selectExpr(*keys, "low AS value", *weights)
         lower = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+        rows = mixed.attach(self.rows).unionByName(uniform)
+        # Adaptive execution sizes tasks by compressed bytes, of which these narrow rows have few.
+        tasks = settings.tasks_for(rows.sparkSession, settings.SORT_ROWS, self.n_mixed)
+        dealt = rows.repartition(tasks, *keys) if tasks > 1 else rows.repartition(*keys)
         within = (
-            mixed.attach(self.rows)
-            .unionByName(uniform)
-            .repartition(*keys)
-            .groupBy(*keys, "value")
+            dealt.groupBy(*keys, "value")
             .agg(*(F.expr(f"sum({w}) AS {w}_at") for w in weights))
             .withColumns({f"{w}_up_to": F.sum(f"{w}_at").over(lower) for w in weights})
         )
@@ -91,12 +93,13 @@ def slice_by_value(
     rows = rows.selectExpr(*keys, "value", *weights, f"{_FIRST_SLICE} AS slice")
     for passes in count(1):
         slices = Lookup.of(choose(_histogram(rows, keys, weights)), [*keys, "slice"])
-        crowded = slices.table.where("pieces > 1 AND low < high")
-        if crowded.isEmpty():
-            return Sliced(rows, slices, tuple(weights))
+        mixed = slices.table.where("low < high")
+        n_crowded, n_mixed = mixed.selectExpr("count_if(pieces > 1)", "sum(size)").first()
+        if not n_crowded:
+            return Sliced(rows, slices, tuple(weights), n_mixed or 0)
         if passes == 1:
             rows = scratch.stage(rows)
-        rows = _cut_again(rows, keys, crowded, first_id=passes * _IDS_PER_PASS)
+        rows = _cut_again(rows, keys, mixed.where("pieces > 1"), first_id=passes * _IDS_PER_PASS)
 
 
 def _histogram(rows: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:

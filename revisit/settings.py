@@ -11,6 +11,7 @@ HOT_KEY_ROWS = "spark.revisit.hotKeyRows"
 SLICE_ROWS = "spark.revisit.sliceRows"
 COMPACT_AFTER = "spark.revisit.compactAfter"
 FIT_ROWS = "spark.revisit.fitRows"
+SORT_ROWS = "spark.revisit.sortRows"
 
 _DEFAULTS = {
     # The largest lookup table, uncompressed, that is sent to every executor.
@@ -23,6 +24,8 @@ _DEFAULTS = {
     COMPACT_AFTER: 100,
     # A task of a regression's fit caches about this many rows at most.
     FIT_ROWS: 250_000,
+    # Slices are dealt out so that a task sorts about this many rows.
+    SORT_ROWS: 500_000,
 }
 
 

@@ -120,3 +120,13 @@ def test_very_many_copies_are_written_by_several_tasks(spark):
     counts = spread.groupBy("id", "task").count().toArrow().to_pandas()
     assert dict(counts.groupby("id")["count"].sum()) == {1: 1, 2: 2, 3: 50_000}
     assert counts["count"].max() < 30_000
+
+
+def test_more_rows_are_sorted_in_more_tasks_not_in_larger_ones(spark):
+    session = spark.newSession()
+    session.conf.set(settings.SORT_ROWS, 200)
+    rows = session.range(4000).selectExpr("id % 2 AS half", "id / 4000D AS value", "1 AS weight")
+    points = slice_by_value(rows, ["half"], ["weight"]).by_value()
+    found = points.withColumn("task", F.spark_partition_id()).toPandas().sort_values("value")
+    assert list(found.weight_below) == [number // 2 for number in range(4000)]
+    assert found.task.value_counts().max() < 300
