@@ -12,29 +12,27 @@ it must give the same rows each time.
 
 import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.serializers import BatchedSerializer, CPickleSerializer
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revisit import settings
 from revisit.llm import golomb, texts
-from revisit.llm.arrays import groups, offsets
-from revisit.llm.staging import SHUFFLE_CLEANUP, materialized
+from revisit.llm.arrays import groups, offsets, release_memory
+from revisit.llm.partitions import Partitions
+from revisit.llm.staging import SHUFFLE_CLEANUP, materialized, use_small_batches
 from revisit.operators.lookup import Lookup
 from revisit.sources import scratch
 
 FALSE_ALARM_RATE = 1 / 1024
 
 _OWNER_FINGERPRINTS = 2_000_000
-_ZIP_BATCHES = BatchedSerializer(CPickleSerializer(), 100)
 _MESSAGE = "sender int, owner int, n_rows long, n_values long, code binary, bitmap binary"
 _ANSWER = "sender int, owner int, bitmap binary"
+_SUSPECTS = "sender int, n_rows long, suspects binary"
 
 
 @materialized
@@ -100,35 +98,44 @@ def _with_suspects(rows: DataFrame, false_alarm_rate: float) -> DataFrame:
     owners = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _OWNER_FINGERPRINTS))
     span = math.ceil(n_rows / false_alarm_rate / owners)
 
-    # Only an RDD can be paired with shuffled rows partition by partition. A join would move every
-    # text to its bitmap instead of the bitmap to the texts.
-    source = rows.select(F.pmod(F.xxhash64("text"), F.lit(owners * span)), "*").rdd
-    marked = source.zip(_exchange(spark, source, span)).mapPartitions(_mark)
-    return spark.createDataFrame(marked, unmarked.schema, verifySchema=False)
+    # A join would move every text to its bitmap instead of the bitmap to the texts.
+    fingerprint = F.pmod(F.xxhash64("text"), F.lit(owners * span)).alias("fingerprint")
+    source = Partitions(rows.select(fingerprint, "*"))
+    use_small_batches(spark)
+    return source.zip(_exchange(source, span)).mapInArrow(_mark, unmarked.schema.toNullable())
 
 
-def _exchange(spark: SparkSession, source: RDD, span: int) -> RDD:
-    """For each partition of ``source``, what ``_receive`` makes of the owners' answers."""
-    messages = source.mapPartitionsWithIndex(partial(_send, span=span))
-    sent = scratch.stage(spark.createDataFrame(messages, _MESSAGE))
+def _exchange(source: Partitions, span: int) -> Partitions:
+    """A row for each of ``source``. The first of a partition has that partition's ``suspects``."""
+    fingerprints = source.rows().select("fingerprint")
+    sent = scratch.stage(fingerprints.mapInArrow(lambda batches: _send(batches, span), _MESSAGE))
     answers = sent.drop("n_rows", "bitmap").groupBy("owner").applyInArrow(_answer, _ANSWER)
-    returned = sent.unionByName(answers, allowMissingColumns=True)
-    with settings.overridden(spark, {SHUFFLE_CLEANUP: "false"}):
-        at_senders = returned.repartitionById(source.getNumPartitions(), F.col("sender")).rdd
-    # Computed ahead, in the batches that ``zip`` would make, so that it takes no worker there.
-    received = at_senders.mapPartitions(partial(_receive, span=span))._reserialize(_ZIP_BATCHES)
-    received.persist(StorageLevel.DISK_ONLY).count()
-    return received
+    returned = sent.unionByName(answers, allowMissingColumns=True).groupBy("sender")
+    received = returned.applyInArrow(lambda messages: _receive(messages, span), _SUSPECTS)
+    padded = (
+        received.repartitionById(len(source), F.col("sender"))
+        .select("suspects", F.explode(F.sequence(F.lit(1), "n_rows")).alias("number"))
+        .select(F.when(F.col("number") == 1, F.col("suspects")).alias("suspects"))
+    )
+    with settings.overridden(sent.sparkSession, {SHUFFLE_CLEANUP: "false"}):
+        return Partitions(padded)
 
 
-def _send(sender: int, rows: Iterator[Row], span: int) -> Iterator[tuple]:
+def _send(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
     """One message per owner. Its bitmap stays behind and marks the partition's own repeats."""
-    fingerprints = np.fromiter((row[0] for row in rows), np.int64)
-    values, counts = np.unique(fingerprints, return_counts=True)
+    fingerprints = pa.chunked_array([batch["fingerprint"] for batch in batches], pa.int64())
+    values, counts = np.unique(fingerprints.to_numpy(), return_counts=True)
     for owner, part in groups(values // span):
-        code = golomb.encode(values[part] % span)
-        repeats = np.packbits(counts[part] > 1).tobytes()
-        yield sender, owner, int(counts[part].sum()), len(part), code, repeats
+        yield pa.record_batch(
+            {
+                "sender": pa.array([TaskContext.get().partitionId()], pa.int32()),
+                "owner": pa.array([owner], pa.int32()),
+                "n_rows": [int(counts[part].sum())],
+                "n_values": [len(part)],
+                "code": [golomb.encode(values[part] % span)],
+                "bitmap": [np.packbits(counts[part] > 1).tobytes()],
+            }
+        )
 
 
 def _answer(messages: pa.Table) -> pa.Table:
@@ -140,23 +147,31 @@ def _answer(messages: pa.Table) -> pa.Table:
     return messages.select(["sender", "owner"]).append_column("bitmap", bitmaps)
 
 
-def _receive(returned: Iterator[Row], span: int) -> Iterator[set[int] | None]:
-    """A partition's suspect fingerprints, padded to one item per row as ``zip`` demands."""
-    returned = list(returned)
-    answers = {row.owner: row.bitmap for row in returned if row.code is None}
-    sent = [row for row in returned if row.code is not None]
-    suspects = set()
+def _receive(returned: pa.Table, span: int) -> pa.Table:
+    """A partition's number of rows and its suspect fingerprints, from messages and answers."""
+    rows = returned.to_pylist()
+    answers = {row["owner"]: row["bitmap"] for row in rows if row["code"] is None}
+    sent = [row for row in rows if row["code"] is not None]
+    suspects = []
     for row in sent:
-        bitmap = np.frombuffer(row.bitmap, np.uint8) | np.frombuffer(answers[row.owner], np.uint8)
-        values = golomb.decode(row.code, row.n_values) + row.owner * span
-        suspects.update(values[np.unpackbits(bitmap, count=row.n_values) == 1].tolist())
-    if sent:
-        yield suspects
-        yield from repeat(None, sum(row.n_rows for row in sent) - 1)
+        repeated = np.frombuffer(row["bitmap"], np.uint8)
+        shared = np.frombuffer(answers[row["owner"]], np.uint8)
+        values = golomb.decode(row["code"], row["n_values"]) + row["owner"] * span
+        suspects.append(values[np.unpackbits(repeated | shared, count=len(values)) == 1])
+    return pa.table(
+        {
+            "sender": returned["sender"][:1],
+            "n_rows": [sum(row["n_rows"] for row in sent)],
+            "suspects": [np.concatenate(suspects).tobytes()],
+        }
+    )
 
 
-def _mark(pairs: Iterator[tuple[Row, set[int] | None]]) -> Iterator[tuple]:
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     suspects = set()
-    for (fingerprint, *columns), received in pairs:
-        suspects = received or suspects
-        yield *columns, fingerprint in suspects
+    for batch in batches:
+        for received in batch["suspects"].drop_null().to_pylist():
+            suspects = set(np.frombuffer(received, np.int64).tolist())
+        marks = pa.array(map(suspects.__contains__, batch["fingerprint"].to_pylist()), pa.bool_())
+        yield batch.drop_columns(["fingerprint", "suspects"]).append_column("suspect", marks)
+    release_memory()

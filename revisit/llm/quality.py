@@ -1,7 +1,7 @@
 """Score texts for quality by kernel ridge regression on their statistics.
 
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel. Each partition
-adds up its part of the normal equations, so every label is used and only one square matrix leaves
+adds up its part of the normal equations, so every label is used and only a few matrices leave
 the executors. Isotonic regression then turns ridge scores into probabilities. It is fitted on
 leave-one-out scores, which ridge regression gives in closed form, so no label is set aside for it.
 """
@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import add
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,8 @@ from revisit.sources import scratch
 THRESHOLD = 0.7
 
 _ROWS_AT_ONCE = 2048
+# The partitions' matrices are added up in a tree, at most this many in one place.
+_MATRICES_AT_ONCE = 16
 # Ridge scores are pooled in steps of one over this before they are calibrated.
 _SCORE_STEPS = 1000
 # A statistic that hardly varies among the labelled texts is not blown up beyond this.
@@ -174,11 +176,24 @@ def _normal_equations(examples: DataFrame, fourier: FourierMap, prior: float) ->
         total = np.zeros(shape)
         for features, label in _featured(batches, fourier):
             total += features.T @ np.column_stack([features, label - prior])
-        yield pa.record_batch({"total": [total.tobytes()]})
-
-    totals = examples.mapInArrow(partition_sum, "total binary").rdd
-    matrices = totals.map(lambda row: np.frombuffer(row.total).reshape(shape))
-    return matrices.treeAggregate(np.zeros(shape), add, add, depth=3)
+        part = TaskContext.get().partitionId()
+        yield pa.record_batch({"part": [part], "total": [total.tobytes()]})
+
+    def added(totals: list[bytes]) -> np.ndarray:
+        return sum((np.frombuffer(total).reshape(shape) for total in totals), np.zeros(shape))
+
+    def group_sum(group: pa.Table) -> pa.Table:
+        total = added(group["total"].to_pylist())
+        return pa.table({"part": group["part"][:1], "total": [total.tobytes()]})
+
+    # An RDD's ``treeAggregate`` would leave two more pools of Python workers on every executor.
+    totals = examples.mapInArrow(partition_sum, "part long, total binary")
+    parts = examples.rdd.getNumPartitions()
+    while parts > _MATRICES_AT_ONCE:
+        parts = -(-parts // _MATRICES_AT_ONCE)
+        fewer = totals.withColumn("part", F.col("part") % parts)
+        totals = fewer.groupBy("part").applyInArrow(group_sum, totals.schema)
+    return added([row.total for row in totals.collect()])
 
 
 def _ridge_inverse(gram: np.ndarray, penalty: float) -> np.ndarray:

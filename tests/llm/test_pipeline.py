@@ -2,6 +2,7 @@ import hashlib
 from collections import Counter
 
 import pytest
+from pyspark import RDD
 
 import corpus_pipeline
 from revisit.llm import queries
@@ -41,3 +42,18 @@ def test_odd_and_empty_tables_pass_through_all_stages(spark, tmp_path, texts):
     frame(spark, [], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {row.doc_id for row in encoded} == ({4, 6, None, 8, 9, 10, 11} if texts else set())
+
+
+def test_no_stage_starts_the_extra_python_workers_of_an_rdd(spark, tmp_path, monkeypatch):
+    rows = [(n, f"text number {n % 6}", "web") for n in range(12)]
+    documents = frame(spark, rows, "doc_id long, text string, source string")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = frame(spark, [(n, 1) for n in range(12)], "doc_id long, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+
+    def refuse(*_, **__):
+        pytest.fail("a stage runs Python over an RDD")
+
+    monkeypatch.setattr(RDD, "mapPartitionsWithIndex", refuse)
+    encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {row.doc_id for row in encoded} == set(range(6, 12))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from revisit import settings
-from revisit.llm import queries
+from revisit.llm import quality, queries
 from revisit.llm.quality import (
     FourierMap,
     Kernel,
@@ -55,6 +55,13 @@ def test_summed_equations_give_the_ridge_solution_of_all_rows(model):
     np.testing.assert_allclose(features.T @ errors, -Kernel.penalty * model.weights, atol=1e-9)
 
 
+def test_equations_added_up_in_several_steps_give_the_same_model(spark, model, monkeypatch):
+    monkeypatch.setattr(quality, "_MATRICES_AT_ONCE", 2)
+    labels = frame(spark, [(n, int(n % 4 > 0)) for n in range(200)], LABELS)
+    stepwise = fit_quality(documents(spark, corpus(0, 220), parts=7), labels)
+    np.testing.assert_allclose(stepwise.weights, model.weights, atol=1e-9)
+
+
 def test_labels_too_many_to_broadcast_give_the_same_model(spark, model):
     labels = frame(spark, [(n, int(n % 4 > 0)) for n in range(200)], LABELS)
     with settings.overridden(spark, TIGHT_LIMITS):
