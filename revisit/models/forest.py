@@ -1,6 +1,5 @@
 """The random forest, as a yardstick for the logistic regression or in its place."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -16,20 +15,23 @@ from pyspark.sql import functions as F
 from revisit.columns import COPIES, LABEL, PROBABILITY
 from revisit.functions.fence import with_fenced_column
 from revisit.functions.hashing import row_hash
+from revisit.models import histograms
 from revisit.models.linear import LinearModel, bounds_record
-from revisit.models.scaling import Bounds, scaled_vector
+from revisit.models.saved_trees import as_spark_model
+from revisit.models.scaling import Bounds, scaled_array, scaled_vector
 from revisit.models.training import TrainingSet
 from revisit.operators.repeats import numbered_copies
 from revisit.operators.sampling import SEED
+from revisit.sources import scratch
 
 FOREST = "forest"
 
 TREES = 100
 DEPTH = 9
 
-# While the forest grows, a row carries a bootstrap count and a node id per tree: about 2 kB.
-_ROWS_PER_TASK = 250_000
-_LEAST_TASKS = 8
+# In Spark's estimator, a row carries a bootstrap count and a node id per tree: about 2 kB.
+_ESTIMATOR_ROWS = 250_000
+_ESTIMATOR_TASKS = 8
 
 # Rows that are alike in these take the same branches, so next to each other they hit the
 # processor's cache.
@@ -88,6 +90,9 @@ def fit_forest(
 ) -> Forest:
     """The same rows and seed give the same forest, in any layout and on any cluster.
 
+    Spark's estimator grows it on up to 250,000 rows. On more, ``histograms`` does, by the same
+    method but with draws of its own.
+
     Raises ``MissingLabelError`` unless the rows hold both labels.
     """
     training.require_both_labels()
@@ -100,24 +105,47 @@ def fit_forest(
         checkpointInterval=-1,
         probabilityCol="votes",
     )
-    # The estimator runs its input's plan three times. On disk, the rows leave it all the memory.
-    rows = _laid_out(training, seed).persist(StorageLevel.DISK_ONLY)
-    try:
-        fitted = estimator.fit(replace(training, rows=rows).vectors())
-    finally:
-        rows.unpersist()
+    if training.n_rows > _ESTIMATOR_ROWS and depth > 0:
+        fitted = _fit_by_histograms(estimator, training)
+    else:
+        fitted = _fit_by_estimator(estimator, training)
     fitted.setRawPredictionCol("").setPredictionCol("")
     return Forest(retrain_date, training.bounds, fitted.uid, lambda: fitted)
 
 
-def _laid_out(training: TrainingSet, seed: int) -> DataFrame:
-    """The rows in partitions and an order that follow from their values alone.
+def _fit_by_estimator(
+    estimator: RandomForestClassifier, training: TrainingSet
+) -> RandomForestClassificationModel:
+    """Fit on the rows in partitions and an order that follow from their values alone.
 
     Bootstrap counts go by a row's place, so this also rebuilds a lost partition with the counts
-    that the trees began with. Equal rows are numbered first, or they would all hash to one task.
+    that the trees began with.
     """
+    dealt = _hashed(training, estimator.getSeed()).repartition(_ESTIMATOR_TASKS, "_hash")
+    # The estimator runs its input's plan three times. On disk, the rows leave it all the memory.
+    rows = dealt.sortWithinPartitions(*_ACTIVITY, "_hash").persist(StorageLevel.DISK_ONLY)
+    try:
+        return estimator.fit(replace(training, rows=rows).vectors())
+    finally:
+        rows.unpersist()
+
+
+def _fit_by_histograms(
+    estimator: RandomForestClassifier, training: TrainingSet
+) -> RandomForestClassificationModel:
+    spark, seed = training.rows.sparkSession, estimator.getSeed()
+    trees, depth = estimator.getNumTrees(), estimator.getMaxDepth()
+    with scratch.scope(spark):
+        hashed = scratch.stage(_hashed(training, seed))
+        rows = hashed.select("_hash", LABEL, scaled_array(training.bounds))
+        rows = rows.toDF("hash", "label", "features")
+        borders = histograms.bin_borders(rows, training.n_rows)
+        levels = histograms.grow(rows, training.n_rows, borders, trees, depth, seed)
+    return as_spark_model(spark, estimator, levels, borders)
+
+
+def _hashed(training: TrainingSet, seed: int) -> DataFrame:
+    """The labels and inputs with a ``_hash``. Equal rows are numbered, so each gets its own."""
     equal = training.rows.groupBy(LABEL, *(r.name for r in training.bounds))
     rows = numbered_copies(equal.agg(F.count("*").alias(COPIES)))
-    rows = rows.withColumn("_hash", row_hash(rows.schema.fields, seed))
-    tasks = max(_LEAST_TASKS, math.ceil(training.n_rows / _ROWS_PER_TASK))
-    return rows.repartition(tasks, "_hash").sortWithinPartitions(*_ACTIVITY, "_hash")
+    return rows.withColumn("_hash", row_hash(rows.schema.fields, seed))

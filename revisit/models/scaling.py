@@ -49,7 +49,12 @@ def scale(cleaned: DataFrame, bounds: Bounds, *keep: str) -> DataFrame:
 
 
 def scaled_vector(bounds: Bounds) -> Column:
-    """The scaled inputs as one ML vector, built in a single step.
+    """The scaled inputs as one ML vector."""
+    return array_to_vector(scaled_array(bounds))
+
+
+def scaled_array(bounds: Bounds) -> Column:
+    """The scaled inputs as one array, built in a single step.
 
     It multiplies because the checks around 41 divisions make the generated method too long for
     the JVM to compile.
@@ -58,4 +63,4 @@ def scaled_vector(bounds: Bounds) -> Column:
         r.scaled_sql() if r.is_constant else f"{r.shifted_sql()} * {sql.number(1 / r.width)}"
         for r in bounds
     )
-    return array_to_vector(F.expr(sql.array(elements)))
+    return F.expr(sql.array(elements))

@@ -1,9 +1,31 @@
+import numpy as np
+import pytest
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revisit.models import forest, histograms
 from revisit.models.forest import fit_forest
 from revisit.models.training import TrainingSet
+from revisit.sources import scratch
 from tests.tables import RUN_DATE
 
+INPUTS = ["page_views", "unique_deal_views", "page_views_7d"]
+
+
+def noisy_rows(spark, n_rows: int, parts: int) -> DataFrame:
+    """A label that mostly follows the first two inputs, and has nothing to do with the third."""
+    return spark.range(n_rows, numPartitions=parts).selectExpr(
+        "pmod(hash(id, 1), 997) AS page_views",
+        "pmod(hash(id, 2), 11) AS unique_deal_views",
+        "pmod(hash(id, 3), 5) AS page_views_7d",
+        "int(page_views + 60 * unique_deal_views + pmod(hash(id, 4), 900) > 1250) AS label",
+    )
+
+
+def splits(model: RandomForestClassificationModel) -> list[str]:
+    return model.toDebugString.splitlines()[1:]
+
 
 def test_a_forest_reads_its_rows_once(spark):
     reads = spark.sparkContext.accumulator(0)
@@ -19,3 +41,51 @@ def test_a_forest_reads_its_rows_once(spark):
     before = reads.value
     fit_forest(training, RUN_DATE, trees=2, depth=2)
     assert reads.value - before == 50
+
+
+def test_many_rows_all_count_without_the_estimator_holding_them_per_tree(spark, monkeypatch):
+    training = TrainingSet.of(noisy_rows(spark, 300_000, 3), INPUTS)
+    fit = RandomForestClassifier._fit
+
+    def watched_fit(estimator, rows):
+        assert estimator.getNumTrees() != 6
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "_fit", watched_fit)
+    grown = fit_forest(training, RUN_DATE, trees=6, depth=3)
+    assert [record["feats"] for record in grown.importance_records()] == INPUTS
+    saved = scratch.new_folder(spark) / "trees"
+    grown.trees.save(saved.uri)
+    roots = spark.read.parquet((saved / "data").uri).where("nodeData.id = 0")
+    weights = [sum(row.nodeData.impurityStats) for row in roots.collect()]
+    assert weights == pytest.approx([300_000] * 6, rel=0.01) and len(set(weights)) == 6
+    loaded = RandomForestClassificationModel.load(saved.uri)
+    assert loaded.toDebugString == grown.trees.toDebugString
+
+
+def test_without_draws_histograms_grow_the_very_tree_of_the_estimator(spark, monkeypatch):
+    monkeypatch.setattr(histograms, "_POISSON", np.ones(2**16, np.uint8))
+    training = TrainingSet.of(noisy_rows(spark, 8000, 2), INPUTS[:2])
+    estimator = RandomForestClassifier(numTrees=1, maxDepth=5, bootstrap=False, seed=1)
+    ours, theirs = forest._fit_by_histograms(estimator, training), estimator.fit(training.vectors())
+    assert splits(ours) == splits(theirs) and ours.totalNumNodes > 15
+    np.testing.assert_allclose(*(model.featureImportances.toArray() for model in (ours, theirs)))
+    votes = [model.transform(training.vectors()).collect() for model in (ours, theirs)]
+    assert votes[0] == votes[1]
+
+
+def test_histograms_grow_the_same_forest_in_any_layout(spark):
+    estimator = RandomForestClassifier(numTrees=3, maxDepth=2, seed=1)
+    layouts = (noisy_rows(spark, 30_000, parts) for parts in (1, 5))
+    trainings = (TrainingSet.of(rows, INPUTS) for rows in layouts)
+    one, other = (forest._fit_by_histograms(estimator, training) for training in trainings)
+    assert splits(one) == splits(other)
+
+
+def test_bootstrap_counts_are_poisson_and_unrelated_between_trees():
+    draw = np.random.default_rng(0)
+    hashes, multipliers = (draw.integers(0, 2**64, size, np.uint64) for size in (200_000, 10))
+    counts = np.array([histograms._bootstrap(hashes, odd) for odd in multipliers | np.uint64(1)])
+    np.testing.assert_allclose(counts.mean(axis=1), 1, atol=0.01)
+    np.testing.assert_allclose((counts == 0).mean(axis=1), np.exp(-1), atol=0.005)
+    np.testing.assert_allclose(np.cov(counts), np.eye(10), atol=0.02)
