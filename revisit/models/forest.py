@@ -16,8 +16,9 @@ from revisit.columns import COPIES, LABEL, PROBABILITY
 from revisit.functions.fence import with_fenced_column
 from revisit.functions.hashing import row_hash
 from revisit.models import histograms
+from revisit.models.branches import Branches
 from revisit.models.linear import LinearModel, bounds_record
-from revisit.models.saved_trees import as_spark_model
+from revisit.models.saved_trees import as_spark_model, nodes_of
 from revisit.models.scaling import Bounds, scaled_array, scaled_vector
 from revisit.models.training import TrainingSet
 from revisit.operators.repeats import numbered_copies
@@ -58,6 +59,10 @@ class Forest:
 
     def with_probability(self, cleaned: DataFrame, into: str = PROBABILITY) -> DataFrame:
         """Add the forest's probability of a visit, in the tasks that read the rows."""
+        if branches := Branches.of(nodes_of(cleaned.sparkSession, self.trees), len(self.bounds)):
+            rows = with_fenced_column(cleaned, "features", scaled_array(self.bounds))
+            scored = with_fenced_column(rows, into, branches.probability(F.col("features")))
+            return scored.drop("features")
         votes = self.trees.transform(cleaned.withColumn("features", scaled_vector(self.bounds)))
         scored = with_fenced_column(votes, into, vector_to_array("votes")[1])
         return scored.drop("features", "votes")

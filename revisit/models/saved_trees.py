@@ -1,4 +1,4 @@
-"""Turn grown levels into a stock Spark ML forest, by way of its saved form."""
+"""Turn grown levels into a stock Spark ML forest and read its nodes, by way of its saved form."""
 
 import json
 import time
@@ -61,6 +61,26 @@ def as_spark_model(
         return RandomForestClassificationModel.load(folder.uri)
 
 
+def nodes_of(spark: SparkSession, model: RandomForestClassificationModel) -> pa.Table:
+    """The nodes by tree and ``number``, with their split and the weight of each label."""
+    columns = {
+        "number": "id",
+        "left": "leftChild",
+        "right": "rightChild",
+        "feature": "split.featureIndex",
+        "limit": "get(split.leftCategoriesOrThreshold, 0)",
+        "negative": "impurityStats[0]",
+        "positive": "impurityStats[1]",
+    }
+    with scratch.scope(spark):
+        folder = scratch.new_folder(spark) / "trees"
+        model.save(folder.uri)
+        saved = spark.read.schema(_NODES).parquet((folder / "data").uri)
+        nodes = saved.select("treeID", "nodeData.*").selectExpr("treeID", *columns.values())
+        table = nodes.toDF("tree", *columns).toArrow()
+    return table.sort_by([("tree", "ascending"), ("number", "ascending")]).drop_columns("tree")
+
+
 def _nodes(levels: list[Level], borders: list[np.ndarray], tree: int) -> list[dict]:
     """A tree's nodes, parents first. As in Spark, two leaves that predict the same become one."""
     nodes = []

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from revisit.models import forest, histograms
 from revisit.models.forest import fit_forest
+from revisit.models.scaling import scaled_vector
 from revisit.models.training import TrainingSet
 from revisit.sources import scratch
+from tests.compare import plan_of
 from tests.tables import RUN_DATE
 
 INPUTS = ["page_views", "unique_deal_views", "page_views_7d"]
@@ -27,6 +29,14 @@ def splits(model: RandomForestClassificationModel) -> list[str]:
     return model.toDebugString.splitlines()[1:]
 
 
+def assert_scores_as_spark_ml(spark, grown: forest.Forest) -> None:
+    """On more rows than one batch, some of them on a limit and some outside the learnt range."""
+    rows = noisy_rows(spark, 10_077, 1).withColumn("page_views", F.col("page_views") * 1.5 - 99)
+    votes = grown.trees.transform(rows.withColumn("features", scaled_vector(grown.bounds)))
+    expected = [(*row[: len(rows.columns)], row.votes[1]) for row in votes.collect()]
+    assert grown.with_probability(rows).collect() == expected
+
+
 def test_a_forest_reads_its_rows_once(spark):
     reads = spark.sparkContext.accumulator(0)
 
@@ -89,3 +99,16 @@ def test_bootstrap_counts_are_poisson_and_unrelated_between_trees():
     np.testing.assert_allclose(counts.mean(axis=1), 1, atol=0.01)
     np.testing.assert_allclose((counts == 0).mean(axis=1), np.exp(-1), atol=0.005)
     np.testing.assert_allclose(np.cov(counts), np.eye(10), atol=0.02)
+
+
+@pytest.mark.parametrize("depth", [0, 9])
+def test_scores_equal_those_of_spark_ml_without_its_walk_row_by_row(spark, depth):
+    grown = fit_forest(TrainingSet.of(noisy_rows(spark, 2000, 1), INPUTS), RUN_DATE, 7, depth)
+    assert_scores_as_spark_ml(spark, grown)
+    assert "UDF(" not in plan_of(grown.with_probability(noisy_rows(spark, 1, 1)))
+
+
+def test_very_deep_trees_are_scored_too(spark):
+    grown = fit_forest(TrainingSet.of(noisy_rows(spark, 4000, 1), INPUTS), RUN_DATE, 2, 16)
+    assert max(tree.depth for tree in grown.trees.trees) > 12
+    assert_scores_as_spark_ml(spark, grown)
