@@ -4,20 +4,29 @@ The method is that of Spark's estimator: Poisson bootstrap counts, up to 32 bins
 of the number of inputs drawn for each node, and splits by Gini impurity. But a row is kept as one
 byte per input and a hash. Its counts follow from the hash and its nodes from the splits so far, so
 nothing is stored per row and tree. Histograms hold whole numbers, so no layout changes their sums.
+
+Being whole, most of them also follow exactly from subtraction. Of two sibling nodes only the
+lighter is counted, as the other has the rest of their parent's histograms; and an input's commonest
+bin has the rest of its node's weight.
 """
 
 import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revisit.functions.hashing import unit_interval
+from revisit.models.branches import Answers
+from revisit.sources import scratch
 
 # Tasks carry this module's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,7 +35,7 @@ BINS = 32
 
 # As in Spark's estimator, this many rows place the borders of the bins. All rows are counted.
 _BORDER_ROWS = 10_000
-_BLOCK_ROWS = 60_000
+_BLOCK_ROWS = 120_000
 _TASK_ROWS = 2_000_000
 
 # The Poisson distribution with mean 1, as the count that each 16-bit draw stands for.
@@ -64,12 +73,18 @@ def grow(
     multipliers = draw.integers(0, 2**64, trees, np.uint64) | np.uint64(1)
     tried = math.ceil(math.sqrt(len(borders)))
     blocks = _blocks(rows, n_rows, borders).persist(StorageLevel.DISK_ONLY)
-    levels, reached = [], np.ones((trees, 1), bool)
+    levels, reached, parents = [], np.ones((trees, 1), bool), None
     try:
-        while len(levels) < depth and reached.any():
-            candidates = draw.random((*reached.shape, len(borders))).argsort()[..., :tried]
-            levels.append(_next_level(blocks, levels, np.sort(candidates), reached, multipliers))
-            reached = np.repeat(levels[-1].gain > 0, 2, axis=1)
+        with scratch.scope(rows.sparkSession):
+            while len(levels) < depth and reached.any():
+                candidates = draw.random((*reached.shape, len(borders))).argsort()[..., :tried]
+                counted = reached & _is_lighter(levels[-1]) if levels else reached
+                parts = _count(blocks, levels, counted, multipliers, len(borders))
+                if levels:
+                    parts = parts.unionByName(parents)
+                level, parents = _next_level(parts, np.sort(candidates), counted, len(borders))
+                levels.append(level)
+                reached = np.repeat(level.gain > 0, 2, axis=1)
     finally:
         blocks.unpersist()
     return levels
@@ -123,7 +138,7 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, .
         hashes, labels, bins = (
             np.frombuffer(b"".join(block[name] for block in blocks), np.uint8) for name in blocks[0]
         )
-        return hashes.view(np.uint64), labels, bins
+        return hashes.view(np.uint64), labels, bins.reshape(len(labels), -1)
 
     held = []
     for batch in batches:
@@ -136,44 +151,89 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, .
         yield joined(held)
 
 
-def _next_level(
+def _is_lighter(above: Level) -> np.ndarray:
+    """By tree and place below a level: whether a node weighs less than its sibling, or is first."""
+    side = above.sides.sum(axis=-1).argmin(axis=-1, keepdims=True)
+    return (side == np.arange(2)).reshape(len(side), -1)
+
+
+def _count(
     blocks: DataFrame,
     levels: list[Level],
-    candidates: np.ndarray,
-    reached: np.ndarray,
+    counted: np.ndarray,
     multipliers: np.ndarray,
-) -> Level:
-    """Each task counts its rows for all trees; then one task per tree adds up and chooses."""
-    splits = [(level.feature.astype(np.int32), level.cut) for level in levels]
-    candidates = candidates.astype(np.min_scalar_type(candidates.max()))
-    trees, nodes, tried = candidates.shape
+    n_inputs: int,
+) -> DataFrame:
+    """Per task and tree, the ``weights`` of the counted nodes by parent, input, label and bin."""
+    questions = [level.feature.astype(np.int32) * BINS + level.cut for level in levels]
+    trees, nodes = counted.shape
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((trees, tried, nodes * 2 * BINS))
-        for block in _unpacked(batches):
-            for tree, total in enumerate(totals):
-                path = [(feature[tree], cut[tree]) for feature, cut in splits]
-                _count_block(total, *block, multipliers[tree], path, candidates[tree])
+        totals, skipped = np.zeros((trees, -(-nodes // 2), n_inputs, 2, BINS), np.uint32), None
+        for hashes, labels, bins in _unpacked(batches):
+            if skipped is None:
+                # The first input is counted in full, to tell the weight of each node.
+                skipped = np.array([BINS, *(np.bincount(own).argmax() for own in bins.T[1:])], "u1")
+            block = _Block.of(hashes, labels, bins, skipped)
+            if questions:
+                block.add_to_nodes(totals, multipliers, questions, counted)
+            else:
+                block.add_to_roots(totals, multipliers)
         for tree, total in enumerate(totals):
-            yield pa.record_batch({"tree": [tree], "counts": [total.astype(np.uint32).tobytes()]})
+            if skipped is not None:
+                sums = total.sum(axis=-1, dtype=np.uint32).swapaxes(0, 1)
+                total[:, np.arange(1, n_inputs), :, skipped[1:]] = sums[0] - sums[1:]
+            yield pa.record_batch({"tree": [tree], "above": [False], "weights": [_deflated(total)]})
+
+    return blocks.mapInArrow(count, "tree long, above boolean, weights binary")
 
-    def choose(parts: pa.Table) -> pa.Table:
-        total = np.zeros(tried * nodes * 2 * BINS)
-        for part in parts["counts"]:
-            total += np.frombuffer(part.as_buffer(), np.uint32)
-        best = _best_splits(total.reshape(tried, nodes, 2, BINS))
-        return pa.table({"tree": parts["tree"][:1], "best": [best.tobytes()]})
 
-    by_tree = blocks.mapInArrow(count, "tree long, counts binary").groupBy("tree")
-    chosen = sorted(by_tree.applyInArrow(choose, "tree long, best binary").collect())
+def _next_level(
+    parts: DataFrame, candidates: np.ndarray, counted: np.ndarray, n_inputs: int
+) -> tuple[Level, DataFrame]:
+    """One task per tree adds up and chooses. Also returns all nodes' histograms, as ``above``.
+
+    ``parts`` holds the result of ``_count`` and, below the roots, the histograms from above.
+    """
+    candidates = candidates.astype(np.min_scalar_type(candidates.max()))
+    trees, nodes, _ = candidates.shape
+    places, shape = np.arange(nodes), (-(-nodes // 2), n_inputs, 2, BINS)
+
+    def choose(own: pa.Table) -> pa.Table:
+        tree, light, whole = own["tree"][0].as_py(), np.zeros(shape, np.int64), 0
+        for part in own.to_pylist():
+            if part["above"]:
+                whole = _inflated(part["weights"], shape, np.int64)
+            else:
+                light += _inflated(part["weights"], shape, np.uint32)
+        weights, lighter = np.zeros((nodes, *shape[1:]), np.int64), places[counted[tree]]
+        weights[lighter] = light[lighter // 2]
+        if nodes > 1:
+            weights[lighter ^ 1] = (whole - light)[lighter // 2]
+        best = _best_splits(weights[places, candidates[tree].T].astype(float))
+        return pa.table({"tree": [tree], "best": [best.tobytes()], "weights": [_deflated(weights)]})
+
+    by_tree = parts.groupBy("tree").applyInArrow(choose, "tree long, best binary, weights binary")
+    stored = scratch.stage(by_tree)
+    chosen = sorted(stored.select("tree", "best").collect())
     best = np.array([np.frombuffer(row.best).reshape(nodes, -1) for row in chosen])
     candidate, cut = np.divmod(best[..., :1].astype(np.intp), BINS)
-    return Level(
+    level = Level(
         feature=np.take_along_axis(candidates, candidate, axis=-1)[..., 0],
         cut=cut[..., 0].astype(np.uint8),
-        gain=best[..., 1] * reached,
+        gain=best[..., 1],
         sides=best[..., 2:].reshape(trees, nodes, 2, 2),
     )
+    return level, stored.select("tree", F.lit(True).alias("above"), "weights")
+
+
+def _deflated(weights: np.ndarray) -> bytes:
+    return pa.compress(weights.tobytes(), "zstd", asbytes=True)
+
+
+def _inflated(data: bytes, shape: tuple[int, ...], kind: type) -> np.ndarray:
+    size = math.prod(shape) * np.dtype(kind).itemsize
+    return np.frombuffer(pa.decompress(data, size, "zstd"), kind).reshape(shape)
 
 
 def _bootstrap(hashes: np.ndarray, multiplier: np.uint64) -> np.ndarray:
@@ -181,33 +241,68 @@ def _bootstrap(hashes: np.ndarray, multiplier: np.uint64) -> np.ndarray:
     return _POISSON.take((hashes * multiplier >> np.uint64(48)).view(np.int64))
 
 
-def _count_block(
-    total: np.ndarray,
-    hashes: np.ndarray,
-    labels: np.ndarray,
-    bins: np.ndarray,
-    multiplier: np.uint64,
-    path: list[tuple[np.ndarray, np.ndarray]],
-    candidates: np.ndarray,
-) -> None:
-    """Add some rows to one tree's weights by candidate, node, label and bin."""
-    counts = _bootstrap(hashes, multiplier)
-    drawn = np.flatnonzero(counts > 0)
-    weights, starts = counts.take(drawn).astype(float), drawn * (len(bins) // len(labels))
-    node = np.zeros(len(drawn), np.intp)
-
-    def bin_of(feature_by_node: np.ndarray) -> np.ndarray:
-        places = feature_by_node.astype(np.intp).take(node, mode="wrap")
-        places += starts
-        return bins.take(places, mode="wrap")
-
-    for feature, cut in path:
-        goes_right = bin_of(feature) > cut.take(node, mode="wrap")
-        node += node
-        node += goes_right
-    first_cell = (2 * node + labels.take(drawn)) * BINS
-    for histogram, feature in zip(total, candidates.T):
-        histogram += np.bincount(first_cell + bin_of(feature), weights, len(histogram))
+@dataclass(frozen=True)
+class _Block:
+    """Some rows. Per input, each falls in one of a node's ``cells``, which is ``kept`` or not."""
+
+    hashes: np.ndarray
+    bins: np.ndarray
+    cells: np.ndarray
+    kept: np.ndarray
+
+    @classmethod
+    def of(
+        cls, hashes: np.ndarray, labels: np.ndarray, bins: np.ndarray, skipped: np.ndarray
+    ) -> Self:
+        # Rows are copied much faster when their neighbours keep as many cells.
+        order = (bins != skipped).sum(axis=1, dtype=np.uint16).argsort(kind="stable")
+        hashes, labels, bins = (values.take(order, axis=0) for values in (hashes, labels, bins))
+        inputs = np.arange(len(skipped), dtype=np.min_scalar_type(len(skipped) * 2 * BINS))
+        return cls(hashes, bins, (2 * inputs + labels[:, None]) * BINS + bins, bins != skipped)
+
+    def add_to_roots(self, totals: np.ndarray, multipliers: np.ndarray) -> None:
+        """All roots hold the same rows, so each cell is added up for all trees at once."""
+        counts = np.array([_bootstrap(self.hashes, odd) for odd in multipliers]).T.copy()
+        by_cell = totals.reshape(len(totals), -1).T
+        for cells, kept in zip(self.cells.T.copy(), self.kept.T):
+            rows = np.flatnonzero(kept)
+            rows = rows[cells[rows].argsort(kind="stable")]
+            found, starts = np.unique(cells[rows], return_index=True)
+            for cell, own in zip(found, np.split(rows, starts[1:])):
+                by_cell[cell] += counts.take(own, axis=0).sum(axis=0, dtype=np.uint32)
+
+    def add_to_nodes(
+        self,
+        totals: np.ndarray,
+        multipliers: np.ndarray,
+        questions: list[np.ndarray],
+        counted: np.ndarray,
+    ) -> None:
+        """Add the rows that ``questions`` lead to ``counted`` nodes, by tree and parent."""
+        limits = [np.arange(BINS, dtype=np.uint8)] * self.bins.shape[1]
+        answers, cells = Answers(self.bins, limits, len(questions)), self._kept_cells()
+        for tree, total in enumerate(totals):
+            places = answers.places(level[tree] for level in questions)
+            rows = np.flatnonzero(counted[tree].take(places, mode="wrap"))
+            rows = rows.repeat(_bootstrap(self.hashes.take(rows, mode="wrap"), multipliers[tree]))
+            _add_rows(total, cells, rows, places.take(rows, mode="wrap") // 2)
+
+    def _kept_cells(self) -> pa.Array:
+        """One string of bytes per row."""
+        ends = np.append(0, self.kept.sum(axis=1).cumsum()) * self.cells.itemsize
+        buffers = [None, pa.py_buffer(ends), pa.py_buffer(self.cells.compress(self.kept.ravel()))]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.cells), buffers)
+
+
+def _add_rows(total: np.ndarray, cells: pa.Array, rows: np.ndarray, parents: np.ndarray) -> None:
+    """Add 1 to the cells of each of ``rows``, in the histograms that are kept under its parent."""
+    by_parent = rows.take(parents.argsort(kind="stable"), mode="wrap")
+    _, ends, data = pc.take(cells, by_parent, boundscheck=False).buffers()
+    in_order = np.frombuffer(data, np.min_scalar_type(total[0].size))
+    ends = np.frombuffer(ends, np.int64)[np.bincount(parents).cumsum()] // in_order.itemsize
+    for histogram, (start, end) in zip(total.reshape(len(total), -1), pairwise([0, *ends])):
+        if start < end:
+            histogram += np.bincount(in_order[start:end], None, len(histogram)).astype(np.uint32)
 
 
 def _best_splits(weights: np.ndarray) -> np.ndarray:

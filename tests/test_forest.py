@@ -92,6 +92,50 @@ def test_histograms_grow_the_same_forest_in_any_layout(spark):
     assert splits(one) == splits(other)
 
 
+def test_below_the_roots_at_most_half_of_the_rows_are_counted(spark, monkeypatch):
+    weighed, bootstrap = spark.sparkContext.accumulator(0), histograms._bootstrap
+
+    def watched_bootstrap(hashes, multiplier):
+        weighed.add(len(hashes))
+        return bootstrap(hashes, multiplier)
+
+    monkeypatch.setattr(histograms, "_bootstrap", watched_bootstrap)
+    estimator = RandomForestClassifier(numTrees=2, maxDepth=5, seed=1)
+    forest._fit_by_histograms(estimator, TrainingSet.of(noisy_rows(spark, 4000, 2), INPUTS))
+    assert 2 * 4000 < weighed.value <= 2 * (4000 + 4 * 2000)
+
+
+def test_subtracted_histograms_choose_the_splits_of_a_plain_count(spark, monkeypatch):
+    """On a constant input and mostly empty ones, with early leaves and small blocks."""
+    monkeypatch.setattr(histograms, "_BLOCK_ROWS", 100)
+    draw, trees, depth, seed = np.random.default_rng(0), 3, 6, 7
+    bins = draw.integers(0, 32, (3000, 5)) * (draw.random((3000, 5)) < [0.3, 1, 0.1, 0, 0.5])
+    bins[:, 4] = 31 - bins[:, 4]
+    labels = (bins[:, 0] + bins[:, 1] + draw.integers(0, 20, len(bins)) > 30).astype(int)
+    hashes = draw.integers(0, 2**64, len(bins), np.uint64)
+    records = zip(hashes.view(np.int64).tolist(), labels.tolist(), bins.astype(float).tolist())
+    rows = spark.createDataFrame(records, "hash long, label int, features array<double>")
+    borders = [np.arange(31) + 0.5] * 5
+    levels = histograms.grow(rows, len(bins), borders, trees, depth, seed)
+    assert len(levels) == depth and 0 < np.mean(levels[-1].gain > 0) < 1
+
+    draw = np.random.default_rng(seed)
+    multipliers = draw.integers(0, 2**64, trees, np.uint64) | np.uint64(1)
+    counts = np.array([histograms._bootstrap(hashes, odd) for odd in multipliers])
+    places = np.zeros(counts.shape, int)
+    for level in levels:
+        candidates = np.sort(draw.random((*level.gain.shape, 5)).argsort()[..., :3])
+        for tree, (place, count) in enumerate(zip(places, counts)):
+            weights = np.zeros((3, level.gain.shape[1], 2, 32))
+            for own, feature in zip(weights, candidates[tree, place].T):
+                np.add.at(own, (place, labels, feature.choose(bins.T)), count)
+            best = histograms._best_splits(weights)
+            np.testing.assert_array_equal(level.gain[tree], best[:, 1])
+            np.testing.assert_array_equal(level.sides[tree].reshape(-1, 4), best[:, 2:])
+            count *= level.gain[tree, place] > 0
+            place += place + (level.feature[tree, place].choose(bins.T) > level.cut[tree, place])
+
+
 def test_bootstrap_counts_are_poisson_and_unrelated_between_trees():
     draw = np.random.default_rng(0)
     hashes, multipliers = (draw.integers(0, 2**64, size, np.uint64) for size in (200_000, 10))
